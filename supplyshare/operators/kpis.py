@@ -136,7 +136,7 @@ def participation_measures(weight: str = "weight") -> list[Column]:
     ]
 
 
-def _with_shares(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def with_shares(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return df.select(
         *keys,
         "segment_contracts",
@@ -150,14 +150,14 @@ def _with_shares(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def participation(eligible: DataFrame, weights: DataFrame) -> DataFrame:
     """One row: segment (matched) against total (eligible) contracts and value, with shares."""
-    return _with_shares(weigh_contracts(eligible, weights).agg(*participation_measures()))
+    return with_shares(weigh_contracts(eligible, weights).agg(*participation_measures()))
 
 
 def grouped_participation(eligible: DataFrame, weights: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """Participation per group of eligible rows; groups with no eligible row are absent."""
     weighted = weigh_contracts(eligible, weights)
     grouped = weighted.groupBy(*[c.alias(name) for name, c in keys.items()]).agg(*participation_measures())
-    return _with_shares(grouped, list(keys))
+    return with_shares(grouped, list(keys))
 
 
 def participation_windowed(

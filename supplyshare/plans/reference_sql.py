@@ -457,10 +457,9 @@ SELECT 'registry' AS table_name, count(*) AS row_count FROM registry
 UNION ALL SELECT 'eligible', count(*) FROM eligible
 UNION ALL SELECT 'matched', count(*) FROM matched
 UNION ALL SELECT 'kpi_participation', 1
-UNION ALL SELECT 'kpi_by_state', count(DISTINCT coalesce(state, '\x00null')) FROM matched
-UNION ALL SELECT 'kpi_top_activities', least(50, (SELECT count(*) FROM (SELECT DISTINCT activity_code,
-          activity_description FROM matched)))
-UNION ALL SELECT 'kpi_top_buyers', least(50, (SELECT count(*) FROM (SELECT DISTINCT buyer_id, buyer_name
-          FROM matched)))
-UNION ALL SELECT 'kpi_daily_series', count(DISTINCT coalesce(substr(dataPublicacaoPncp, 1, 10), '\x00null'))
-          FROM matched"""
+UNION ALL SELECT 'kpi_by_state', count(*) FROM (SELECT DISTINCT state FROM matched)
+UNION ALL SELECT 'kpi_top_activities',
+          least(50, (SELECT count(*) FROM (SELECT DISTINCT activity_code, activity_description FROM matched)))
+UNION ALL SELECT 'kpi_top_buyers',
+          least(50, (SELECT count(*) FROM (SELECT DISTINCT buyer_id, buyer_name FROM matched)))
+UNION ALL SELECT 'kpi_daily_series', count(*) FROM (SELECT DISTINCT substr(dataPublicacaoPncp, 1, 10) FROM matched)"""
