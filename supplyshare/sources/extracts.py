@@ -256,7 +256,7 @@ def split_fields(text: Column) -> Column:
 
     def field(t: Column) -> Column:
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        inner = F.regexp_replace(F.regexp_extract(t, r'^"(.*)"$', 1), '""', '"')
+        inner = F.regexp_replace(F.regexp_extract(t, r'(?s)^"(.*)"$', 1), '""', '"')
         value = F.when(quoted, inner).otherwise(t)
         return F.when(value != "", value)
 
