@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyshare.sources import extracts
+from supplyshare.sources import extracts, storage
 from supplyshare.tables import Inputs
 
 
@@ -49,3 +49,35 @@ def decode_registry_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_malformed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     rejected = extracts.malformed_records(_lines(spark, base_dir))
     return rejected.select("member", "line_no", "n_fields", "expected_fields")
+
+
+# Jobs that store what the queries above compute --------------------------------
+
+
+def store_extract(spark: SparkSession, base_dir: str, kind: str, output_root: str) -> dict[str, int]:
+    """Parse one extract kind and store it with its rejected records; returns accepted and rejected counts.
+
+    The table is replaced at the start of the run.  Establishments are
+    appended file by file, so a failure names the file it stopped at and
+    earlier files stay stored; the other kinds are written in one job.  Rejected
+    records (with their raw text) go to ``<output_root>/rejected/<kind>``.
+    """
+    lines = _lines(spark, base_dir)
+    table, rejected = extracts.load_extract(lines, kind, require=kind != "activities")
+    target = f"{output_root}/{kind}"
+    counts = {"rejected": storage.write_table(rejected, f"{output_root}/rejected/{kind}")}
+    if kind != "establishments":
+        counts["accepted"] = storage.write_table(table, target)
+        return counts
+    members = [r["member"] for r in table.select("member").distinct().orderBy("member").collect()]
+    storage.write_table(table.limit(0), target)
+    accepted = 0
+    for member in members:
+        accepted += storage.append_table(table.where(table["member"] == member), target)
+    counts["accepted"] = accepted
+    return counts
+
+
+def store_quarantine(spark: SparkSession, base_dir: str, output_root: str) -> int:
+    """Write every malformed registry extract record, with its raw text, to ``<output_root>/quarantine``."""
+    return storage.write_table(extracts.malformed_records(_lines(spark, base_dir)), f"{output_root}/quarantine")

@@ -9,6 +9,8 @@ the mark, so readers keep seeing the previous complete snapshot.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyshare.operators import kpis
@@ -46,25 +48,34 @@ def run_refresh(
     stages = Stages(spark, inputs_dir).require(*MATCH_INPUTS)
     inputs = stages.inputs
     snap = Snapshot(spark, output_root)
-    counts: dict[str, int] = {}
-
-    counts["registry"] = snap.write(stages.registry, "registry", cluster_by="tax_id")
-    registry = snap.read("registry")
-
     source = contracts if contracts is not None else inputs.contracts
-    counts["eligible"] = snap.write(eligible_rows(source).select(*ELIGIBLE_COLUMNS), "eligible")
-    eligible = snap.read("eligible")
+
+    # Registry and eligible contracts do not depend on each other: write both at once.
+    counts = _write_all(
+        snap,
+        {
+            "registry": (stages.registry, {"cluster_by": "tax_id"}),
+            "eligible": (eligible_rows(source).select(*ELIGIBLE_COLUMNS), {}),
+        },
+    )
+    registry, eligible = snap.read("registry"), snap.read("eligible")
 
     matched = match_rows(eligible, registry, inputs.activities).select(*MATCHED_COLUMNS)
     counts["matched"] = snap.write(matched, "matched")
     matched = snap.read("matched")
 
+    # The KPI tables read the stored stages and are independent small jobs: run them concurrently.
     weights = match_weights(registry, inputs.activities)
-    counts["kpi_participation"] = snap.write(kpis.participation(eligible, weights), "kpi_participation")
-    counts["kpi_by_state"] = snap.write(kpis.by_state(matched), "kpi_by_state")
-    counts["kpi_top_activities"] = snap.write(kpis.top_activities(matched), "kpi_top_activities")
-    counts["kpi_top_buyers"] = snap.write(kpis.top_buyers(matched), "kpi_top_buyers")
-    counts["kpi_daily_series"] = snap.write(kpis.daily_series(matched), "kpi_daily_series")
+    counts |= _write_all(
+        snap,
+        {
+            "kpi_participation": (kpis.participation(eligible, weights), {}),
+            "kpi_by_state": (kpis.by_state(matched), {}),
+            "kpi_top_activities": (kpis.top_activities(matched), {}),
+            "kpi_top_buyers": (kpis.top_buyers(matched), {}),
+            "kpi_daily_series": (kpis.daily_series(matched), {}),
+        },
+    )
 
     manifest = spark.createDataFrame([(t, counts[t]) for t in TABLES], "table_name string, row_count bigint")
     snap.write(manifest.coalesce(1), MANIFEST)
@@ -72,6 +83,13 @@ def run_refresh(
     return snap
 
 
+def _write_all(snap: Snapshot, tables: dict[str, tuple[DataFrame, dict]]) -> dict[str, int]:
+    """Write several tables as concurrent Spark jobs; any failure is raised after all have stopped."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(snap.write, df, name, **opts) for name, (df, opts) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def refresh_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run a full refresh into the session's work area and return its manifest of row counts."""
     snap = run_refresh(spark, base_dir, f"{work_dir(spark)}/refresh_snapshot")

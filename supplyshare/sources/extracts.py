@@ -139,15 +139,19 @@ def file_encodings(lines: DataFrame) -> DataFrame:
     return stats.select("member", encoding.alias("encoding"), undecodable.alias("undecodable"))
 
 
-def _encoding_lookup(lines: DataFrame) -> Column:
-    """A literal map from file name to encoding, built from the collected per-file table."""
-    encodings = file_encodings(lines)
-    rows = encodings.limit(MAX_FILES + 1).collect()
+def collect_encodings(lines: DataFrame) -> list:
+    """Per-file encodings (one row per file, file metadata) collected to the driver; fails on undecodable files."""
+    rows = file_encodings(lines).limit(MAX_FILES + 1).collect()
     if len(rows) > MAX_FILES:
         raise ValueError(f"more than {MAX_FILES} extract files in one read; read them in groups")
     bad = sorted(r["member"] for r in rows if r["undecodable"])
     if bad:
         raise UndecodableFileError(f"files decode under none of {UTF16}, {UTF8}, {LATIN1}: {', '.join(bad)}")
+    return rows
+
+
+def _encoding_lookup(rows: list) -> Column:
+    """A literal map from file name to encoding."""
     if not rows:
         return F.lit(None).cast("string")
     pairs = []
@@ -156,9 +160,9 @@ def _encoding_lookup(lines: DataFrame) -> Column:
     return F.element_at(F.create_map(*pairs), F.col("member"))
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, encodings: list | None = None) -> DataFrame:
     """Every line as text with its file's encoding; byte-order marks removed, blank lines ''."""
-    encoding = _encoding_lookup(lines)
+    encoding = _encoding_lookup(encodings if encodings is not None else collect_encodings(lines))
     raw = F.col("raw")
     text = (
         F.when(F.col("encoding") == UTF16, F.decode(raw, UTF16))
@@ -166,7 +170,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.decode(raw, LATIN1))
     )
     unmarked = F.when(
-        (F.col("line_no") == 1) & (F.col("encoding") != LATIN1), F.regexp_replace(text, "^\ufeff", "")
+        (F.col("line_no") == 1) & (F.col("encoding") != LATIN1), F.regexp_replace(text, "^\\ufeff", "")
     ).otherwise(text)
     return lines.withColumn("encoding", encoding).select(
         "archive", "member", "line_no", "encoding", unmarked.alias("text")
@@ -286,9 +290,9 @@ def with_expected_width(parsed: DataFrame, width: int | None) -> DataFrame:
     return parsed.join(member_widths(parsed), "member")
 
 
-def records_of(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def records_of(lines: DataFrame, block_lines: int = BLOCK_LINES, encodings: list | None = None) -> DataFrame:
     """Decoded, assembled and tokenised records of the given extract lines."""
-    return parse_records(assemble_records(decode_lines(lines), block_lines))
+    return parse_records(assemble_records(decode_lines(lines, encodings), block_lines))
 
 
 def split_by_width(parsed: DataFrame, width: int | None) -> tuple[DataFrame, DataFrame]:
@@ -334,10 +338,12 @@ def load_extract(lines: DataFrame, kind: str, require: bool = True) -> tuple[Dat
     has ``member`` and ``line_no`` (the record's first line) followed by the
     kind's columns, values exactly as read.
     """
-    if require:
-        require_files(lines, kind)
+    selected = select_kind(lines, kind)
+    encodings = collect_encodings(selected)
+    if require and not encodings:
+        raise NoMatchingFilesError(f"no extract file matches the {kind} pattern")
     columns, width = LAYOUTS[kind]
-    accepted, rejected = split_by_width(records_of(select_kind(lines, kind)), width)
+    accepted, rejected = split_by_width(records_of(selected, encodings=encodings), width)
     return apply_layout(accepted, columns), rejected_view(rejected)
 
 

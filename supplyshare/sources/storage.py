@@ -47,6 +47,13 @@ def write_table(
     return int(obs.get["rows"])
 
 
+def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Append ``df`` to the dataset at ``path`` and return the number of rows appended."""
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(path)
+    return int(obs.get["rows"])
+
+
 def save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
     """Save ``df`` as a catalog table bucketed and sorted by ``key`` at ``path``.
 

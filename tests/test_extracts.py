@@ -168,3 +168,18 @@ def test_shards_by_pattern(spark, sf001):
     assert {r.member: r.n_lines for r in got} == t.groupby("member").size().to_dict()
     with pytest.raises(extracts.NoMatchingFilesError):
         extracts.shard_inventory(Inputs(spark, sf001).extract_lines.where("member = 'none'"), ("companies",))
+
+
+def test_store_extract_and_quarantine(spark, sf001, tmp_path):
+    from supplyshare.plans.loading import store_extract, store_quarantine
+
+    out = str(tmp_path / "tables")
+    counts = store_extract(spark, sf001, "establishments", out)
+    table, rejected = extracts.load_extract(Inputs(spark, sf001).extract_lines, "establishments")
+    assert counts == {"accepted": table.count(), "rejected": rejected.count()}
+    assert spark.read.parquet(f"{out}/establishments").count() == counts["accepted"]
+    again = store_extract(spark, sf001, "establishments", out)
+    assert spark.read.parquet(f"{out}/establishments").count() == again["accepted"] == counts["accepted"]
+    n = store_quarantine(spark, sf001, out)
+    stored = spark.read.parquet(f"{out}/quarantine")
+    assert stored.count() == n and "text" in stored.columns

@@ -84,3 +84,26 @@ def test_failed_refresh_keeps_previous_snapshot(spark, tiny):
     assert latest.run == first.run
     assert latest.read("registry").count() == first.read("manifest").where("table_name = 'registry'").first()[1]
     assert os.path.isdir(latest.folder)
+
+
+def test_bucketed_registry_joins_without_exchange(spark, tiny):
+    from supplyshare.sources.storage import save_bucketed
+
+    root = tempfile.mkdtemp(prefix="supplyshare-bucketed-")
+    registry = Stages(spark, tiny).registry
+    save_bucketed(registry, "registry_bucketed_a", f"{root}/a", "tax_id", 4)
+    save_bucketed(registry.select("tax_id", "state"), "registry_bucketed_b", f"{root}/b", "tax_id", 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("registry_bucketed_a").join(spark.table("registry_bucketed_b"), "tax_id")
+        import contextlib
+        import io
+
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            joined.explain()
+        assert "Exchange" not in buf.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS registry_bucketed_a")
+        spark.sql("DROP TABLE IF EXISTS registry_bucketed_b")
