@@ -51,6 +51,16 @@ def measures() -> list[Column]:
     ]
 
 
+def sort_bounded(df: DataFrame, *order: Column) -> DataFrame:
+    """Sort a result whose size is bounded by a domain (states, calendar days), not by the data.
+
+    The rows are moved to one partition and sorted there, which skips the
+    sampling pass of a distributed sort; the aggregation before it stays
+    parallel.  Results that grow with the data use ``orderBy`` instead.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def breakdown(
     matched: DataFrame,
     keys: Sequence[str | Column],
@@ -66,7 +76,9 @@ def breakdown(
 
 
 def by_state(matched: DataFrame) -> DataFrame:
-    return breakdown(matched, ["state"])
+    """Measures per supplier state, by value descending; one row per state, so sorted in one partition."""
+    grouped = matched.groupBy("state").agg(*measures())
+    return sort_bounded(grouped, F.desc("total_value"), F.asc_nulls_last("state"))
 
 
 def top_activities(matched: DataFrame, k: int = 50) -> DataFrame:
@@ -83,11 +95,8 @@ def by_municipality(matched: DataFrame) -> DataFrame:
 
 def daily_series(matched: DataFrame) -> DataFrame:
     """Measures per publication day (first ten characters), ascending; days without matches absent."""
-    return (
-        matched.groupBy(publication_day("dataPublicacaoPncp").alias("day"))
-        .agg(*measures())
-        .orderBy(F.asc_nulls_last("day"))
-    )
+    grouped = matched.groupBy(publication_day("dataPublicacaoPncp").alias("day")).agg(*measures())
+    return sort_bounded(grouped, F.asc_nulls_last("day"))
 
 
 def by_supplier(matched: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def top_suppliers_chart(by_supplier: DataFrame, k: int = 15) -> DataFrame:
 
 
 def daily_series_chart(daily: DataFrame) -> DataFrame:
-    return daily.select("day", millions("total_value").alias("value_millions")).orderBy(F.asc_nulls_last("day"))
+    return daily.select("day", millions("total_value").alias("value_millions"))
 
 
 def share_slices(participation: DataFrame) -> DataFrame:
