@@ -45,9 +45,10 @@ LATIN1 = "ISO-8859-1"
 # this many lines of one file.
 BLOCK_LINES = 1 << 16
 
-# Most files for which per-file encodings are collected into a lookup
-# expression; the number of files of a registry release is in the tens.
-MAX_FILES = 100_000
+# Most files whose encodings are collected into a literal lookup expression;
+# a registry release has tens of files.  Beyond this the per-file table is
+# joined instead.
+MAX_LITERAL_FILES = 1_000
 
 # File-name patterns of each registry extract kind.
 KIND_PATTERNS = {
@@ -139,30 +140,46 @@ def file_encodings(lines: DataFrame) -> DataFrame:
     return stats.select("member", encoding.alias("encoding"), undecodable.alias("undecodable"))
 
 
-def collect_encodings(lines: DataFrame) -> list:
-    """Per-file encodings (one row per file, file metadata) collected to the driver; fails on undecodable files."""
-    rows = file_encodings(lines).limit(MAX_FILES + 1).collect()
-    if len(rows) > MAX_FILES:
-        raise ValueError(f"more than {MAX_FILES} extract files in one read; read them in groups")
-    bad = sorted(r["member"] for r in rows if r["undecodable"])
+def collect_encodings(lines: DataFrame) -> list | None:
+    """Per-file encodings (one row per file) collected to the driver, or None when there are too many files.
+
+    Fails when a file decodes under none of the encodings.
+    """
+    encodings = file_encodings(lines)
+    rows = encodings.limit(MAX_LITERAL_FILES + 1).collect()
+    if len(rows) > MAX_LITERAL_FILES:
+        bad = [r["member"] for r in encodings.where("undecodable").select("member").limit(20).collect()]
+        rows = None
+    else:
+        bad = [r["member"] for r in rows if r["undecodable"]]
     if bad:
-        raise UndecodableFileError(f"files decode under none of {UTF16}, {UTF8}, {LATIN1}: {', '.join(bad)}")
+        raise UndecodableFileError(f"files decode under none of {UTF16}, {UTF8}, {LATIN1}: {', '.join(sorted(bad))}")
     return rows
 
 
-def _encoding_lookup(rows: list) -> Column:
-    """A literal map from file name to encoding."""
+def _with_encoding(lines: DataFrame, rows: list | None) -> DataFrame:
+    """Attach each line's file encoding: a literal map for few files, a join on the file name otherwise."""
+    if rows is None:
+        per_file = file_encodings(lines).select(F.col("member").alias("_member"), "encoding")
+        return lines.join(per_file, lines["member"] == per_file["_member"]).drop("_member")
     if not rows:
-        return F.lit(None).cast("string")
+        return lines.withColumn("encoding", F.lit(None).cast("string"))
     pairs = []
     for r in rows:
         pairs += [F.lit(r["member"]), F.lit(r["encoding"])]
-    return F.element_at(F.create_map(*pairs), F.col("member"))
+    return lines.withColumn("encoding", F.element_at(F.create_map(*pairs), F.col("member")))
+
 
+_COLLECT = object()
 
-def decode_lines(lines: DataFrame, encodings: list | None = None) -> DataFrame:
-    """Every line as text with its file's encoding; byte-order marks removed, blank lines ''."""
-    encoding = _encoding_lookup(encodings if encodings is not None else collect_encodings(lines))
+
+def decode_lines(lines: DataFrame, encodings=_COLLECT) -> DataFrame:
+    """Every line as text with its file's encoding; byte-order marks removed, blank lines ''.
+
+    ``encodings`` is the result of :func:`collect_encodings` when the caller
+    already has it.
+    """
+    rows = collect_encodings(lines) if encodings is _COLLECT else encodings
     raw = F.col("raw")
     text = (
         F.when(F.col("encoding") == UTF16, F.decode(raw, UTF16))
@@ -172,9 +189,7 @@ def decode_lines(lines: DataFrame, encodings: list | None = None) -> DataFrame:
     unmarked = F.when(
         (F.col("line_no") == 1) & (F.col("encoding") != LATIN1), F.regexp_replace(text, "^\\ufeff", "")
     ).otherwise(text)
-    return lines.withColumn("encoding", encoding).select(
-        "archive", "member", "line_no", "encoding", unmarked.alias("text")
-    )
+    return _with_encoding(lines, rows).select("archive", "member", "line_no", "encoding", unmarked.alias("text"))
 
 
 # Records ------------------------------------------------------------------
@@ -290,7 +305,7 @@ def with_expected_width(parsed: DataFrame, width: int | None) -> DataFrame:
     return parsed.join(member_widths(parsed), "member")
 
 
-def records_of(lines: DataFrame, block_lines: int = BLOCK_LINES, encodings: list | None = None) -> DataFrame:
+def records_of(lines: DataFrame, block_lines: int = BLOCK_LINES, encodings=_COLLECT) -> DataFrame:
     """Decoded, assembled and tokenised records of the given extract lines."""
     return parse_records(assemble_records(decode_lines(lines, encodings), block_lines))
 
@@ -340,7 +355,7 @@ def load_extract(lines: DataFrame, kind: str, require: bool = True) -> tuple[Dat
     """
     selected = select_kind(lines, kind)
     encodings = collect_encodings(selected)
-    if require and not encodings:
+    if require and encodings is not None and not encodings:
         raise NoMatchingFilesError(f"no extract file matches the {kind} pattern")
     columns, width = LAYOUTS[kind]
     accepted, rejected = split_by_width(records_of(selected, encodings=encodings), width)

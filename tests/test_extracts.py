@@ -183,3 +183,12 @@ def test_store_extract_and_quarantine(spark, sf001, tmp_path):
     n = store_quarantine(spark, sf001, out)
     stored = spark.read.parquet(f"{out}/quarantine")
     assert stored.count() == n and "text" in stored.columns
+
+
+def test_many_files_join_their_encodings(spark, odd, monkeypatch):
+    lines = Inputs(spark, odd).extract_lines
+    literal = sorted(tuple(r) for r in extracts.decode_lines(lines).collect())
+    monkeypatch.setattr(extracts, "MAX_LITERAL_FILES", 2)
+    assert extracts.collect_encodings(lines) is None
+    joined = sorted(tuple(r) for r in extracts.decode_lines(lines).collect())
+    assert joined == literal
