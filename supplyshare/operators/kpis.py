@@ -253,3 +253,42 @@ def buyer_top_supplier(matched: DataFrame) -> DataFrame:
         (-F.col("best.neg")).cast(TOTAL).alias("top_supplier_value"),
         ratio_or_null(-F.col("best.neg"), "segment_value").alias("top_share"),
     )
+
+
+def supplier_buyer_reach(matched: DataFrame) -> DataFrame:
+    """Per supplier: contracts, value, distinct buyers and the first and last publication day.
+
+    Distinct buyers are counted through (supplier, buyer) groups first, so a
+    supplier holding most of the contracts is still combined partition by
+    partition.
+    """
+    day = publication_day("dataPublicacaoPncp")
+    return matched.groupBy("supplier_tax_id").agg(
+        F.count(F.lit(1)).alias("n_contracts"),
+        F.sum(value_or_zero()).cast(TOTAL).alias("total_value"),
+        F.count_distinct("buyer_id").alias("buyers"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+    )
+
+
+def buyer_supplier_concentration(matched: DataFrame) -> DataFrame:
+    """Per buyer id: matched value, suppliers and the Herfindahl index of value across suppliers.
+
+    The index is the sum of squared supplier shares of the buyer's matched
+    value: 1 when one supplier takes everything, near 1/n when n suppliers
+    share evenly; null when the buyer's matched value is 0.
+    """
+    pair = matched.groupBy("buyer_id", "supplier_tax_id").agg(F.sum(value_or_zero()).alias("value"))
+    per_buyer = pair.groupBy("buyer_id").agg(
+        F.sum("value").alias("_total"),
+        F.count(F.lit(1)).alias("suppliers"),
+        F.sum(F.col("value").cast("double") * F.col("value").cast("double")).alias("_squares"),
+    )
+    total = F.col("_total").cast("double")
+    return per_buyer.select(
+        "buyer_id",
+        F.col("_total").cast(TOTAL).alias("segment_value"),
+        "suppliers",
+        F.when(total != 0, F.col("_squares") / (total * total)).alias("hhi"),
+    )

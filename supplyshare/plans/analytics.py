@@ -225,6 +225,16 @@ def buyer_top_supplier_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.buyer_top_supplier(_stages(spark, base_dir, *MATCH_INPUTS).matched)
 
 
+def supplier_buyer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many buyers each micro-entrepreneur supplier sells to, and over which days."""
+    return kpis.supplier_buyer_reach(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+
+
+def buyer_supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How concentrated each buyer's micro-entrepreneur spending is across suppliers."""
+    return kpis.buyer_supplier_concentration(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+
+
 def new_suppliers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _stages(spark, base_dir, "contracts", *REGISTRY_INPUTS)
     return diagnostics.new_suppliers_by_month(s.eligible, s.registry)

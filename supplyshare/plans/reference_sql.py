@@ -391,6 +391,24 @@ SELECT f.month, f.new_suppliers, a.matched_suppliers
 FROM (SELECT month, count(*) AS new_suppliers FROM firsts GROUP BY 1) f
 JOIN (SELECT month, count(*) AS matched_suppliers FROM pairs GROUP BY 1) a USING (month)"""
 
+SUPPLIER_BUYER_REACH = _ALL + """
+SELECT supplier_tax_id, count(*) AS n_contracts,
+       CAST(sum(coalesce(valorGlobal, 0)) AS DECIMAL(28,4)) AS total_value,
+       count(DISTINCT buyer_id) AS buyers,
+       min(CAST(substr(dataPublicacaoPncp, 1, 10) AS DATE)) AS first_day,
+       max(CAST(substr(dataPublicacaoPncp, 1, 10) AS DATE)) AS last_day
+FROM matched GROUP BY supplier_tax_id"""
+
+BUYER_SUPPLIER_CONCENTRATION = _ALL + """,
+pairs AS (
+    SELECT buyer_id, supplier_tax_id, sum(coalesce(valorGlobal, 0)) AS value FROM matched GROUP BY 1, 2
+)
+SELECT buyer_id, CAST(sum(value) AS DECIMAL(28,4)) AS segment_value, count(*) AS suppliers,
+       CASE WHEN sum(value) = 0 THEN NULL
+            ELSE sum(CAST(value AS DOUBLE) * CAST(value AS DOUBLE))
+                 / (CAST(sum(value) AS DOUBLE) * CAST(sum(value) AS DOUBLE)) END AS hhi
+FROM pairs GROUP BY buyer_id"""
+
 STAGE_COUNTS = _ALL + """
 SELECT 'companies' AS stage, count(*) AS rows FROM companies
 UNION ALL SELECT 'establishments', count(*) FROM establishments

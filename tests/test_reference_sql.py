@@ -54,6 +54,9 @@ QUERIES = {
     "buyer_top_supplier_share": (analytics.buyer_top_supplier_share, sql.BUYER_TOP_SUPPLIER_SHARE, False),
     "new_suppliers_by_month": (analytics.new_suppliers_by_month, sql.NEW_SUPPLIERS_BY_MONTH, False),
     "stage_counts": (analytics.stage_counts, sql.STAGE_COUNTS, False),
+    "supplier_buyer_reach": (analytics.supplier_buyer_reach, sql.SUPPLIER_BUYER_REACH, False),
+    "buyer_supplier_concentration": (
+        analytics.buyer_supplier_concentration, sql.BUYER_SUPPLIER_CONCENTRATION, False),
     "report_top_states": (reports.report_top_states, sql.REPORT_TOP_STATES + "\nORDER BY position", True),
     "report_daily_series": (reports.report_daily_series, sql.REPORT_DAILY_SERIES + "\nORDER BY day NULLS LAST",
                             True),
