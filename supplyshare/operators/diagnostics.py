@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from supplyshare.functions.formats import ratio_or_null
 from supplyshare.functions.keys import tax_id_check_digits_valid
-from supplyshare.operators.kpis import TOTAL, measures
-from supplyshare.operators.matching import describe_activities, match_weights
+from supplyshare.operators.kpis import TOTAL
+from supplyshare.operators.matching import describe_activities, match_weights, supplier_totals
 
 
 def supplier_counts(eligible: DataFrame) -> DataFrame:
-    """Eligible contract count and value per supplier tax id."""
-    return eligible.groupBy("supplier_tax_id").agg(*measures())
+    """Eligible contract count and value (null as 0) per supplier tax id."""
+    return supplier_totals(eligible).select(
+        "supplier_tax_id",
+        F.col("_n").cast("bigint").alias("n_contracts"),
+        F.col("_v").cast(TOTAL).alias("total_value"),
+    )
 
 
 def eligible_by_supplier(eligible: DataFrame, registry: DataFrame) -> DataFrame:
@@ -156,6 +160,3 @@ def approx_distinct_suppliers(eligible: DataFrame, relative_error: float = 0.01)
 def stage_count(df: DataFrame, stage: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
 
-
-def total_value(df: DataFrame) -> DataFrame:
-    return df.agg(F.sum(F.coalesce("valorGlobal", F.lit(0))).cast(TOTAL).alias("total_value"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from supplyshare.functions.dates import TRAILING_DAYS, publication_day, publication_month, window_bounds
 from supplyshare.functions.formats import ratio_or_null, safe_ratio
 from supplyshare.operators.contracts import in_window
-from supplyshare.operators.matching import weigh_contracts
+from supplyshare.operators.matching import supplier_totals, weigh_contracts
 
 VALUE = "valorGlobal"
 TOTAL = "decimal(28,4)"
@@ -44,10 +44,10 @@ def value_or_zero(c: str | Column = VALUE) -> Column:
 
 
 def measures() -> list[Column]:
-    """Row count and summed value (null as 0) of a group."""
+    """Matched row count and summed value (null as 0) of a group of match totals."""
     return [
-        F.count(F.lit(1)).alias("n_contracts"),
-        F.sum(value_or_zero()).cast(TOTAL).alias("total_value"),
+        F.sum("_n").cast("bigint").alias("n_contracts"),
+        F.sum("_v").cast(TOTAL).alias("total_value"),
     ]
 
 
@@ -62,61 +62,74 @@ def sort_bounded(df: DataFrame, *order: Column) -> DataFrame:
 
 
 def breakdown(
-    matched: DataFrame,
+    totals: DataFrame,
     keys: Sequence[str | Column],
     k: int | None = None,
     tie_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Measures per group, by value descending with ties on the keys (nulls last); top k if given."""
-    grouped = matched.groupBy(*keys).agg(*measures())
+    grouped = totals.groupBy(*keys).agg(*measures())
     names = list(tie_keys) if tie_keys is not None else [k_ if isinstance(k_, str) else None for k_ in keys]
     order = [F.desc("total_value")] + [F.asc_nulls_last(n) for n in names if n]
     ranked = grouped.orderBy(*order)
     return ranked.limit(k) if k is not None else ranked
 
 
-def by_state(matched: DataFrame) -> DataFrame:
+def by_state(totals: DataFrame) -> DataFrame:
     """Measures per supplier state, by value descending; one row per state, so sorted in one partition."""
-    grouped = matched.groupBy("state").agg(*measures())
+    grouped = totals.groupBy("state").agg(*measures())
     return sort_bounded(grouped, F.desc("total_value"), F.asc_nulls_last("state"))
 
 
-def top_activities(matched: DataFrame, k: int = 50) -> DataFrame:
-    return breakdown(matched, ["activity_code", "activity_description"], k)
+def top_activities(totals: DataFrame, k: int = 50) -> DataFrame:
+    return breakdown(totals, ["activity_code", "activity_description"], k)
 
 
-def top_buyers(matched: DataFrame, k: int = 50) -> DataFrame:
-    return breakdown(matched, ["buyer_id", "buyer_name"], k)
+def top_buyers(totals: DataFrame, k: int = 50) -> DataFrame:
+    """Needs ``buyer_id`` and ``buyer_name`` among the contract keys of the totals."""
+    return breakdown(totals, ["buyer_id", "buyer_name"], k)
 
 
-def by_municipality(matched: DataFrame) -> DataFrame:
-    return matched.groupBy("state", "municipality").agg(*measures())
+def by_municipality(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("state", "municipality").agg(*measures())
 
 
-def daily_series(matched: DataFrame) -> DataFrame:
-    """Measures per publication day (first ten characters), ascending; days without matches absent."""
-    grouped = matched.groupBy(publication_day("dataPublicacaoPncp").alias("day")).agg(*measures())
+def day_text_key() -> dict[str, Column]:
+    """Contract-side key of the daily series: the date text as written.
+
+    Totals keep the text and it is parsed after aggregation, so only matched
+    rows' dates are read (a malformed one still fails the job).
+    """
+    return {"day_text": F.substring("dataPublicacaoPncp", 1, 10)}
+
+
+def daily_series(totals: DataFrame) -> DataFrame:
+    """Measures per publication day (first ten characters), ascending; days without matches absent.
+
+    Needs ``day_text`` (see :func:`day_text_key`) among the contract keys.
+    """
+    grouped = totals.groupBy(publication_day("day_text").alias("day")).agg(*measures())
     return sort_bounded(grouped, F.asc_nulls_last("day"))
 
 
-def by_supplier(matched: DataFrame) -> DataFrame:
+def by_supplier(totals: DataFrame) -> DataFrame:
     """Measures and value per contract per supplier, by value descending."""
     return (
-        matched.groupBy("supplier_tax_id", "supplier_name")
+        totals.groupBy("supplier_tax_id", "supplier_name")
         .agg(*measures())
         .withColumn("value_per_contract", F.col("total_value").cast("double") / F.col("n_contracts"))
         .orderBy(F.desc("total_value"), F.asc_nulls_last("supplier_tax_id"), F.asc_nulls_last("supplier_name"))
     )
 
 
-def top_suppliers_per_state(matched: DataFrame, k: int = 10) -> DataFrame:
+def top_suppliers_per_state(totals: DataFrame, k: int = 10) -> DataFrame:
     """The k suppliers with the largest value in each supplier state.
 
     The rank filter lets Spark keep only the top k per state in each partition
     before the shuffle by state, so a state holding most suppliers still sends
     at most k rows per partition to its final task.
     """
-    per_supplier = matched.groupBy("state", "supplier_tax_id").agg(*measures())
+    per_supplier = totals.groupBy("state", "supplier_tax_id").agg(*measures())
     w = Window.partitionBy("state").orderBy(F.desc("total_value"), F.asc("supplier_tax_id"))
     return (
         per_supplier.withColumn("rank", F.row_number().over(w))
@@ -126,25 +139,30 @@ def top_suppliers_per_state(matched: DataFrame, k: int = 10) -> DataFrame:
 
 
 def participation_measures(weight: str = "weight") -> list[Column]:
-    """The six participation measures over weighted eligible rows.
+    """The participation measures over weighted supplier totals (``_n``, ``_v``, ``weight``).
 
     A side with no rows has a null value sum; a side with rows whose values
     are all null sums to 0.
     """
-    v = value_or_zero()
     w = F.col(weight)
-    total_contracts = F.count(F.lit(1))
-    total_value = F.sum(v).cast(TOTAL)
-    segment_contracts = F.coalesce(F.sum(w), F.lit(0)).cast("bigint")
-    segment_value = F.sum(F.when(w.isNotNull(), v * w)).cast(TOTAL)
     return [
-        segment_contracts.alias("segment_contracts"),
-        total_contracts.alias("total_contracts"),
-        segment_value.alias("segment_value"),
-        total_value.alias("total_value"),
+        F.coalesce(F.sum(F.col("_n") * w), F.lit(0)).cast("bigint").alias("segment_contracts"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_contracts"),
+        F.sum(F.when(w.isNotNull(), F.col("_v") * w)).cast(TOTAL).alias("segment_value"),
+        F.sum("_v").cast(TOTAL).alias("total_value"),
     ]
 
 
+def weighted_totals(eligible: DataFrame, weights: DataFrame, keys: dict[str, Column] | None = None) -> DataFrame:
+    """Eligible contracts reduced per (supplier, keys) and joined to the match weights.
+
+    The reduction is a partial aggregate, so a supplier holding a large share
+    of contracts reaches the join as one row per key; the weights side holds
+    one row per tax id, so the join never multiplies rows.
+    """
+    return weigh_contracts(supplier_totals(eligible, keys), weights)
+
+
 def with_shares(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return df.select(
         *keys,
@@ -159,13 +177,13 @@ def with_shares(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def participation(eligible: DataFrame, weights: DataFrame) -> DataFrame:
     """One row: segment (matched) against total (eligible) contracts and value, with shares."""
-    return with_shares(weigh_contracts(eligible, weights).agg(*participation_measures()))
+    return with_shares(weighted_totals(eligible, weights).agg(*participation_measures()))
 
 
 def grouped_participation(eligible: DataFrame, weights: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """Participation per group of eligible rows; groups with no eligible row are absent."""
-    weighted = weigh_contracts(eligible, weights)
-    grouped = weighted.groupBy(*[c.alias(name) for name, c in keys.items()]).agg(*participation_measures())
+    weighted = weighted_totals(eligible, weights, keys)
+    grouped = weighted.groupBy(*keys).agg(*participation_measures())
     return with_shares(grouped, list(keys))
 
 
@@ -217,28 +235,30 @@ def cumulative_daily_share(eligible: DataFrame, weights: DataFrame) -> DataFrame
     )
 
 
-def local_supply_share(matched: DataFrame) -> DataFrame:
-    """Per buying-unit state: matched value going to suppliers registered in the same state."""
+def local_supply_share(totals: DataFrame) -> DataFrame:
+    """Per buying-unit state: matched value going to suppliers registered in the same state.
+
+    Needs ``buyer_state`` among the contract keys of the totals.
+    """
     local = (F.col("state") == F.col("buyer_state")) & F.col("state").isNotNull() & F.col("buyer_state").isNotNull()
-    v = value_or_zero()
-    grouped = matched.groupBy("buyer_state").agg(
-        F.count(F.lit(1)).alias("segment_contracts"),
-        F.count(F.when(local, F.lit(1))).alias("local_contracts"),
-        F.sum(v).cast(TOTAL).alias("segment_value"),
-        F.coalesce(F.sum(F.when(local, v)), F.lit(0)).cast(TOTAL).alias("local_value"),
+    grouped = totals.groupBy("buyer_state").agg(
+        F.sum("_n").cast("bigint").alias("segment_contracts"),
+        F.coalesce(F.sum(F.when(local, F.col("_n"))), F.lit(0)).cast("bigint").alias("local_contracts"),
+        F.sum("_v").cast(TOTAL).alias("segment_value"),
+        F.coalesce(F.sum(F.when(local, F.col("_v"))), F.lit(0)).cast(TOTAL).alias("local_value"),
     )
     return grouped.withColumn("local_share", ratio_or_null("local_value", "segment_value"))
 
 
-def buyer_top_supplier(matched: DataFrame) -> DataFrame:
+def buyer_top_supplier(totals: DataFrame) -> DataFrame:
     """Per buyer id: matched value, distinct suppliers, and the largest supplier with its share.
 
-    Two aggregations (buyer and supplier, then buyer) replace any window over a
-    buyer's rows, so a buyer with most of the contracts is still combined
-    partition by partition.  The top supplier is the one with the largest sum,
-    ties to the lowest id.
+    Needs ``buyer_id`` among the contract keys.  Two aggregations (buyer and
+    supplier, then buyer) replace any window over a buyer's rows, so a buyer
+    with most of the contracts is still combined partition by partition.  The
+    top supplier is the one with the largest sum, ties to the lowest id.
     """
-    pair = matched.groupBy("buyer_id", "supplier_tax_id").agg(F.sum(value_or_zero()).alias("value"))
+    pair = totals.groupBy("buyer_id", "supplier_tax_id").agg(F.sum("_v").alias("value"))
     best = F.min(F.struct((-F.col("value")).alias("neg"), F.col("supplier_tax_id").alias("id")))
     per_buyer = pair.groupBy("buyer_id").agg(
         F.sum("value").cast(TOTAL).alias("segment_value"),
@@ -255,31 +275,32 @@ def buyer_top_supplier(matched: DataFrame) -> DataFrame:
     )
 
 
-def supplier_buyer_reach(matched: DataFrame) -> DataFrame:
+def supplier_buyer_reach(totals: DataFrame) -> DataFrame:
     """Per supplier: contracts, value, distinct buyers and the first and last publication day.
 
-    Distinct buyers are counted through (supplier, buyer) groups first, so a
-    supplier holding most of the contracts is still combined partition by
-    partition.
+    Needs ``buyer_id`` and ``day_text`` among the contract keys.  Distinct
+    buyers are counted through (supplier, buyer) groups, so a supplier holding
+    most of the contracts is still combined partition by partition.
     """
-    day = publication_day("dataPublicacaoPncp")
-    return matched.groupBy("supplier_tax_id").agg(
-        F.count(F.lit(1)).alias("n_contracts"),
-        F.sum(value_or_zero()).cast(TOTAL).alias("total_value"),
+    day = publication_day("day_text")
+    return totals.groupBy("supplier_tax_id").agg(
+        F.sum("_n").cast("bigint").alias("n_contracts"),
+        F.sum("_v").cast(TOTAL).alias("total_value"),
         F.count_distinct("buyer_id").alias("buyers"),
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
     )
 
 
-def buyer_supplier_concentration(matched: DataFrame) -> DataFrame:
+def buyer_supplier_concentration(totals: DataFrame) -> DataFrame:
     """Per buyer id: matched value, suppliers and the Herfindahl index of value across suppliers.
 
-    The index is the sum of squared supplier shares of the buyer's matched
-    value: 1 when one supplier takes everything, near 1/n when n suppliers
-    share evenly; null when the buyer's matched value is 0.
+    Needs ``buyer_id`` among the contract keys.  The index is the sum of
+    squared supplier shares of the buyer's matched value: 1 when one supplier
+    takes everything, near 1/n when n suppliers share evenly; null when the
+    buyer's matched value is 0.
     """
-    pair = matched.groupBy("buyer_id", "supplier_tax_id").agg(F.sum(value_or_zero()).alias("value"))
+    pair = totals.groupBy("buyer_id", "supplier_tax_id").agg(F.sum("_v").alias("value"))
     per_buyer = pair.groupBy("buyer_id").agg(
         F.sum("value").alias("_total"),
         F.count(F.lit(1)).alias("suppliers"),

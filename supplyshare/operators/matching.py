@@ -15,11 +15,20 @@ Aggregates that only need counts and sums use :func:`match_weights` instead:
 the number of matched rows each registry tax id produces.  Joining contracts
 to those weights (one row per tax id) gives exact matched counts and values in
 one pass, without multiplying rows.
+
+Aggregates over matched rows use the *match totals* form instead of the rows
+themselves (:func:`match_totals`): eligible contracts are first reduced to one
+row per supplier and per any contract-side key the aggregate needs (a partial
+aggregate, combined map-side), and only those rows are joined to the registry.
+Each joined row stands for ``_n`` matched rows worth ``_v``.  A supplier that
+wins a third of all contracts is then a handful of rows at the join, not a
+third of the contracts in one task, and the join moves aggregated rows instead
+of contracts.  Raw matched rows convert with :func:`as_totals` (``_n`` = 1).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyshare.operators.joins import LOOKUP_BROADCAST_ROWS, broadcast_if_small
@@ -85,6 +94,40 @@ def match_contracts(eligible: DataFrame, registry: DataFrame, activities: DataFr
     return match_rows(eligible, registry, activities).select(*MATCHED_COLUMNS)
 
 
+def supplier_totals(eligible: DataFrame, keys: dict[str, Column] | None = None) -> DataFrame:
+    """Eligible contracts reduced to one row per (supplier, keys): ``_n`` rows and ``_v`` value (null as 0)."""
+    keys = keys or {}
+    value = F.coalesce(F.col("valorGlobal"), F.lit(0).cast("decimal(18,4)"))
+    return eligible.groupBy("supplier_tax_id", *[c.alias(k) for k, c in keys.items()]).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_v")
+    )
+
+
+def match_totals(
+    eligible: DataFrame,
+    registry: DataFrame,
+    activities: DataFrame,
+    keys: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Matched contracts in totals form: per (supplier, contract keys, registry row, lookup row), ``_n`` and ``_v``."""
+    totals = supplier_totals(eligible, keys)
+    suppliers = described_registry(registry, activities)
+    return totals.join(suppliers, totals["supplier_tax_id"] == suppliers["_tax_id"]).drop("_tax_id")
+
+
+def as_totals(matched: DataFrame) -> DataFrame:
+    """Matched rows in totals form: each row counts once with its own value (null as 0).
+
+    The publication date text is exposed as ``day_text``, the key the daily
+    series groups on.
+    """
+    return (
+        matched.withColumn("_n", F.lit(1).cast("bigint"))
+        .withColumn("_v", F.coalesce(F.col("valorGlobal"), F.lit(0).cast("decimal(18,4)")))
+        .withColumn("day_text", F.substring("dataPublicacaoPncp", 1, 10))
+    )
+
+
 def match_weights(registry: DataFrame, activities: DataFrame) -> DataFrame:
     """Per registry tax id, ``weight``: how many matched rows one eligible contract produces.
 
@@ -104,10 +147,10 @@ def match_weights(registry: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def weigh_contracts(eligible: DataFrame, weights: DataFrame) -> DataFrame:
-    """Eligible rows with ``weight`` (null when the supplier is not in the registry).
+    """Eligible rows (or supplier totals) with ``weight``, null when the supplier is not in the registry.
 
     The weights side holds one row per tax id, so this join never multiplies
-    contract rows.
+    rows.
     """
     w = weights.select(F.col("tax_id").alias("_w_tax_id"), "weight")
     return eligible.join(w, eligible["supplier_tax_id"] == w["_w_tax_id"], "left").drop("_w_tax_id")

@@ -24,6 +24,11 @@ from supplyshare.plans.stages import MATCH_INPUTS, REGISTRY_INPUTS, Stages
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
 
+def buyer_keys() -> dict:
+    """Contract-side keys of buyer rankings: the buyer id and name as written."""
+    return {"buyer_id": F.col("buyer_id"), "buyer_name": F.col("buyer_name")}
+
+
 def _stages(spark: SparkSession, base_dir: str, *needs: str) -> Stages:
     return Stages(spark, base_dir).require(*needs)
 
@@ -190,49 +195,53 @@ def cumulative_daily_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.by_state(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.by_state(_stages(spark, base_dir, *MATCH_INPUTS).totals())
 
 
 def kpi_top_activities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.top_activities(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.top_activities(_stages(spark, base_dir, *MATCH_INPUTS).totals())
 
 
 def kpi_top_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.top_buyers(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.top_buyers(_stages(spark, base_dir, *MATCH_INPUTS).totals(buyer_keys()))
 
 
 def kpi_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.daily_series(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.daily_series(_stages(spark, base_dir, *MATCH_INPUTS).totals(kpis.day_text_key()))
 
 
 def kpi_by_supplier(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.by_supplier(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.by_supplier(_stages(spark, base_dir, *MATCH_INPUTS).totals())
 
 
 def kpi_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.by_municipality(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.by_municipality(_stages(spark, base_dir, *MATCH_INPUTS).totals())
 
 
 def top_suppliers_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.top_suppliers_per_state(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.top_suppliers_per_state(_stages(spark, base_dir, *MATCH_INPUTS).totals())
 
 
 def local_supply_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.local_supply_share(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.local_supply_share(_stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_state": F.col("buyer_state")}))
 
 
 def buyer_top_supplier_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.buyer_top_supplier(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.buyer_top_supplier(_stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id")}))
 
 
 def supplier_buyer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many buyers each micro-entrepreneur supplier sells to, and over which days."""
-    return kpis.supplier_buyer_reach(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.supplier_buyer_reach(
+        _stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id"), **kpis.day_text_key()})
+    )
 
 
 def buyer_supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """How concentrated each buyer's micro-entrepreneur spending is across suppliers."""
-    return kpis.buyer_supplier_concentration(_stages(spark, base_dir, *MATCH_INPUTS).matched)
+    return kpis.buyer_supplier_concentration(
+        _stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id")})
+    )
 
 
 def new_suppliers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyshare.operators import kpis
 from supplyshare.operators.contracts import ELIGIBLE_COLUMNS, eligible_rows
-from supplyshare.operators.matching import MATCHED_COLUMNS, match_rows, match_weights
+from supplyshare.operators.matching import MATCHED_COLUMNS, as_totals, match_rows, match_weights
 from supplyshare.plans.stages import MATCH_INPUTS, Stages
 from supplyshare.session import work_dir
 from supplyshare.sources.storage import Snapshot
@@ -62,7 +62,7 @@ def run_refresh(
 
     matched = match_rows(eligible, registry, inputs.activities).select(*MATCHED_COLUMNS)
     counts["matched"] = snap.write(matched, "matched")
-    matched = snap.read("matched")
+    matched = as_totals(snap.read("matched"))
 
     # The KPI tables read the stored stages and are independent small jobs: run them concurrently.
     weights = match_weights(registry, inputs.activities)

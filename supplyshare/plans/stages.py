@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from supplyshare.operators.contracts import eligible_rows
-from supplyshare.operators.matching import match_rows, match_weights
+from supplyshare.operators.matching import match_rows, match_totals, match_weights
 from supplyshare.operators.registry import build_registry
 from supplyshare.session import configure
 from supplyshare.tables import Inputs
@@ -46,6 +46,10 @@ class Stages:
         """Matched rows, with every eligible column (including ``buyer_state``)."""
         return match_rows(self.eligible, self.registry, self.inputs.activities)
 
+    def totals(self, keys: dict[str, Column] | None = None) -> DataFrame:
+        """Matched contracts in totals form, reduced per supplier and the given contract keys first."""
+        return match_totals(self.eligible, self.registry, self.inputs.activities, keys)
+
     @cached_property
     def weights(self) -> DataFrame:
         return match_weights(self.registry, self.inputs.activities)

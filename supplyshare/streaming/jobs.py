@@ -80,7 +80,7 @@ def _start(df: DataFrame, root: str, checkpoint: str, mode: str, available_now:
 def weighted_stream(contracts: DataFrame, weights: DataFrame) -> DataFrame:
     """Eligible records of a contract stream, left-joined to static match weights."""
     w = weights.select(F.col("tax_id").alias("_w_tax_id"), "weight")
-    eligible = eligible_rows(contracts)
+    eligible = eligible_rows(contracts).withColumn("_n", F.lit(1).cast("bigint")).withColumn("_v", value_or_zero())
     return eligible.join(w, eligible["supplier_tax_id"] == w["_w_tax_id"], "left").drop("_w_tax_id")
 
 
@@ -89,8 +89,8 @@ def daily_series_from_weighted(weighted: DataFrame) -> DataFrame:
     w = F.col("weight")
     matched = weighted.where(w.isNotNull())
     return matched.groupBy(publication_day("dataPublicacaoPncp").alias("day")).agg(
-        F.sum(w).cast("bigint").alias("n_contracts"),
-        F.sum(value_or_zero() * w).cast(TOTAL).alias("total_value"),
+        F.sum(F.col("_n") * w).cast("bigint").alias("n_contracts"),
+        F.sum(F.col("_v") * w).cast(TOTAL).alias("total_value"),
     )
 
 
