@@ -109,10 +109,33 @@ def match_totals(
     activities: DataFrame,
     keys: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Matched contracts in totals form: per (supplier, contract keys, registry row, lookup row), ``_n`` and ``_v``."""
+    """Matched contracts in totals form: per (supplier, contract keys, registry row, lookup row), ``_n`` and ``_v``.
+
+    ``registry`` holds registry rows, or registry counts with a ``rows`` column
+    (see :func:`supplyshare.operators.registry.registry_counts`); a counted row
+    stands for ``rows`` identical registry rows and multiplies the totals.
+    """
     totals = supplier_totals(eligible, keys)
-    suppliers = described_registry(registry, activities)
-    return totals.join(suppliers, totals["supplier_tax_id"] == suppliers["_tax_id"]).drop("_tax_id")
+    suppliers = describe_activities(
+        registry.where(F.col("tax_id").isNotNull()).select(
+            F.col("tax_id").alias("_tax_id"),
+            F.col("legal_name").alias("supplier_name"),
+            "state",
+            "municipality",
+            "activity_code",
+            _row_count(registry).alias("_rows"),
+        ),
+        activities,
+    )
+    joined = totals.join(suppliers, totals["supplier_tax_id"] == suppliers["_tax_id"])
+    return joined.withColumns(
+        {"_n": F.col("_n") * F.col("_rows"), "_v": F.col("_v") * F.col("_rows")}
+    ).drop("_tax_id", "_rows")
+
+
+def _row_count(registry: DataFrame) -> Column:
+    """How many registry rows a row stands for: its ``rows`` count, or 1 for plain rows."""
+    return F.col("rows").cast("bigint") if "rows" in registry.columns else F.lit(1).cast("bigint")
 
 
 def as_totals(matched: DataFrame) -> DataFrame:
@@ -133,16 +156,19 @@ def match_weights(registry: DataFrame, activities: DataFrame) -> DataFrame:
 
     That is the sum over the id's registry rows of the number of lookup rows
     with the row's activity code, counting 1 when there is none.  ``registry_rows``
-    is the id's plain row count.
+    is the id's plain row count.  ``registry`` holds registry rows or registry
+    counts (a ``rows`` column).
     """
     code_counts = broadcast_if_small(
         activities.groupBy(F.col("code").alias("_code")).agg(F.count(F.lit(1)).alias("_n"))
     )
-    rows = registry.where(F.col("tax_id").isNotNull()).select("tax_id", "activity_code")
+    rows = registry.where(F.col("tax_id").isNotNull()).select(
+        "tax_id", "activity_code", _row_count(registry).alias("_rows")
+    )
     per_row = rows.join(code_counts, F.col("activity_code") == F.col("_code"), "left")
     return per_row.groupBy("tax_id").agg(
-        F.sum(F.coalesce(F.col("_n"), F.lit(1))).alias("weight"),
-        F.count(F.lit(1)).alias("registry_rows"),
+        F.sum(F.col("_rows") * F.coalesce(F.col("_n"), F.lit(1))).alias("weight"),
+        F.sum("_rows").alias("registry_rows"),
     )
 
 

@@ -12,7 +12,8 @@ same holds downstream, where a tax id listed twice doubles its matches.
 
 All three inputs are keyed by the same padded base id, so Spark shuffles each
 input once on that key and the second join reuses the first join's
-partitioning.  The status and flag filters run before the shuffle.
+partitioning.  The status and flag filters run before the shuffle, and the
+establishments stay on the streamed side of both joins.
 """
 
 from __future__ import annotations
@@ -79,7 +80,10 @@ def registry_triples(
         "state",
         "municipality",
     )
-    return firms.join(names, "base_key").join(branches, "base_key")
+    # Establishments are the largest input and a base id may hold many of them:
+    # keep them on the streamed (left) side of both joins, so a sort-merge join
+    # buffers only the few opt-in and company rows of a key, never its branches.
+    return branches.join(firms, "base_key").join(names, "base_key")
 
 
 def build_registry(
@@ -102,6 +106,53 @@ def build_registry(
     )
 
 
+def registry_counts(
+    tax_regime: DataFrame,
+    companies: DataFrame,
+    establishments: DataFrame,
+    branch_columns: Sequence[str],
+    name_columns: Sequence[str] = (),
+    active_status: Sequence[str] | None = ACTIVE_STATUS,
+    opt_in: str = OPT_IN_FLAG,
+) -> DataFrame:
+    """Registry rows counted per base id and the given columns, without building the rows.
+
+    A registry row is one (opt-in row, company row, establishment row) triple
+    on a padded base id, so the rows sharing a base id, establishment columns
+    and company columns number opt-in rows x company rows x establishment rows.
+    Each input is aggregated per key first (combined map-side), so a base id
+    with a huge number of rows reaches the joins as one row per distinct
+    combination, and repeated rows never multiply anything until the final
+    product.  ``rows`` holds the count; ``tax_id`` is added when the branch and
+    check-digit columns are among ``branch_columns``.
+    """
+    firms = opted_in_firms(tax_regime, opt_in).groupBy("base_key").agg(F.count(F.lit(1)).alias("_f"))
+    names = (
+        companies.select(pad_key("base_id", BASE_WIDTH).alias("base_key"), *name_columns)
+        .groupBy("base_key", *name_columns)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    branches = establishments
+    if active_status is not None:
+        branches = branches.where(F.trim("status").isin(*active_status))
+    branches = (
+        branches.select(pad_key("base_id", BASE_WIDTH).alias("base_key"), *branch_columns)
+        .groupBy("base_key", *branch_columns)
+        .agg(F.count(F.lit(1)).alias("_e"))
+    )
+    joined = branches.join(firms, "base_key").join(names, "base_key")
+    extra = []
+    if "branch_no" in branch_columns and "check_digits" in branch_columns:
+        extra.append(compose_tax_id("base_key", "branch_no", "check_digits").alias("tax_id"))
+    return joined.select(
+        "base_key",
+        *branch_columns,
+        *name_columns,
+        *extra,
+        (F.col("_f") * F.col("_c") * F.col("_e")).alias("rows"),
+    )
+
+
 def establishment_tax_ids(establishments: DataFrame) -> DataFrame:
     """Every establishment row with its parts and composed tax id (repeats kept)."""
     return establishments.select(

@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from supplyshare.operators.contracts import eligible_rows
 from supplyshare.operators.matching import match_rows, match_totals, match_weights
-from supplyshare.operators.registry import build_registry
+from supplyshare.operators.registry import ACTIVE_STATUS, build_registry, registry_counts
 from supplyshare.session import configure
 from supplyshare.tables import Inputs
 
 REGISTRY_INPUTS = ("tax_regime", "companies", "establishments")
 MATCH_INPUTS = ("contracts", *REGISTRY_INPUTS, "activities")
 
+# Establishment columns a matched supplier carries (with the tax-id parts).
+SUPPLIER_COLUMNS = ("branch_no", "check_digits", "state", "municipality", "activity_code")
+
 
 class Stages:
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -46,10 +49,19 @@ class Stages:
         """Matched rows, with every eligible column (including ``buyer_state``)."""
         return match_rows(self.eligible, self.registry, self.inputs.activities)
 
+    def registry_counts(self, branch_columns, name_columns=(), active_status=ACTIVE_STATUS) -> DataFrame:
+        """Registry rows counted per base id and columns (see :func:`registry_counts`)."""
+        i = self.inputs
+        return registry_counts(
+            i.tax_regime, i.companies, i.establishments, branch_columns, name_columns, active_status
+        )
+
     def totals(self, keys: dict[str, Column] | None = None) -> DataFrame:
         """Matched contracts in totals form, reduced per supplier and the given contract keys first."""
-        return match_totals(self.eligible, self.registry, self.inputs.activities, keys)
+        counts = self.registry_counts(SUPPLIER_COLUMNS, ("legal_name",))
+        return match_totals(self.eligible, counts, self.inputs.activities, keys)
 
     @cached_property
     def weights(self) -> DataFrame:
-        return match_weights(self.registry, self.inputs.activities)
+        counts = self.registry_counts(("branch_no", "check_digits", "activity_code"))
+        return match_weights(counts, self.inputs.activities)

@@ -183,13 +183,17 @@ class Inputs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def require(self, *names: str) -> Inputs:
         require_tables(self.spark, self.base_dir, names)
         return self
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        """The table as a DataFrame; one reader per table, so its files are listed once."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.base_dir, name)
+        return self._tables[name]
 
     @property
     def companies(self) -> DataFrame:
