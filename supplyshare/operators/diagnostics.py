@@ -15,6 +15,7 @@ from supplyshare.functions.formats import ratio_or_null
 from supplyshare.functions.keys import tax_id_check_digits_valid
 from supplyshare.operators.kpis import TOTAL
 from supplyshare.operators.matching import describe_activities, match_weights, supplier_totals
+from supplyshare.operators.registry import row_count
 
 
 def supplier_counts(eligible: DataFrame) -> DataFrame:
@@ -75,19 +76,25 @@ def lookup_fallback_codes(eligible: DataFrame, registry: DataFrame, activities:
     eligible counts of its rows' ids.
     """
     codes = activities.select(F.col("code").alias("activity_code")).distinct()
-    rows = registry.where(F.col("activity_code").isNotNull()).join(codes, "activity_code", "left_anti")
+    rows = (
+        registry.where(F.col("activity_code").isNotNull())
+        .select("tax_id", "activity_code", row_count(registry).alias("_rows"))
+        .join(codes, "activity_code", "left_anti")
+    )
     counts = eligible.groupBy("supplier_tax_id").agg(F.count(F.lit(1)).alias("n"))
     joined = rows.join(counts, rows["tax_id"] == counts["supplier_tax_id"], "left")
     return joined.groupBy("activity_code").agg(
-        F.count(F.lit(1)).alias("registry_rows"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("matched_rows"),
+        F.sum("_rows").cast("bigint").alias("registry_rows"),
+        F.coalesce(F.sum(F.col("n") * F.col("_rows")), F.lit(0)).cast("bigint").alias("matched_rows"),
     )
 
 
 def registry_by_activity(registry: DataFrame, activities: DataFrame) -> DataFrame:
     """Registry rows per activity code and description (falling back to the code)."""
-    described = describe_activities(registry.select("activity_code"), activities)
-    return described.groupBy("activity_code", "activity_description").agg(F.count(F.lit(1)).alias("n_rows"))
+    described = describe_activities(registry.select("activity_code", row_count(registry).alias("_rows")), activities)
+    return described.groupBy("activity_code", "activity_description").agg(
+        F.sum("_rows").cast("bigint").alias("n_rows")
+    )
 
 
 def registry_penetration(registry: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -98,9 +105,10 @@ def registry_penetration(registry: DataFrame, eligible: DataFrame) -> DataFrame:
     ids; no matched rows are built.
     """
     winners = eligible.select(F.col("supplier_tax_id").alias("_won")).distinct()
-    flagged = registry.join(winners, registry["tax_id"] == winners["_won"], "left")
+    rows = registry.select("state", "tax_id", row_count(registry).alias("_rows"))
+    flagged = rows.join(winners, rows["tax_id"] == winners["_won"], "left")
     per_state = flagged.groupBy("state").agg(
-        F.count(F.lit(1)).alias("registry_rows"),
+        F.sum("_rows").cast("bigint").alias("registry_rows"),
         F.count_distinct("tax_id").alias("tax_ids"),
         F.count_distinct("_won").alias("winners"),
     )

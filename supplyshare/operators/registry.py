@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyshare.functions.keys import BASE_WIDTH, compose_tax_id, normalize_flag, pad_key
@@ -163,11 +163,19 @@ def establishment_tax_ids(establishments: DataFrame) -> DataFrame:
     )
 
 
+def row_count(registry: DataFrame) -> Column:
+    """How many registry rows a row stands for: its ``rows`` count (registry counts), or 1."""
+    return F.col("rows").cast("bigint") if "rows" in registry.columns else F.lit(1).cast("bigint")
+
+
 def registry_top_states(registry: DataFrame, k: int = 10) -> DataFrame:
-    """The k states with the most registry rows; ties by state, null last."""
+    """The k states with the most registry rows; ties by state, null last.
+
+    ``registry`` holds registry rows or counts per state (:func:`registry_counts`).
+    """
     return (
         registry.groupBy("state")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum(row_count(registry)).alias("n_rows"))
         .orderBy(F.desc("n_rows"), F.asc_nulls_last("state"))
         .limit(k)
     )
@@ -179,11 +187,11 @@ def registry_preview(registry: DataFrame, n: int = 5) -> DataFrame:
 
 
 def duplicate_tax_ids(registry: DataFrame) -> DataFrame:
-    """Tax ids on more than one registry row, with their copy count."""
+    """Tax ids on more than one registry row, with their copy count (from rows or counts)."""
     return (
         registry.where(F.col("tax_id").isNotNull())
         .groupBy("tax_id")
-        .agg(F.count(F.lit(1)).alias("copies"))
+        .agg(F.sum(row_count(registry)).alias("copies"))
         .where(F.col("copies") > 1)
     )
 
@@ -195,10 +203,13 @@ def status_values(
     active_status: Sequence[str] = ACTIVE_STATUS,
     opt_in: str = OPT_IN_FLAG,
 ) -> DataFrame:
-    """Raw status values among opted-in triples, with how many each has and whether it is kept."""
-    triples = registry_triples(tax_regime, companies, establishments, None, opt_in)
-    return triples.groupBy("status").agg(
-        F.count(F.lit(1)).alias("rows"),
+    """Raw status values among opted-in triples, with how many each has and whether it is kept.
+
+    The triples are counted per base id and status rather than built.
+    """
+    counts = registry_counts(tax_regime, companies, establishments, ("status",), (), None, opt_in)
+    return counts.groupBy("status").agg(
+        F.sum("rows").alias("rows"),
     ).select(
         "status",
         "rows",
@@ -207,14 +218,17 @@ def status_values(
 
 
 def orphan_establishments(companies: DataFrame, establishments: DataFrame) -> DataFrame:
-    """Padded establishment base ids with no company row, and how many rows carry each."""
-    company_keys = companies.select(pad_key("base_id", BASE_WIDTH).alias("base_id8"))
-    return (
+    """Padded establishment base ids with no company row, and how many rows carry each.
+
+    Both sides are reduced to one row per base id before the anti-join.
+    """
+    company_keys = companies.select(pad_key("base_id", BASE_WIDTH).alias("base_id8")).distinct()
+    per_key = (
         establishments.select(pad_key("base_id", BASE_WIDTH).alias("base_id8"))
-        .join(company_keys, "base_id8", "left_anti")
         .groupBy("base_id8")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    return per_key.join(company_keys, "base_id8", "left_anti")
 
 
 def flag_conflicts(tax_regime: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def compose_registry_tax_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def registry_top_states(spark: SparkSession, base_dir: str) -> DataFrame:
-    return registry_ops.registry_top_states(_stages(spark, base_dir, *REGISTRY_INPUTS).registry)
+    counts = _stages(spark, base_dir, *REGISTRY_INPUTS).registry_counts(("state",))
+    return registry_ops.registry_top_states(counts)
 
 
 def registry_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def registry_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def registry_duplicate_tax_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return registry_ops.duplicate_tax_ids(_stages(spark, base_dir, *REGISTRY_INPUTS).registry)
+    counts = _stages(spark, base_dir, *REGISTRY_INPUTS).registry_counts(("branch_no", "check_digits"))
+    return registry_ops.duplicate_tax_ids(counts)
 
 
 def registry_status_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,12 +77,12 @@ def tax_regime_flag_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def registry_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _stages(spark, base_dir, *REGISTRY_INPUTS, "activities")
-    return diagnostics.registry_by_activity(s.registry, s.inputs.activities)
+    return diagnostics.registry_by_activity(s.registry_counts(("activity_code",)), s.inputs.activities)
 
 
 def registry_penetration_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _stages(spark, base_dir, *MATCH_INPUTS)
-    return diagnostics.registry_penetration(s.registry, s.eligible)
+    return diagnostics.registry_penetration(s.registry_counts(("branch_no", "check_digits", "state")), s.eligible)
 
 
 # Contracts ----------------------------------------------------------------
@@ -140,17 +142,19 @@ def match_contracts_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def eligible_by_supplier(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _stages(spark, base_dir, "contracts", *REGISTRY_INPUTS)
-    return diagnostics.eligible_by_supplier(s.eligible, s.registry)
+    return diagnostics.eligible_by_supplier(s.eligible, s.registry_counts(("branch_no", "check_digits")))
 
 
 def match_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _stages(spark, base_dir, *MATCH_INPUTS)
-    return diagnostics.match_multiplicity(s.eligible, s.registry, s.inputs.activities)
+    counts = s.registry_counts(("branch_no", "check_digits", "activity_code"))
+    return diagnostics.match_multiplicity(s.eligible, counts, s.inputs.activities)
 
 
 def lookup_fallback_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _stages(spark, base_dir, *MATCH_INPUTS)
-    return diagnostics.lookup_fallback_codes(s.eligible, s.registry, s.inputs.activities)
+    counts = s.registry_counts(("branch_no", "check_digits", "activity_code"))
+    return diagnostics.lookup_fallback_codes(s.eligible, counts, s.inputs.activities)
 
 
 # KPIs ---------------------------------------------------------------------
@@ -246,7 +250,7 @@ def buyer_supplier_concentration(spark: SparkSession, base_dir: str) -> DataFram
 
 def new_suppliers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _stages(spark, base_dir, "contracts", *REGISTRY_INPUTS)
-    return diagnostics.new_suppliers_by_month(s.eligible, s.registry)
+    return diagnostics.new_suppliers_by_month(s.eligible, s.registry_counts(("branch_no", "check_digits")))
 
 
 def approx_value_quantiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,7 +268,8 @@ def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     i = s.inputs
     parts = [diagnostics.stage_count(i.table(name), name) for name in
              ("companies", "establishments", "tax_regime", "activities", "contracts")]
-    parts.append(diagnostics.stage_count(s.registry, "registry"))
+    registry_rows = s.registry_counts(("branch_no",)).agg(F.sum("rows").cast("bigint").alias("rows"))
+    parts.append(registry_rows.select(F.lit("registry").alias("stage"), F.coalesce("rows", F.lit(0)).alias("rows")))
     parts.append(diagnostics.stage_count(s.eligible, "eligible"))
     matched = kpis.participation(s.eligible, s.weights).select(
         F.lit("matched").alias("stage"), F.col("segment_contracts").alias("rows")
