@@ -152,16 +152,18 @@ def approx_value_quantiles(matched: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def approx_distinct_suppliers(eligible: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per buyer id: exact eligible count and a HyperLogLog++ estimate of distinct suppliers.
-
-    A relative standard deviation of 1% keeps the estimate within 5% of the
-    exact count with overwhelming probability; the sketch is merged across
-    partitions, so no buyer's ids are ever collected in one place.
+def approx_distinct_suppliers(eligible: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per buyer id: exact eligible count and a sketch estimate of distinct suppliers.
+
+    The HLL sketch keeps small sets as exact coupon lists, so buyers with few
+    suppliers get (nearly always) exact counts, and switches to 2^lg_config_k
+    registers for large ones: at 14 the relative error is about 0.8%, so 5% is
+    more than six standard errors.  Sketches are merged across partitions, so
+    no buyer's ids are ever collected in one place.
     """
     return eligible.groupBy("buyer_id").agg(
         F.count(F.lit(1)).alias("eligible_contracts"),
-        F.approx_count_distinct("supplier_tax_id", relative_error).alias("suppliers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("supplier_tax_id", lg_config_k)).alias("suppliers_estimate"),
     )
 
 

@@ -298,7 +298,8 @@ def buyer_supplier_concentration(totals: DataFrame) -> DataFrame:
     Needs ``buyer_id`` among the contract keys.  The index is the sum of
     squared supplier shares of the buyer's matched value: 1 when one supplier
     takes everything, near 1/n when n suppliers share evenly; null when the
-    buyer's matched value is 0.
+    buyer's matched value is 0.  It is rounded to 10 decimals, below which a
+    sum of doubles depends on its order.
     """
     pair = totals.groupBy("buyer_id", "supplier_tax_id").agg(F.sum("_v").alias("value"))
     per_buyer = pair.groupBy("buyer_id").agg(
@@ -311,5 +312,5 @@ def buyer_supplier_concentration(totals: DataFrame) -> DataFrame:
         "buyer_id",
         F.col("_total").cast(TOTAL).alias("segment_value"),
         "suppliers",
-        F.when(total != 0, F.col("_squares") / (total * total)).alias("hhi"),
+        F.round(F.when(total != 0, F.col("_squares") / (total * total)), 10).alias("hhi"),
     )

@@ -55,29 +55,32 @@ def quarantine_malformed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_extract(spark: SparkSession, base_dir: str, kind: str, output_root: str) -> dict[str, int]:
-    """Parse one extract kind and store it with its rejected records; returns accepted and rejected counts.
+    """Parse one extract kind and publish it with its rejected records; returns accepted and rejected counts.
 
-    The table is replaced at the start of the run.  Establishments are
-    appended file by file, so a failure names the file it stopped at and
-    earlier files stay stored; the other kinds are written in one job.  Rejected
-    records (with their raw text) go to ``<output_root>/rejected/<kind>``.
+    The tables go into a new snapshot run under ``<output_root>/<kind>`` (the
+    kind's table and ``rejected``, with raw text), published when complete, so
+    the new table replaces the earlier one for readers only once it is whole.
+    Establishments are appended file by file into the run's table.
     """
     lines = _lines(spark, base_dir)
     table, rejected = extracts.load_extract(lines, kind, require=kind != "activities")
-    target = f"{output_root}/{kind}"
-    counts = {"rejected": storage.write_table(rejected, f"{output_root}/rejected/{kind}")}
+    snap = storage.Snapshot(spark, f"{output_root}/{kind}")
+    counts = {"rejected": snap.write(rejected, "rejected")}
     if kind != "establishments":
-        counts["accepted"] = storage.write_table(table, target)
-        return counts
-    members = [r["member"] for r in table.select("member").distinct().orderBy("member").collect()]
-    storage.write_table(table.limit(0), target)
-    accepted = 0
-    for member in members:
-        accepted += storage.append_table(table.where(table["member"] == member), target)
-    counts["accepted"] = accepted
+        counts["accepted"] = snap.write(table, kind)
+    else:
+        members = [r["member"] for r in table.select("member").distinct().orderBy("member").collect()]
+        snap.write(table.limit(0), kind)
+        counts["accepted"] = sum(
+            storage.append_table(table.where(table["member"] == m), snap.path(kind)) for m in members
+        )
+    snap.commit()
     return counts
 
 
 def store_quarantine(spark: SparkSession, base_dir: str, output_root: str) -> int:
-    """Write every malformed registry extract record, with its raw text, to ``<output_root>/quarantine``."""
-    return storage.write_table(extracts.malformed_records(_lines(spark, base_dir)), f"{output_root}/quarantine")
+    """Publish every malformed registry extract record, with its raw text, as a snapshot under ``output_root``."""
+    snap = storage.Snapshot(spark, output_root)
+    n = snap.write(extracts.malformed_records(_lines(spark, base_dir)), "quarantine")
+    snap.commit()
+    return n

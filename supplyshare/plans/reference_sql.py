@@ -404,9 +404,9 @@ pairs AS (
     SELECT buyer_id, supplier_tax_id, sum(coalesce(valorGlobal, 0)) AS value FROM matched GROUP BY 1, 2
 )
 SELECT buyer_id, CAST(sum(value) AS DECIMAL(28,4)) AS segment_value, count(*) AS suppliers,
-       CASE WHEN sum(value) = 0 THEN NULL
-            ELSE sum(CAST(value AS DOUBLE) * CAST(value AS DOUBLE))
-                 / (CAST(sum(value) AS DOUBLE) * CAST(sum(value) AS DOUBLE)) END AS hhi
+       round(CASE WHEN sum(value) = 0 THEN NULL
+                  ELSE sum(CAST(value AS DOUBLE) * CAST(value AS DOUBLE))
+                       / (CAST(sum(value) AS DOUBLE) * CAST(sum(value) AS DOUBLE)) END, 10) AS hhi
 FROM pairs GROUP BY buyer_id"""
 
 STAGE_COUNTS = _ALL + """

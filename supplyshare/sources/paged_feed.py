@@ -35,6 +35,7 @@ from dataclasses import dataclass, field
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from supplyshare.functions.keys import supplier_tax_id
@@ -190,5 +191,5 @@ def land_feed(records: DataFrame, output_root: str) -> Snapshot:
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON Lines with the declared contract schema plus the supplier id."""
-    schema = CONTRACT_SCHEMA.add("supplier_tax_id", "string")
+    schema = T.StructType([*CONTRACT_SCHEMA.fields, T.StructField("supplier_tax_id", T.StringType())])
     return spark.read.schema(schema).json(path)

@@ -6,11 +6,16 @@ writes all of its tables first and appends its id to the log last; readers
 take the greatest completed id.  Appending to the log only adds a new file, so
 readers see either the previous complete run or the new one, never a
 half-written set of tables, and a failed run leaves the previous one readable.
+
+Nothing is ever deleted or overwritten: every run, and every attempt of a
+run, writes into a folder of its own, and "replacing" a table means
+publishing a newer run.  Old runs can be removed by a retention job.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +31,24 @@ def write_table(
     fmt: str = "parquet",
     cluster_by: str | None = None,
     partitions: int | None = None,
+    mode: str = "errorifexists",
 ) -> int:
-    """Replace the dataset at ``path`` with ``df`` and return the number of rows written.
+    """Write ``df`` as a new dataset at ``path`` and return the number of rows written.
+
+    By default the path must not exist yet, so a write never removes data.
 
     The count is observed during the write, so the data is not read twice.
-    With ``cluster_by``, rows are hash-partitioned and sorted by that key, so
-    each file holds a key range and scans that filter on the key skip files.
+    With ``cluster_by``, rows are rebalanced on that key and sorted within each
+    file, so files hold narrow key ranges and scans that filter on the key skip
+    files.  A rebalance (unlike a plain repartition) lets adaptive execution
+    split a partition that one very frequent key would overload.
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if cluster_by is not None:
-        observed = (
-            observed.repartition(partitions, cluster_by) if partitions else observed.repartition(cluster_by)
-        ).sortWithinPartitions(cluster_by)
-    writer = observed.write.mode("overwrite")
+        hint = ("rebalance", partitions, cluster_by) if partitions else ("rebalance", cluster_by)
+        observed = observed.hint(*hint).sortWithinPartitions(cluster_by)
+    writer = observed.write.mode(mode)
     if fmt == "json":
         writer.option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
     else:
@@ -54,13 +63,15 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(obs.get["rows"])
 
 
-def save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
+def save_bucketed(
+    df: DataFrame, table: str, path: str, key: str, buckets: int, mode: str = "errorifexists"
+) -> None:
     """Save ``df`` as a catalog table bucketed and sorted by ``key`` at ``path``.
 
     Later joins of two tables bucketed the same way on ``key`` need no shuffle.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
@@ -69,12 +80,21 @@ def save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int)
 
 
 class Snapshot:
-    """One run's folder under a snapshot root; see the module docstring."""
+    """One run's folder under a snapshot root; see the module docstring.
+
+    ``name`` orders runs (a batch id, a date); each attempt gets a random
+    suffix, so a retried attempt never writes into an earlier attempt's folder.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None, run: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.run = run or run_id()
+        self.run = run or (f"{name}.{uuid.uuid4().hex[:8]}" if name is not None else run_id())
+
+    @property
+    def name(self) -> str:
+        """The ordering part of the run id."""
+        return self.run.rsplit(".", 1)[0]
 
     @property
     def folder(self) -> str:
@@ -112,4 +132,4 @@ def completed_runs(spark: SparkSession, root: str) -> list[str]:
 def latest_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
     """The most recent complete snapshot under ``root``, or None."""
     runs = completed_runs(spark, root)
-    return Snapshot(spark, root, runs[-1]) if runs else None
+    return Snapshot(spark, root, run=runs[-1]) if runs else None

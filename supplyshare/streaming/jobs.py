@@ -58,7 +58,7 @@ def _publish(root: str):
     """foreachBatch sink: write the batch as run ``<batch id>`` under ``root`` and mark it complete."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snap = Snapshot(batch.sparkSession, root, f"{batch_id:012d}")
+        snap = Snapshot(batch.sparkSession, root, name=f"{batch_id:012d}")
         snap.write(batch, RESULT)
         snap.commit()
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyshare.sources.storage import Snapshot, completed_runs, latest_snapshot
+from supplyshare.sources.storage import Snapshot, latest_snapshot
 
 STATE = "versions"
 KEY = "numeroControlePNCP"
@@ -78,12 +78,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int
     a landing date); an id at or below the last committed one is skipped.
     """
     name = _run_name(batch_id)
-    runs = completed_runs(spark, root)
-    if runs and name <= runs[-1]:
-        return False
     previous = latest_snapshot(spark, root)
+    if previous is not None and name <= previous.name:
+        return False
     state = previous.read(STATE) if previous is not None else None
-    snap = Snapshot(spark, root, name)
+    snap = Snapshot(spark, root, name=name)
     snap.write(combine(state, batch), STATE)
     snap.commit()
     return True

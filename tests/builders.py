@@ -1,4 +1,7 @@
-"""Build small input tables for tests, with the declared schemas."""
+"""Build small input tables for tests, with the declared schemas.
+
+All names, ids and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

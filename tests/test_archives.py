@@ -31,6 +31,7 @@ def test_split_lines_across_chunks(step):
 
 
 def test_read_archives_skips_and_reports_corrupt_ones(spark, tmp_path):
+    # made-up archive contents
     good = tmp_path / "emp.zip"
     with zipfile.ZipFile(good, "w") as zf:
         zf.writestr("K0.EMPRECSV", '"1";"A"\n"2";"B"\n'.encode("latin-1"))

@@ -172,16 +172,21 @@ def test_shards_by_pattern(spark, sf001):
 
 def test_store_extract_and_quarantine(spark, sf001, tmp_path):
     from supplyshare.plans.loading import store_extract, store_quarantine
+    from supplyshare.sources.storage import latest_snapshot
 
     out = str(tmp_path / "tables")
     counts = store_extract(spark, sf001, "establishments", out)
     table, rejected = extracts.load_extract(Inputs(spark, sf001).extract_lines, "establishments")
     assert counts == {"accepted": table.count(), "rejected": rejected.count()}
-    assert spark.read.parquet(f"{out}/establishments").count() == counts["accepted"]
+    first = latest_snapshot(spark, f"{out}/establishments")
+    assert first.read("establishments").count() == counts["accepted"]
     again = store_extract(spark, sf001, "establishments", out)
-    assert spark.read.parquet(f"{out}/establishments").count() == again["accepted"] == counts["accepted"]
-    n = store_quarantine(spark, sf001, out)
-    stored = spark.read.parquet(f"{out}/quarantine")
+    second = latest_snapshot(spark, f"{out}/establishments")
+    assert second.run != first.run
+    assert second.read("establishments").count() == again["accepted"] == counts["accepted"]
+    assert first.read("establishments").count() == counts["accepted"]
+    n = store_quarantine(spark, sf001, f"{out}/quarantine")
+    stored = latest_snapshot(spark, f"{out}/quarantine").read("quarantine")
     assert stored.count() == n and "text" in stored.columns
 
 

@@ -22,6 +22,7 @@ def test_find_shards_requires_a_match(tmp_path):
 
 
 def test_companies_of_two_widths_and_encodings(spark, tmp_path):
+    # made-up company records in two widths and two encodings
     seven = ['"1";"AÇÃO; LTDA";"2135";"50";"1,00";"01";"X"', '"2";"B";"2135";"50";"1,00";"01";""',
              '"3";"short"']
     six = ['"4";"say ""hi""";"2135";"50";"1,00";"01"', '"5";"back\\";"2135";"50";"1,00";"01"']

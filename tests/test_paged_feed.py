@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 
 from supplyshare.sources.paged_feed import FeedError, FeedOptions, land_feed, read_day, read_feed, read_landed
 from supplyshare.sources.storage import latest_snapshot
+from supplyshare.tables import CONTRACT_SCHEMA
 
 
 class ScriptedFeed:
@@ -88,3 +89,4 @@ def test_read_and_land_feed(spark, tmp_path):
     assert landed.count() == 7
     assert landed.where("orgaoEntidade.razaoSocial = 'Órgão'").count() == 7
     assert latest_snapshot(spark, str(tmp_path / "landing")).run == snap.run
+    assert "supplier_tax_id" not in CONTRACT_SCHEMA.fieldNames()
