@@ -27,17 +27,19 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName("supplyshare-refresh").config("spark.ui.enabled", "false")
     if args.master:
         builder = builder.master(args.master)
-    spark = configure(builder.getOrCreate())
+    spark = configure(existing or builder.getOrCreate())
     try:
         snap = run_refresh(spark, args.inputs, args.output)
         for row in snap.read(MANIFEST).collect():
             print(f"{row.table_name}\t{row.row_count}")
         print(f"snapshot\t{snap.folder}")
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 

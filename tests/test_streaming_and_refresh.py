@@ -107,3 +107,12 @@ def test_bucketed_registry_joins_without_exchange(spark, tiny):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.sql("DROP TABLE IF EXISTS registry_bucketed_a")
         spark.sql("DROP TABLE IF EXISTS registry_bucketed_b")
+
+
+def test_refresh_command_line(spark, tiny, tmp_path, capsys):
+    from supplyshare.__main__ import main
+
+    assert main(["refresh", tiny, str(tmp_path / "snapshots")]) == 0
+    out = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(refresh.TABLES) <= set(out)
+    assert latest_snapshot(spark, str(tmp_path / "snapshots")).folder == out["snapshot"]
