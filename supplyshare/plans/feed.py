@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyshare.sources import feed
+from supplyshare.sources.paged_feed import land_feed
 from supplyshare.tables import Inputs
 
 
@@ -19,3 +20,14 @@ def collect_contracts_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_request_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.request_audit(_pages(spark, base_dir))
+
+
+def land_collected_feed(spark: SparkSession, base_dir: str, output_root: str):
+    """Land every feed record once, with all its fields and supplier id, as UTF-8 JSON Lines.
+
+    The records go into a new snapshot run under ``output_root`` and are
+    published only when the whole write has succeeded, so readers keep the
+    previous landing until then; a rerun lands the same records, each once.
+    Returns the published snapshot (read it with ``paged_feed.read_landed``).
+    """
+    return land_feed(feed.landed_records(_pages(spark, base_dir)), output_root)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyshare.operators import kpis
 from supplyshare.operators.contracts import ELIGIBLE_COLUMNS, eligible_rows
 from supplyshare.operators.matching import MATCHED_COLUMNS, as_totals, match_rows, match_weights
+from supplyshare.operators.registry import registry_preview, registry_top_states
 from supplyshare.plans.stages import MATCH_INPUTS, Stages
 from supplyshare.session import work_dir
 from supplyshare.sources.storage import Snapshot
@@ -94,3 +95,14 @@ def refresh_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run a full refresh into the session's work area and return its manifest of row counts."""
     snap = run_refresh(spark, base_dir, f"{work_dir(spark)}/refresh_snapshot")
     return snap.read(MANIFEST)
+
+
+def registry_report(snap: Snapshot, k: int = 10, sample: int = 5) -> dict:
+    """Row count, top states and a small ordered sample of a snapshot's registry, for inspection."""
+    registry = snap.read("registry")
+    manifest = {r.table_name: r.row_count for r in snap.read(MANIFEST).collect()}
+    return {
+        "rows": manifest["registry"],
+        "top_states": [tuple(r) for r in registry_top_states(registry, k).collect()],
+        "sample": [r.asDict() for r in registry_preview(registry, sample).collect()],
+    }

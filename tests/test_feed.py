@@ -99,3 +99,16 @@ def test_malformed_body_fails(spark):
     folder = write_inputs(spark, feed_pages=[("c", "20260101", "20260101", 1, 2, 1, 200, '{"data": [', at)])
     with pytest.raises(Exception):
         feed.collect_contracts(Inputs(spark, folder).feed_pages).collect()
+
+
+def test_land_collected_feed_round_trip(spark, odd, tmp_path):
+    from supplyshare.plans.feed import land_collected_feed
+    from supplyshare.sources.paged_feed import read_landed
+
+    snap = land_collected_feed(spark, odd, str(tmp_path / "landing"))
+    landed = read_landed(spark, snap.path("contracts"))
+    expected = feed.landed_records(Inputs(spark, odd).feed_pages).drop("collector", "request_day", "record_offset")
+    assert landed.count() == expected.count()
+    assert landed.exceptAll(expected.select(*landed.columns)).count() == 0
+    again = land_collected_feed(spark, odd, str(tmp_path / "landing"))
+    assert again.run != snap.run and read_landed(spark, again.path("contracts")).count() == landed.count()

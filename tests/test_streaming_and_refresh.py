@@ -116,3 +116,27 @@ def test_refresh_command_line(spark, tiny, tmp_path, capsys):
     out = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(refresh.TABLES) <= set(out)
     assert latest_snapshot(spark, str(tmp_path / "snapshots")).folder == out["snapshot"]
+
+
+def test_merge_keeps_the_latest_revision_and_ignores_repeats(spark, tmp_path):
+    from builders import contract
+
+    root = str(tmp_path / "current")
+    old = contract("1", control="C-1", updated="2026-03-01T00:00:00", value="10.00")
+    new = contract("1", control="C-1", updated="2026-04-01T00:00:00", value="20.00")
+    from supplyshare.tables import CONTRACT_SCHEMA
+
+    assert versions.merge_batch(spark, spark.createDataFrame([new], CONTRACT_SCHEMA), root, "2026-04")
+    assert versions.merge_batch(spark, spark.createDataFrame([old, old], CONTRACT_SCHEMA), root, "2026-05")
+    assert not versions.merge_batch(spark, spark.createDataFrame([old], CONTRACT_SCHEMA), root, "2026-05")
+    row = versions.current_table(spark, root).collect()[0]
+    assert (row.dataAtualizacao, str(row.valorGlobal), row.versions, row.copies) == (
+        "2026-04-01T00:00:00", "20.0000", 2, 3
+    )
+
+
+def test_registry_report(spark, tiny, tmp_path):
+    snap = refresh.run_refresh(spark, tiny, str(tmp_path / "snap"))
+    report = refresh.registry_report(snap)
+    assert report["rows"] == snap.read("registry").count()
+    assert len(report["top_states"]) <= 10 and len(report["sample"]) <= 5
