@@ -70,6 +70,9 @@ def test_feed_stream_lands_each_record_once(spark, odd):
     expected = collect_contracts_feed(spark, odd)
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    # a restart with the same checkpoint lands nothing twice
+    run(jobs.start_feed_collection(spark, f"{folder}/pages", f"{folder}/out", f"{folder}/ck"))
+    assert spark.read.parquet(f"{folder}/out").count() == expected.count()
 
 
 def test_failed_refresh_keeps_previous_snapshot(spark, tiny):
