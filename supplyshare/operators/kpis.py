@@ -1,12 +1,19 @@
 """KPI aggregations over eligible and matched contracts.
 
-Measures: ``n_contracts`` counts rows and ``total_value`` sums ``valorGlobal``
-with null read as 0, as ``decimal(28,4)``; money stays decimal until a share
-is taken.  Every aggregate is planned as a partial (map-side) and a final hash
-aggregate, so a hot key costs one row per partition in the shuffle.
-
-Participation (segment versus total) is computed in one pass: eligible rows
-are joined to the per-tax-id match weights (see
+Measures: ``n_contracts`` counts matched rows and ``total_value`` sums
+``valorGlobal`` with null read as 0, as ``decimal(28,4)``; money stays decimal
+until a share is taken.
+
+Breakdowns take matched contracts in *totals form* (see
+:func:`supplyshare.operators.matching.match_totals`): rows carrying ``_n``
+matched contracts worth ``_v``, built by reducing contracts per supplier and
+per contract-side key before the registry join, or from stored matched rows
+with :func:`~supplyshare.operators.matching.as_totals`.  Every aggregate is a
+partial (map-side) and a final hash aggregate, so a hot key costs one row per
+partition in the shuffle.
+
+Participation (segment versus total) is computed in one pass: per-supplier
+contract totals are joined to the per-tax-id match weights (see
 :func:`supplyshare.operators.matching.match_weights`), so the segment side is
 the weighted sum over the same rows and no cross join or second scan is needed.
 """
