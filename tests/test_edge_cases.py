@@ -129,3 +129,14 @@ def test_broadcast_only_below_the_bound(spark):
     small = spark.range(10)
     assert broadcast_if_small(small, 100) is not small
     assert broadcast_if_small(small, 5) is small
+
+
+def test_broadcast_check_is_repeated_when_the_file_changes(spark, tmp_path):
+    path = str(tmp_path / "lookup")
+    spark.range(3).write.parquet(path)
+    assert broadcast_if_small(spark.read.parquet(path), 5) is not spark.read.parquet(path)
+    first = spark.read.parquet(path)
+    assert broadcast_if_small(first, 5) is not first
+    spark.range(10).write.mode("append").parquet(path)
+    grown = spark.read.parquet(path)
+    assert broadcast_if_small(grown, 5) is grown
