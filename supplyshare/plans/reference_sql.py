@@ -481,3 +481,39 @@ UNION ALL SELECT 'kpi_top_activities',
 UNION ALL SELECT 'kpi_top_buyers',
           least(50, (SELECT count(*) FROM (SELECT DISTINCT buyer_id, buyer_name FROM matched)))
 UNION ALL SELECT 'kpi_daily_series', count(*) FROM (SELECT DISTINCT substr(dataPublicacaoPncp, 1, 10) FROM matched)"""
+
+
+def _pct(x: str) -> str:
+    return f"""(CASE WHEN {x} * 100 < 0.01 THEN printf('%.4f', {x} * 100)
+                 WHEN {x} * 100 < 0.1 THEN printf('%.3f', {x} * 100)
+                 ELSE printf('%.2f', {x} * 100) END || '%')"""
+
+
+REPORT_SHARE_SLICES = f"""
+WITH k AS ({KPI_PARTICIPATION}),
+c AS (
+    SELECT greatest(0.0001, least(0.9999, coalesce(share_contracts, 0.0))) AS sc,
+           greatest(0.0001, least(0.9999, coalesce(share_value, 0.0))) AS sv,
+           coalesce(segment_contracts, 0) AS sn, coalesce(total_contracts, 0) AS tn,
+           coalesce(CAST(segment_value AS DOUBLE), 0.0) AS seg_v,
+           coalesce(CAST(total_value AS DOUBLE), 0.0) AS tot_v
+    FROM k
+    WHERE coalesce(share_contracts, 0.0) <> 0 OR coalesce(share_value, 0.0) <> 0
+)
+SELECT 'contracts' AS measure, 'segment' AS slice, sc AS share, {_pct("sc")} AS pct_label,
+       format('{{:,}}', sn) || ' com MEI' AS amount_label FROM c
+UNION ALL SELECT 'contracts', 'other', 1 - sc, NULL, format('{{:,}}', tn) || ' contratos' FROM c
+UNION ALL SELECT 'value', 'segment', sv, {_pct("sv")}, {_brl("seg_v")} FROM c
+UNION ALL SELECT 'value', 'other', 1 - sv, NULL, {_brl("tot_v")} FROM c"""
+
+REPORT_HEADLINE_CARDS = f"""
+WITH k AS ({KPI_PARTICIPATION}),
+c AS (
+    SELECT coalesce(share_contracts, 0.0) AS sc, coalesce(share_value, 0.0) AS sv,
+           coalesce(CAST(segment_value AS DOUBLE), 0.0) AS seg_v, coalesce(segment_contracts, 0) AS sn
+    FROM k
+)
+SELECT 'share_contracts' AS card, {_pct("sc")} AS value_text, '30/06/2026' AS report_date FROM c
+UNION ALL SELECT 'share_value', {_pct("sv")}, '30/06/2026' FROM c
+UNION ALL SELECT 'segment_value', {_brl("seg_v")}, '30/06/2026' FROM c
+UNION ALL SELECT 'segment_contracts', format('{{:,}}', sn), '30/06/2026' FROM c"""

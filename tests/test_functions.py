@@ -126,3 +126,33 @@ def test_label_or_code(spark):
 def test_clean_label(spark):
     rows = [("  Agency  One  ",), (None,), ("y" * 70,)]
     assert one(spark, clean_label("n"), "n string", rows) == ["Agency  One", None, "y" * 60]
+
+
+def _python_pct(s):
+    p = s * 100
+    return (f"{p:.4f}" if p < 0.01 else f"{p:.3f}" if p < 0.1 else f"{p:.2f}") + "%"
+
+
+def _python_brl(x):
+    if x >= 1e9:
+        body = f"{x / 1e9:.2f} bi"
+    elif x >= 1e6:
+        body = f"{x / 1e6:.2f} mi"
+    elif x >= 1e3:
+        body = f"{x / 1e3:.1f} mil"
+    else:
+        body = f"{x:.2f}"
+    return "R$ " + body
+
+
+def test_formatters_match_python_fixed_point(spark):
+    import random
+
+    rng = random.Random(11)
+    shares = [rng.random() ** rng.choice([1, 3, 6]) for _ in range(2000)]
+    amounts = [rng.choice([-1, 1]) * 10 ** rng.uniform(-2, 12) for _ in range(2000)]
+    df = spark.createDataFrame(list(zip(shares, amounts)), "s double, x double")
+    got = df.select("s", "x", percent_label("s").alias("p"), currency_label("x").alias("b")).collect()
+    for r in got:
+        assert r.p == _python_pct(r.s), r
+        assert r.b == _python_brl(r.x), r

@@ -57,6 +57,8 @@ QUERIES = {
     "supplier_buyer_reach": (analytics.supplier_buyer_reach, sql.SUPPLIER_BUYER_REACH, False),
     "buyer_supplier_concentration": (
         analytics.buyer_supplier_concentration, sql.BUYER_SUPPLIER_CONCENTRATION, False),
+    "report_share_slices": (reports.report_share_slices, sql.REPORT_SHARE_SLICES, False),
+    "report_headline_cards": (reports.report_headline_cards, sql.REPORT_HEADLINE_CARDS, False),
     "report_top_states": (reports.report_top_states, sql.REPORT_TOP_STATES + "\nORDER BY position", True),
     "report_daily_series": (reports.report_daily_series, sql.REPORT_DAILY_SERIES + "\nORDER BY day NULLS LAST",
                             True),
