@@ -115,21 +115,30 @@ class Snapshot:
         marker.coalesce(1).write.mode("append").text(f"{self.root}/{COMPLETE_LOG}")
 
 
-def completed_runs(spark: SparkSession, root: str) -> list[str]:
-    """Ids of completed runs under ``root``, oldest first (empty when none)."""
+def _complete_log(spark: SparkSession, root: str) -> DataFrame | None:
     log = f"{root.rstrip('/')}/{COMPLETE_LOG}"
     if "://" not in log and not os.path.exists(log.removeprefix("file:")):
-        return []
+        return None
     try:
-        rows = spark.read.text(log).distinct().collect()
+        return spark.read.text(log)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
+            return None
         raise
-    return sorted(r["value"] for r in rows)
+
+
+def completed_runs(spark: SparkSession, root: str) -> list[str]:
+    """Ids of completed runs under ``root``, oldest first (empty when none); for inspection."""
+    log = _complete_log(spark, root)
+    return sorted(r["value"] for r in log.distinct().collect()) if log is not None else []
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
-    """The most recent complete snapshot under ``root``, or None."""
-    runs = completed_runs(spark, root)
-    return Snapshot(spark, root, run=runs[-1]) if runs else None
+    """The most recent complete snapshot under ``root``, or None.
+
+    The greatest run id is found with an aggregate, so only one row reaches
+    the driver however many runs the log holds.
+    """
+    log = _complete_log(spark, root)
+    latest = log.agg(F.max("value").alias("run")).first()["run"] if log is not None else None
+    return Snapshot(spark, root, run=latest) if latest else None
