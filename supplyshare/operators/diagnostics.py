@@ -8,10 +8,11 @@ themselves wherever the count can be derived, so none multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyshare.functions.formats import ratio_or_null
+from supplyshare.functions.formats import ratio_or_null, safe_ratio
+from supplyshare.functions.keys import BASE_WIDTH, pad_key
 from supplyshare.functions.keys import tax_id_check_digits_valid
 from supplyshare.operators.kpis import TOTAL
 from supplyshare.operators.matching import describe_activities, match_weights, supplier_totals
@@ -167,6 +168,37 @@ def approx_distinct_suppliers(eligible: DataFrame, lg_config_k: int = 14) -> Dat
     )
 
 
+def participation_by_size(eligible: DataFrame, companies: DataFrame) -> DataFrame:
+    """Eligible contracts and value per company size class of the supplier, with shares of the total.
+
+    A supplier's class is the smallest ``size_code`` among the company rows of
+    its 8-digit base id (so repeated or conflicting rows cannot double count),
+    ``'unknown'`` when the base id has no company row with a size.  Contracts
+    are reduced per supplier first and companies per base id, so the join sees
+    one row per key on both sides; the shares run over one row per class.
+    """
+    per_supplier = supplier_totals(eligible).withColumn("base_id8", F.substring("supplier_tax_id", 1, 8))
+    sizes = (
+        companies.select(pad_key("base_id", BASE_WIDTH).alias("base_id8"), "size_code")
+        .where(F.col("size_code").isNotNull())
+        .groupBy("base_id8")
+        .agg(F.min("size_code").alias("size_code"))
+    )
+    joined = per_supplier.join(sizes, "base_id8", "left")
+    per_size = joined.groupBy(F.coalesce("size_code", F.lit("unknown")).alias("size_code")).agg(
+        F.sum("_n").cast("bigint").alias("n_contracts"),
+        F.sum("_v").cast(TOTAL).alias("total_value"),
+    )
+    everything = Window.partitionBy()
+    return per_size.select(
+        "size_code",
+        "n_contracts",
+        "total_value",
+        safe_ratio("n_contracts", F.sum("n_contracts").over(everything)).alias("share_contracts"),
+        safe_ratio("total_value", F.sum("total_value").over(everything)).alias("share_value"),
+    )
+
+
 def stage_count(df: DataFrame, stage: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
 

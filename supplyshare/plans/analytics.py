@@ -234,6 +234,12 @@ def buyer_top_supplier_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.buyer_top_supplier(_stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id")}))
 
 
+def participation_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How eligible contracts and value split across supplier company size classes."""
+    s = _stages(spark, base_dir, "contracts", "companies")
+    return diagnostics.participation_by_size(s.eligible, s.inputs.companies)
+
+
 def supplier_buyer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many buyers each micro-entrepreneur supplier sells to, and over which days."""
     return kpis.supplier_buyer_reach(

@@ -517,3 +517,21 @@ SELECT 'share_contracts' AS card, {_pct("sc")} AS value_text, '30/06/2026' AS re
 UNION ALL SELECT 'share_value', {_pct("sv")}, '30/06/2026' FROM c
 UNION ALL SELECT 'segment_value', {_brl("seg_v")}, '30/06/2026' FROM c
 UNION ALL SELECT 'segment_contracts', format('{{:,}}', sn), '30/06/2026' FROM c"""
+
+PARTICIPATION_BY_SIZE = _with(_ELIGIBLE) + """,
+sizes AS (
+    SELECT lpad(base_id, 8, '0') AS base_id8, min(size_code) AS size_code
+    FROM companies WHERE size_code IS NOT NULL GROUP BY 1
+),
+per_size AS (
+    SELECT coalesce(s.size_code, 'unknown') AS size_code, count(*) AS n_contracts,
+           CAST(sum(coalesce(e.valorGlobal, 0)) AS DECIMAL(28,4)) AS total_value
+    FROM eligible e LEFT JOIN sizes s ON substr(e.supplier_tax_id, 1, 8) = s.base_id8
+    GROUP BY 1
+)
+SELECT size_code, n_contracts, total_value,
+       CASE WHEN sum(n_contracts) OVER () = 0 THEN 0.0
+            ELSE CAST(n_contracts AS DOUBLE) / CAST(sum(n_contracts) OVER () AS DOUBLE) END AS share_contracts,
+       CASE WHEN sum(total_value) OVER () = 0 THEN 0.0
+            ELSE CAST(total_value AS DOUBLE) / CAST(sum(total_value) OVER () AS DOUBLE) END AS share_value
+FROM per_size"""

@@ -55,6 +55,7 @@ QUERIES = {
     "new_suppliers_by_month": (analytics.new_suppliers_by_month, sql.NEW_SUPPLIERS_BY_MONTH, False),
     "stage_counts": (analytics.stage_counts, sql.STAGE_COUNTS, False),
     "supplier_buyer_reach": (analytics.supplier_buyer_reach, sql.SUPPLIER_BUYER_REACH, False),
+    "participation_by_size": (analytics.participation_by_size, sql.PARTICIPATION_BY_SIZE, False),
     "buyer_supplier_concentration": (
         analytics.buyer_supplier_concentration, sql.BUYER_SUPPLIER_CONCENTRATION, False),
     "report_share_slices": (reports.report_share_slices, sql.REPORT_SHARE_SLICES, False),
