@@ -139,18 +139,19 @@ def new_suppliers_by_month(eligible: DataFrame, registry: DataFrame) -> DataFram
 def approx_value_quantiles(matched: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per supplier state: exact count of non-null values, approximate median and 90th percentile.
 
-    ``percentile_approx`` keeps a mergeable sketch per partition, so a state
-    with most of the rows is still combined partition by partition.  With
+    One ``percentile_approx`` sketch per state answers both quantiles; it is
+    mergeable, so a state with most of the rows is still combined partition by
+    partition.  With
     accuracy 10,000 the rank error is at most n / 10,000, well inside 1% of n.
     """
     values = matched.where(F.col("valorGlobal").isNotNull()).select(
         "state", F.col("valorGlobal").cast("double").alias("v")
     )
-    return values.groupBy("state").agg(
+    per_state = values.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_values"),
-        F.percentile_approx("v", 0.5, accuracy).alias("p50"),
-        F.percentile_approx("v", 0.9, accuracy).alias("p90"),
+        F.percentile_approx("v", [0.5, 0.9], accuracy).alias("q"),
     )
+    return per_state.select("state", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
 def approx_distinct_suppliers(eligible: DataFrame, lg_config_k: int = 14) -> DataFrame:
