@@ -32,7 +32,12 @@ def publication_day(c: ColumnOrName = "dataPublicacaoPncp", strict: bool = True)
     it gives null.  Null input gives null either way.
     """
     prefix = F.substring(_col(c).cast("string"), 1, 10)
-    return F.to_date(prefix, DAY_FORMAT) if strict else F.try_to_date(prefix, DAY_FORMAT)
+    parsed = F.try_to_date(prefix, DAY_FORMAT)
+    if not strict:
+        return parsed
+    # Fail explicitly, so the rule holds whatever the session's ANSI setting.
+    bad = prefix.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("invalid publication date: "), prefix))).otherwise(parsed)
 
 
 def publication_month(c: ColumnOrName = "dataPublicacaoPncp") -> Column:

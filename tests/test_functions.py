@@ -156,3 +156,14 @@ def test_formatters_match_python_fixed_point(spark):
     for r in got:
         assert r.p == _python_pct(r.s), r
         assert r.b == _python_brl(r.x), r
+
+
+def test_publication_day_fails_without_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([("2026-02-30T00:00:00",)], "p string").select(publication_day("p"))
+        with pytest.raises(Exception, match="invalid publication date"):
+            df.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
