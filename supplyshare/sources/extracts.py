@@ -128,6 +128,7 @@ def file_encodings(lines: DataFrame) -> DataFrame:
         F.bool_and(F.is_valid_utf8(as_text)).alias("all_valid"),
         F.bool_or(F.octet_length("raw") > F.length(as_text)).alias("any_high"),
         F.bool_or(F.octet_length("raw") % 2 == 1).alias("odd_length"),
+        F.max("line_no").alias("last_line"),
     )
     utf16 = F.col("head").startswith("FFFE")
     bom8 = F.col("head").startswith("EFBBBF")
@@ -137,7 +138,7 @@ def file_encodings(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit(LATIN1))
     )
     undecodable = (utf16 & F.col("odd_length")) | (bom8 & ~F.col("all_valid"))
-    return stats.select("member", encoding.alias("encoding"), undecodable.alias("undecodable"))
+    return stats.select("member", encoding.alias("encoding"), undecodable.alias("undecodable"), "last_line")
 
 
 def collect_encodings(lines: DataFrame) -> list | None:
@@ -199,12 +200,13 @@ def _quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
 
 
-def assemble_records(decoded: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def assemble_records(decoded: DataFrame, block_lines: int = BLOCK_LINES, single_block: bool = False) -> DataFrame:
     """Join lines into CSV records: (member, line_no of the first line, text).
 
     A line whose preceding quote count in its file is odd continues the
     record opened by the nearest earlier line that left a quote open.  Blank
-    lines outside quotes are skipped.
+    lines outside quotes are skipped.  ``single_block`` states that no file has
+    more than ``block_lines`` lines, so nothing is carried between blocks.
     """
     lines = decoded.select(
         "member",
@@ -228,21 +230,10 @@ def assemble_records(decoded: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     scanned = scanned.withColumn("open0", F.max(opener(0)).over(upto)).withColumn(
         "open1", F.max(opener(1)).over(upto)
     )
-    blocks = scanned.groupBy("member", "block").agg(
-        (F.sum("odd") % 2).alias("parity"),
-        F.max(opener(0)).alias("last0"),
-        F.max(opener(1)).alias("last1"),
-    )
-    by_block = Window.partitionBy("member").orderBy("block")
-    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.coalesce(F.sum("parity").over(earlier), F.lit(0)) % 2
-    blocks = blocks.withColumn("carry", carry).withColumn(
-        "last", F.when(F.col("carry") == 0, F.col("last0")).otherwise(F.col("last1"))
-    )
-    blocks = blocks.withColumn("prev_open", F.max("last").over(earlier)).select(
-        "member", "block", "carry", "prev_open"
-    )
-    joined = scanned.join(blocks, ["member", "block"])
+    if single_block:
+        joined = scanned.withColumn("carry", F.lit(0)).withColumn("prev_open", F.lit(None).cast("long"))
+    else:
+        joined = _carry_between_blocks(scanned, opener)
     state = (F.col("carry") + F.col("p_in")) % 2
     starts = state == 0
     own_open = F.when(F.col("carry") == 0, F.col("open0")).otherwise(F.col("open1"))
@@ -269,6 +260,25 @@ def assemble_records(decoded: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     return single.unionByName(multi)
 
 
+def _carry_between_blocks(scanned: DataFrame, opener) -> DataFrame:
+    """Attach to each line the quote parity and last record opener carried in from earlier blocks."""
+    blocks = scanned.groupBy("member", "block").agg(
+        (F.sum("odd") % 2).alias("parity"),
+        F.max(opener(0)).alias("last0"),
+        F.max(opener(1)).alias("last1"),
+    )
+    by_block = Window.partitionBy("member").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.coalesce(F.sum("parity").over(earlier), F.lit(0)) % 2
+    blocks = blocks.withColumn("carry", carry).withColumn(
+        "last", F.when(F.col("carry") == 0, F.col("last0")).otherwise(F.col("last1"))
+    )
+    blocks = blocks.withColumn("prev_open", F.max("last").over(earlier)).select(
+        "member", "block", "carry", "prev_open"
+    )
+    return scanned.join(blocks, ["member", "block"])
+
+
 def split_fields(text: Column) -> Column:
     """Tokenise a ';'-separated record into fields: unquoted, doubled quotes undone, empty as null."""
     tokens = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
@@ -307,7 +317,9 @@ def with_expected_width(parsed: DataFrame, width: int | None) -> DataFrame:
 
 def records_of(lines: DataFrame, block_lines: int = BLOCK_LINES, encodings=_COLLECT) -> DataFrame:
     """Decoded, assembled and tokenised records of the given extract lines."""
-    return parse_records(assemble_records(decode_lines(lines, encodings), block_lines))
+    rows = collect_encodings(lines) if encodings is _COLLECT else encodings
+    single_block = rows is not None and all((r["last_line"] or 0) <= block_lines for r in rows)
+    return parse_records(assemble_records(decode_lines(lines, rows), block_lines, single_block))
 
 
 def split_by_width(parsed: DataFrame, width: int | None) -> tuple[DataFrame, DataFrame]:

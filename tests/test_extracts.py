@@ -197,3 +197,12 @@ def test_many_files_join_their_encodings(spark, odd, monkeypatch):
     assert extracts.collect_encodings(lines) is None
     joined = sorted(tuple(r) for r in extracts.decode_lines(lines).collect())
     assert joined == literal
+
+
+def test_two_level_scan_matches_single_block_scan(spark, sf001):
+    lines = Inputs(spark, sf001).extract_lines
+    rows = extracts.collect_encodings(lines)
+    decoded = extracts.decode_lines(lines, rows)
+    single = sorted(tuple(r) for r in extracts.assemble_records(decoded, single_block=True).collect())
+    blocked = sorted(tuple(r) for r in extracts.assemble_records(decoded, block_lines=64).collect())
+    assert single == blocked
