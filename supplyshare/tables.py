@@ -154,9 +154,19 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table path exists: a local check, or a reader probe on remote storage.
+
+    Creating a Parquet reader lists the path (metadata only, no data is read)
+    and fails when it does not exist.
+    """
     if "://" not in path or path.startswith("file:"):
         return os.path.exists(path.removeprefix("file:"))
-    # Remote storage: let the reader decide; a missing path fails there.
+    try:
+        spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
     return True
 
 

@@ -140,3 +140,13 @@ def test_broadcast_check_is_repeated_when_the_file_changes(spark, tmp_path):
     spark.range(10).write.mode("append").parquet(path)
     grown = spark.read.parquet(path)
     assert broadcast_if_small(grown, 5) is grown
+
+
+def test_missing_tables_are_all_named(spark, tmp_path):
+    from supplyshare.tables import MissingTableError, require_tables
+
+    spark.range(1).write.parquet(str(tmp_path / "companies.parquet"))
+    with pytest.raises(MissingTableError, match="establishments, tax_regime"):
+        require_tables(spark, str(tmp_path), ["companies", "establishments", "tax_regime"])
+    with pytest.raises(MissingTableError, match="contracts"):
+        require_tables(spark, f"file:{tmp_path}", ["companies", "contracts"])
