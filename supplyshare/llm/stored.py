@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from supplyshare.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it back.
+
+    Later steps then neither repeat the work behind ``df`` nor depend on the
+    executors that did it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
