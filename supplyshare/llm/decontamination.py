@@ -22,22 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyshare.llm.stored import stored
-from supplyshare.llm.words import WordBlock, run_hashes, text_blocks
+from supplyshare.llm.words import WordBlock, plain_words, run_hashes, text_blocks
 
 WINDOW_WORDS = 10
 RUN_WORDS = 5
 BITMAP_BITS = 26
 
-# Words are ASCII letters (case folded), digits and everything beyond ASCII.
-_TO_WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
-
 _WINDOW = "struct<print: bigint, start: bigint, length: int, words: string>"
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_TO_WORDS).split()
-
-
 def _word_hashes(block: WordBlock) -> np.ndarray:
     """A 64-bit hash of each word occurrence that is the same in every block."""
     if not block.words:
@@ -67,7 +60,7 @@ def _fingerprints(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_blocks(batches):
-        block = WordBlock(texts, _words)
+        block = WordBlock(texts, plain_words)
         hashes = _word_hashes(block)
         rows: dict[str, list] = {"item_id": [], "print": [], "length": [], "words": []}
         for item, start, end in zip(batch.column("item_id").to_pylist(), block.starts, block.ends, strict=True):
@@ -104,7 +97,7 @@ def _suspects(cells: np.ndarray, lengths: list[int]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
-            block = WordBlock(texts, _words)
+            block = WordBlock(texts, plain_words)
             hashes = _word_hashes(block)
             owner = block.text_numbers()
             found: list[list[dict]] = [[] for _ in texts]
@@ -166,7 +159,13 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     )["words"]
     # Documents that repeat the same passages share one set of windows, whose items are looked up once.
     found = stored(
-        hits.select("doc_id", "n_words", covered.alias("n_hit"), "windows", F.sha2(F.concat_ws(",", "windows"), 256).alias("_set")),
+        hits.select(
+            "doc_id",
+            "n_words",
+            covered.alias("n_hit"),
+            "windows",
+            F.when(F.size("windows") > 0, F.sha2(F.concat_ws(",", "windows"), 256)).otherwise(F.col("doc_id").cast("string")).alias("_set"),
+        ),
         "contamination",
     )
     sets = (

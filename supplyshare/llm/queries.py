@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyshare.llm import decontamination, sharding
+from supplyshare.llm import chunk_reuse, decontamination, languages, quality, sharding, token_store, toxicity
+from supplyshare.llm.samples import fold
+from supplyshare.session import scratch_path
 
 SHARDS = 24
 
@@ -38,6 +42,55 @@ def shard_placement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the corpus as compressed token blocks and report each document as read back from them."""
+    path = scratch_path(spark, "tokens")
+    token_store.write_tokens(_table(spark, base_dir, "documents"), path, _tokenizer())
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    found = chunk_reuse.encode_decode(_table(spark, base_dir, "documents"), _tokenizer())
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule counts, classifier probability and verdict for every document."""
+    documents = _table(spark, base_dir, "documents")
+    return quality.judge(documents, quality.fit_on(documents, _table(spark, base_dir, "labels")))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of the ids."""
+    documents = _table(spark, base_dir, "documents")
+    model = toxicity.fit_on(documents, _table(spark, base_dir, "labels").where(fold("doc_id", 5) != 0))
+    scored = toxicity.toxicity(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Languages of every document, learned from the ``lang`` of four fifths of the ids."""
+    documents = _table(spark, base_dir, "documents")
+    found = languages.identify(documents, languages.fit_on(documents.where(fold("doc_id", 5) != 0)))
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "lang_shares")
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """The documents that a classifier trained on all labelled ones doesn't find toxic."""
+    model = toxicity.fit_on(docs, _table(spark, base_dir, "labels"))
+    return toxicity.toxicity(docs, model).where(F.col("score") < 0.5).select(docs.columns)
+
+
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that repeat no passage of a benchmark item."""
     return decontamination.decontaminate(docs, _table(spark, base_dir, "benchmark"))

@@ -18,6 +18,14 @@ BLOCK_BYTES = 24 << 20
 
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# ASCII letters (case folded), digits and everything beyond ASCII make words.
+_TO_WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Words without ASCII punctuation, in lower case as far as ASCII goes."""
+    return text.translate(_TO_WORDS).split()
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Arrow batches cut into row runs of bounded text volume, with the texts as bytes (null: empty)."""
@@ -40,8 +48,8 @@ class WordBlock:
     Text ``i`` holds ``codes[starts[i]:ends[i]]``.
     """
 
-    def __init__(self, texts: Iterable[bytes], split: Callable[[bytes], list[bytes]] = bytes.split):
-        index: defaultdict[bytes, int] = defaultdict()
+    def __init__(self, texts: Iterable, split: Callable[..., list] = bytes.split):
+        index: defaultdict = defaultdict()
         index.default_factory = index.__len__
         parts, counts = [], []
         for text in texts:
