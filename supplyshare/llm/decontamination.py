@@ -21,31 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyshare.llm.bitmaps import key_bitmap, may_occur
 from supplyshare.llm.stored import stored
-from supplyshare.llm.words import WordBlock, plain_words, run_hashes, text_blocks
+from supplyshare.llm.words import WordBlock, plain_words, run_hashes, stable_hashes, text_blocks
 
 WINDOW_WORDS = 10
 RUN_WORDS = 5
-BITMAP_BITS = 26
 
 _WINDOW = "struct<print: bigint, start: bigint, length: int, words: string>"
 
 
-def _word_hashes(block: WordBlock) -> np.ndarray:
-    """A 64-bit hash of each word occurrence that is the same in every block."""
-    if not block.words:
-        return np.empty(0, np.uint64)
-    sizes = np.fromiter(map(len, block.words), np.int64, len(block.words))
-    width = 8
-    padded = np.frombuffer(b"".join([w + bytes(-len(w) % width) for w in block.words]), np.uint64)
-    pieces = -(-sizes // width)
-    starts = np.cumsum(pieces) - pieces
-    place = np.arange(len(padded)) - np.repeat(starts, pieces)
-    spread = run_hashes(padded, 1) * run_hashes(place.astype(np.uint64) * np.uint64(2) + np.uint64(1), 1)
-    totals = np.add.reduceat(spread, starts) + sizes.astype(np.uint64)
-    return run_hashes(totals, 1)[block.codes]
-
-
 def _fingerprints(hashes: np.ndarray, length: int) -> np.ndarray:
     """For each run of ``length`` words, the smallest hash of its shorter runs."""
     runs = run_hashes(hashes, min(RUN_WORDS, length))
@@ -61,7 +46,7 @@ def _fingerprints(hashes: np.ndarray, length: int) -> np.ndarray:
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_blocks(batches):
         block = WordBlock(texts, plain_words)
-        hashes = _word_hashes(block)
+        hashes = stable_hashes(block)
         rows: dict[str, list] = {"item_id": [], "print": [], "length": [], "words": []}
         for item, start, end in zip(batch.column("item_id").to_pylist(), block.starts, block.ends, strict=True):
             if start == end:
@@ -78,33 +63,18 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """The fingerprints that occur, as a bitmap of ``2 ** BITMAP_BITS`` bits by their low bits."""
-    low = F.col("print").bitwiseAND(F.lit(2**BITMAP_BITS - 1))
-    bits = (
-        windows.select(F.shiftright(low, 5).alias("cell"), F.expr("shiftleft(1L, int(print & 31))").alias("bit"))
-        .groupBy("cell")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toArrow()
-    )
-    cells = np.zeros(2 ** (BITMAP_BITS - 5), np.uint32)
-    cells[bits["cell"].to_numpy()] = bits["bits"].to_numpy().astype(np.uint32)
-    return cells
-
-
 def _suspects(cells: np.ndarray, lengths: list[int]):
     """A task function: per document its word count and the windows whose fingerprint may be an item's."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
             block = WordBlock(texts, plain_words)
-            hashes = _word_hashes(block)
+            hashes = stable_hashes(block)
             owner = block.text_numbers()
             found: list[list[dict]] = [[] for _ in texts]
             for length in lengths:
                 prints = _fingerprints(hashes, length)
-                low = prints & (2**BITMAP_BITS - 1)
-                likely = np.flatnonzero((cells[low >> 5] >> (low & 31).astype(np.uint32)) & 1)
+                likely = np.flatnonzero(may_occur(cells, prints))
                 likely = likely[owner[likely] == owner[likely + length - 1]]
                 for k in likely.tolist():
                     words = b" ".join([block.words[c] for c in block.codes[k : k + length]]).decode("utf-8", "replace")
@@ -137,7 +107,7 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     )
     lengths = [r["length"] for r in windows.select("length").distinct().sort("length").collect()]
     suspects = documents.select("doc_id", "text").mapInArrow(
-        _suspects(_bitmap(windows), lengths), f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_words long, found array<{_WINDOW}>"
+        _suspects(key_bitmap(windows, "print"), lengths), f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_words long, found array<{_WINDOW}>"
     )
     window_ids = windows.select("print", "words").distinct().withColumn("window", F.xxhash64("words"))
     hits = (

@@ -25,7 +25,7 @@ ORDERS = (1, 2, 3)
 BUCKETS = 2**18
 STEPS = 80
 DECAY = 0.01
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 3000
 CALIBRATION_SHARE = 5
 
 LEAST_WORDS = 20

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyshare.llm import chunk_reuse, decontamination, languages, quality, sharding, token_store, toxicity
+from supplyshare.llm import chunk_reuse, decontamination, languages, line_duplicates, lm_scores, near_duplicates, quality, sharding, token_store, toxicity
 from supplyshare.llm.samples import fold
 from supplyshare.session import scratch_path
 
@@ -42,6 +42,16 @@ def shard_placement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line that occurs more than once in the corpus, give or take a few edits."""
+    return line_duplicates.repeated_lines(_table(spark, base_dir, "documents"))
+
+
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -64,6 +74,13 @@ def encoded_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of the ids."""
+    held_out = fold("doc_id", 7) == 2
+    found = lm_scores.language_model_scores(_table(spark, base_dir, "documents"), ~held_out, _tokenizer())
+    return found.withColumn("held_out", held_out)
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule counts, classifier probability and verdict for every document."""
     documents = _table(spark, base_dir, "documents")
@@ -91,6 +108,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     return toxicity.toxicity(docs, model).where(F.col("score") < 0.5).select(docs.columns)
 
 
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """The documents with repeated lines kept at their first occurrence only."""
+    return line_duplicates.without_repeated_lines(docs)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each near-duplicate class."""
+    return near_duplicates.one_of_each(docs)
+
+
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that repeat no passage of a benchmark item."""
     return decontamination.decontaminate(docs, _table(spark, base_dir, "benchmark"))
+
+
+def with_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """The documents with the token ids of their texts."""
+    return docs.join(chunk_reuse.encode_decode(docs, _tokenizer()).select("doc_id", "ids"), "doc_id")

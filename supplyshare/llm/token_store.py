@@ -58,7 +58,7 @@ def _encoder(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, number = SegmentEncoder(tokenizer), TaskContext.get().partitionId(), 0
         docs, parts, size = [], [], 0
-        for batch, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches, block_bytes=8 << 20):
             kind = batch.schema.field("doc_id").type
             schema = pa.schema({"shard": pa.int32(), "chunk": pa.int32(), "doc_ids": pa.list_(kind), "sizes": pa.list_(pa.int64()), "n_ids": pa.int64(), "planes": pa.list_(pa.binary())})
             block = WordBlock((t.decode() for t in texts), segments)

@@ -32,7 +32,7 @@ PASSAGE_WORDS = 2
 FOCUS = 1.0
 STEPS = 40
 DECAY = 0.02
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 5000
 # N-grams in a smaller share of the training texts keep a zero embedding: they could only be memorised.
 SMALLEST_SHARE = 0.006
 # N-grams of a larger share of the training texts keep one too: they are what all texts are made of.

@@ -27,7 +27,7 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_TO_WORDS).split()
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Arrow batches cut into row runs of bounded text volume, with the texts as bytes (null: empty)."""
     for batch in batches:
         if not batch.num_rows:
@@ -37,7 +37,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < batch.num_rows:
             done = size[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(size, done + BLOCK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(size, done + block_bytes, "right")))
             yield batch.slice(start, stop - start), [t or b"" for t in texts.slice(start, stop - start).to_pylist()]
             start = stop
 
@@ -97,3 +97,18 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         total *= np.uint64(0x9E3779B97F4A7C15)
         total += hashes[step : step + count]
     return mixed(total)
+
+
+def stable_hashes(block: WordBlock) -> np.ndarray:
+    """A 64-bit hash of each word occurrence that is the same in every block."""
+    if not block.words:
+        return np.empty(0, np.uint64)
+    sizes = np.fromiter(map(len, block.words), np.int64, len(block.words))
+    width = 8
+    padded = np.frombuffer(b"".join([w + bytes(-len(w) % width) for w in block.words]), np.uint64)
+    pieces = -(-sizes // width)
+    starts = np.cumsum(pieces) - pieces
+    place = np.arange(len(padded)) - np.repeat(starts, pieces)
+    spread = run_hashes(padded, 1) * run_hashes(place.astype(np.uint64) * np.uint64(2) + np.uint64(1), 1)
+    totals = np.add.reduceat(spread, starts) + sizes.astype(np.uint64)
+    return run_hashes(totals, 1)[block.codes]
