@@ -12,7 +12,11 @@ from supplyshare.llm import queries
 from supplyshare.llm.stored import stored
 
 STAGES = [
+    ("toxicity", queries.without_toxic),
+    ("line dedup", queries.without_repeated_lines),
+    ("near-duplicate removal", queries.without_near_duplicates),
     ("benchmark decontamination", queries.without_benchmark_passages),
+    ("BPE encoding", queries.with_tokens),
 ]
 
 
