@@ -2,7 +2,8 @@
 
 The next subword is predicted in two steps: the model gives the probability of
 its class from the context, and corpus counts give its probability within the
-class.  Classes hold subwords of similar frequency and about equal total counts.
+class.  Classes hold subwords of one kind (those that begin a word, those that
+go on with it) and of similar frequency, with about equal total counts.
 
 Texts are scored in overlapping windows: the last half of each window is
 predicted, the first half only serves as context, so each subword is scored
@@ -19,16 +20,16 @@ from supplyshare.llm.fitting import Adam
 
 WINDOW, SCORED = 16, 8
 DIMENSIONS = 16
-CLASSES = 64
+CLASSES = 128
 STEPS, BATCH = 500, 512
 
 _HIDDEN = np.float32(-1e9)
 
 
-def frequency_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def frequency_classes(counts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of each subword, and the log-probability of each subword within its class."""
     smoothed = counts + 0.5
-    order = np.argsort(-smoothed, kind="stable")
+    order = np.lexsort((-smoothed, kinds))
     total = np.cumsum(smoothed[order])
     classes = np.empty(len(counts), np.int32)
     classes[order] = np.minimum(CLASSES - 1, (total - smoothed[order]) * CLASSES / total[-1])
