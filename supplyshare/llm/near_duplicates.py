@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyshare.llm.bitmaps import key_bitmap, may_occur
 from supplyshare.llm.components import components
 from supplyshare.llm.stored import stored
 from supplyshare.llm.words import WordBlock, mixed, plain_words, run_hashes, stable_hashes, text_blocks
@@ -163,6 +164,17 @@ def _similar(cells: np.ndarray):
     return run
 
 
+def _in_pairs(cells: np.ndarray):
+    """A task function: only the texts that may be in a pair, so that the others needn't be shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likely = pa.array(may_occur(cells, batch.column("key").to_numpy()))
+            yield batch.select(["doc_id", "text"]).filter(likely)
+
+    return run
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """The class of each document: ``doc_id`` and ``class_id``, the smallest id among its near duplicates.
 
@@ -173,24 +185,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    cells = shingle_weights(documents)
+    weights = shingle_weights(documents)
     same = F.coalesce(F.sha2("text", 256), F.concat(F.lit("null "), F.col("doc_id").cast("string")))
     signed = stored(
-        documents.select("doc_id", "text", same.alias("same")).mapInArrow(_signatures(cells), f"doc_id {kind}, same string, bands array<bigint>"), "signatures"
+        documents.select("doc_id", "text", same.alias("same")).mapInArrow(_signatures(weights), f"doc_id {kind}, same string, bands array<bigint>"), "signatures"
     )
     distinct = signed.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     both = F.transform("bands", lambda key, k: F.xxhash64(key, F.element_at("bands", (k + 1) % BANDS + 1)))
     grouped = distinct.where(F.size("bands") > 0).select("id", F.explode(F.concat("bands", both)).alias("key"))
     leaders = grouped.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last")
     pairs = stored(grouped.join(leaders, "key").where("id > a").select("a", F.col("id").alias("b")).distinct(), "candidates")
-    texts = documents.select("doc_id", "text").join(
-        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id"
-    ).dropDuplicates(["doc_id"])
+    cells = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("key")), "key")
+    texts = (
+        documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+        .mapInArrow(_in_pairs(cells), f"doc_id {kind}, text string")
+        .dropDuplicates(["doc_id"])
+    )
     texts = stored(texts, "candidate-texts")
     compared = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
-    roots = components(compared.select("a", "b", "text_a", "text_b").mapInArrow(_similar(cells), f"a {kind}, b {kind}"))
+    roots = components(compared.select("a", "b", "text_a", "text_b").mapInArrow(_similar(weights), f"a {kind}, b {kind}"))
     classes = distinct.select("same", "id").join(roots, F.col("id") == F.col("node"), "left").select("same", F.coalesce("root", "id").alias("class_id"))
     return signed.select("doc_id", "same").join(classes, "same").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
