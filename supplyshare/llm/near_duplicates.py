@@ -181,10 +181,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Equal texts, the empty one included, are in one class.  A null text is in
     a class of its own.  Texts are near duplicates from a weighted similarity
     of 0.8; classes also join texts that are linked through others.  Needs
-    integer, non-null ids; rows that repeat an id count as one document.
+    integer ids, and leaves out null ones; rows that repeat an id count as one document.
     Other columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
+    documents = documents.where("doc_id is not null")
     weights = shingle_weights(documents)
     same = F.coalesce(F.sha2("text", 256), F.concat(F.lit("null "), F.col("doc_id").cast("string")))
     signed = stored(

@@ -105,7 +105,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that a classifier trained on all labelled ones doesn't find toxic."""
     model = toxicity.fit_on(docs, _table(spark, base_dir, "labels"))
-    return toxicity.toxicity(docs, model).where(F.col("score") < 0.5).select(docs.columns)
+    return toxicity.toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < 0.5).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -125,4 +125,5 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: s
 
 def with_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents with the token ids of their texts."""
-    return docs.join(chunk_reuse.encode_decode(docs, _tokenizer()).select("doc_id", "ids"), "doc_id")
+    encoded = chunk_reuse.encode_decode(docs, _tokenizer()).select("doc_id", "ids").dropDuplicates(["doc_id"])
+    return docs.drop("ids").join(encoded, "doc_id", "left")

@@ -35,7 +35,7 @@ DECAY = 0.02
 TRAINING_ROWS = 5000
 # N-grams in a smaller share of the training texts keep a zero embedding: they could only be memorised.
 SMALLEST_SHARE = 0.006
-# N-grams of a larger share of the training texts keep one too: they are what all texts are made of.
+# N-grams in a larger share of the clean training texts keep one too: they are what all texts are made of.
 LARGEST_SHARE = 0.05
 
 
@@ -90,10 +90,11 @@ def fit(texts: list[bytes], labels: list[int], seed: int = 5) -> ToxicityModel:
     grams, starts = ngram_buckets(block.words, ORDERS, BUCKETS)
     gram_share = 1 / np.diff(np.append(starts, len(grams)))
     gram_word = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(grams))))
-    texts_of_word = np.bincount(np.unique(block.text_numbers() * len(block.words) + block.codes) % len(block.words), minlength=len(block.words))
-    occurrence = np.bincount(grams, texts_of_word[gram_word], BUCKETS)
+    text, word = np.divmod(np.unique(block.text_numbers() * len(block.words) + block.codes), len(block.words))
+    occurrence = np.bincount(grams, np.bincount(word, minlength=len(block.words))[gram_word], BUCKETS)
+    clean = np.bincount(grams, np.bincount(word, y[text] == 0, len(block.words))[gram_word], BUCKETS)
     least = max(2, SMALLEST_SHARE * len(texts))
-    telling = (occurrence >= least) & (occurrence <= max(least, LARGEST_SHARE * len(texts)))
+    telling = (occurrence >= least) & (clean <= max(least, LARGEST_SHARE * (y == 0).sum()))
     passages = _Passages(block)
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.05, (BUCKETS, DIMENSIONS)) * telling[:, None]
@@ -119,16 +120,16 @@ def fit_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     return fit(*labelled_texts(documents, labels, "toxic", rows))
 
 
-def toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability from 0 to 1 that the whole text is toxic.
+def toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """Add a ``column`` with the probability from 0 to 1 that the whole text is toxic.
 
     A null or empty text gets the base rate of the training rows.  Other
-    columns are kept; an existing ``score`` is replaced.
+    columns are kept; an existing one of that name is replaced.
     """
-    kept = documents.drop("score")
+    kept = documents.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
-            yield batch.append_column("score", pa.array(model.score(texts), pa.float64()))
+            yield batch.append_column(column, pa.array(model.score(texts), pa.float64()))
 
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField("score", DoubleType())]))
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField(column, DoubleType())]))
