@@ -133,10 +133,10 @@ def exact_duplicates(contracts: DataFrame) -> DataFrame:
 _SECONDS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _MILLIS = _SECONDS + r"\.[0-9]{1,6}"
 PUBLICATION_SHAPES = (
-    ("seconds", f"^{_SECONDS}$"),
-    ("millis", f"^{_MILLIS}$"),
-    ("offset", f"^(?:{_MILLIS}|{_SECONDS})[+-][0-9]{{2}}:[0-9]{{2}}$"),
-    ("space", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("seconds", f"^{_SECONDS}\\z"),
+    ("millis", f"^{_MILLIS}\\z"),
+    ("offset", f"^(?:{_MILLIS}|{_SECONDS})[+-][0-9]{{2}}:[0-9]{{2}}\\z"),
+    ("space", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
 )
 
 

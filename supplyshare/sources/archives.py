@@ -27,6 +27,7 @@ from __future__ import annotations
 import json
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 from pyspark import cloudpickle
@@ -86,21 +87,32 @@ class ZipLinesReader(DataSourceReader):
         self.paths = json.loads(options["paths"])
 
     def partitions(self) -> Sequence[InputPartition]:
-        return [InputPartition(p) for p in self.paths]
+        """One partition for each member of each archive."""
+        members = []
+        for path in self.paths:
+            with zipfile.ZipFile(path) as zf:
+                members += [InputPartition((path, k)) for k, info in enumerate(zf.infolist()) if not info.is_dir()]
+        return members
 
     def read(self, partition: InputPartition):
-        path = partition.value
+        """The lines of a member, or one error row and no lines if it can't be read to its end.
+
+        The member is read twice: its checksum is only known after the last byte.
+        """
+        path, place = partition.value
         archive = _archive_name(path)
         with zipfile.ZipFile(path) as zf:
-            for info in zf.infolist():
-                if info.is_dir():
-                    continue
-                try:
-                    with zf.open(info) as stream:
-                        for n, line in enumerate(_split_lines(stream), start=1):
-                            yield (archive, info.filename, n, line, None)
-                except (zipfile.BadZipFile, OSError, EOFError) as exc:
-                    yield (archive, info.filename, None, None, f"{type(exc).__name__}: {exc}")
+            info = zf.infolist()[place]
+            try:
+                with zf.open(info) as stream:
+                    while stream.read(1 << 20):
+                        pass
+            except (zipfile.BadZipFile, zlib.error, OSError, EOFError) as exc:
+                yield (archive, info.filename, None, None, f"{type(exc).__name__}: {exc}")
+                return
+            with zf.open(info) as stream:
+                for n, line in enumerate(_split_lines(stream), start=1):
+                    yield (archive, info.filename, n, line, None)
 
 
 class ZipLinesSource(DataSource):

@@ -59,8 +59,9 @@ KIND_PATTERNS = {
 LOOKUP_PATTERN = "CNAE"
 
 # Field tokeniser: at the start of the record or after ';', either a quoted
-# field with doubled quotes inside, or characters up to the next ';'.
-FIELD_PATTERN = r'(?:^|(?<=;))("(?:[^"]|"")*"|[^;"]*)'
+# field with doubled quotes inside, or characters up to the next ';'.  The
+# possessive repeat keeps the matcher from recursing once per character.
+FIELD_PATTERN = r'(?:^|(?<=;))("(?:[^"]|"")*+"|[^;"]*)'
 
 
 class NoMatchingFilesError(FileNotFoundError):

@@ -57,6 +57,14 @@ def request_day(c: Column) -> Column:
     return F.to_date(c, "yyyyMMdd")
 
 
+def _only_page(body: Column) -> Column:
+    """The page in a response body; fails unless the body is exactly one JSON value.  A null body has no page."""
+    pages = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(PAGE_SCHEMA), {"mode": "FAILFAST"})
+    failure = F.raise_error(F.lit("a response body is not one JSON page")).cast(PAGE_SCHEMA)
+    # Going through a list of one keeps the body from being parsed for each use.
+    return F.transform(F.array(pages), lambda p: F.when(p.isNull() | (F.size(p) == 1), F.get(p, F.lit(0))).otherwise(failure))[0]
+
+
 def response_records(pages: DataFrame) -> DataFrame:
     """Every record of every successful response, with its collector, day and offset.
 
@@ -68,15 +76,16 @@ def response_records(pages: DataFrame) -> DataFrame:
         request_day(F.col("data_inicial")).alias("request_day"),
         "pagina",
         "tamanho_pagina",
-        F.from_json("body", PAGE_SCHEMA, {"mode": "FAILFAST"}).alias("page"),
+        _only_page(F.col("body")).alias("page"),
     )
     exploded = parsed.select(
         "collector",
         "request_day",
         "pagina",
         "tamanho_pagina",
-        F.posexplode("page.data").alias("position", "record"),
-    )
+        # The outer form keeps Spark from parsing each body again for a filter of its own.
+        F.posexplode_outer("page.data").alias("position", "record"),
+    ).where("position is not null")
     offset = (F.col("pagina").cast("long") - 1) * F.col("tamanho_pagina") + F.col("position")
     return exploded.select("collector", "request_day", offset.alias("record_offset"), "record")
 

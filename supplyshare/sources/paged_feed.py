@@ -117,7 +117,7 @@ def read_day(day: str, transport: Transport, opts: FeedOptions):
         data = envelope.get("data") or []
         for i, record in enumerate(data[skip:], start=skip):
             yield (day, (page - 1) * size + i, json.dumps(record, ensure_ascii=False))
-        if not data or not envelope.get("paginasRestantes"):
+        if not data or envelope.get("paginasRestantes") == 0:
             return
         offset = page * size
         opts.sleep(opts.page_pause)

@@ -55,10 +55,10 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
 
 
 def _publish(root: str):
-    """foreachBatch sink: write the batch as run ``<batch id>`` under ``root`` and mark it complete."""
+    """foreachBatch sink: publish the batch's full result under ``root`` as the latest run, whatever its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snap = Snapshot(batch.sparkSession, root, name=f"{batch_id:012d}")
+        snap = Snapshot(batch.sparkSession, root)
         snap.write(batch, RESULT)
         snap.commit()
 
@@ -141,7 +141,7 @@ def start_upsert(
     contracts = read_stream(spark, contracts_path, CONTRACT_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions.merge_batch(batch.sparkSession, batch, output_root, batch_id)
+        versions.merge_batch(batch.sparkSession, batch, output_root, batch_id, source=checkpoint)
 
     writer = contracts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

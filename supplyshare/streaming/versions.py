@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from supplyshare.sources.storage import Snapshot, latest_snapshot
 
 STATE = "versions"
+# The last batch merged from each source.
+APPLIED = "applied"
 KEY = "numeroControlePNCP"
 REVISION = "dataAtualizacao"
 
@@ -67,23 +69,27 @@ def current_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def _run_name(batch_id: int | str) -> str:
+def _batch_name(batch_id: int | str) -> str:
     return f"{batch_id:012d}" if isinstance(batch_id, int) else str(batch_id)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int | str) -> bool:
+def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int | str, source: str = "") -> bool:
     """Merge one batch into the state under ``root``; returns False when the batch was already applied.
 
-    Batch ids must increase (stream micro-batch ids, or sortable names such as
-    a landing date); an id at or below the last committed one is skipped.
+    ``source`` tells apart feeds that number their batches on their own, such
+    as the checkpoints of streams.  Within a source, batch ids must increase
+    (micro-batch ids, or sortable names such as a landing date); an id at or
+    below the source's last committed one is skipped.
     """
-    name = _run_name(batch_id)
+    name = _batch_name(batch_id)
     previous = latest_snapshot(spark, root)
-    if previous is not None and name <= previous.name:
+    applied = {r["source"]: r["batch"] for r in previous.read(APPLIED).collect()} if previous is not None else {}
+    if source in applied and name <= applied[source]:
         return False
     state = previous.read(STATE) if previous is not None else None
-    snap = Snapshot(spark, root, name=name)
+    snap = Snapshot(spark, root)
     snap.write(combine(state, batch), STATE)
+    snap.write(spark.createDataFrame(list((applied | {source: name}).items()), "source string, batch string"), APPLIED)
     snap.commit()
     return True
 

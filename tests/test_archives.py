@@ -50,3 +50,17 @@ def test_read_archives_skips_and_reports_corrupt_ones(spark, tmp_path):
     assert [(r.archive, r.member) for r in failures.collect()] == [("bad.zip", None)]
     with pytest.raises(NoReadableArchiveError):
         read_zip_archives(spark, [str(bad)])
+
+
+def test_a_damaged_member_gives_no_lines(spark, tmp_path):
+    # made-up archive with one stored member, damaged in the middle
+    path = tmp_path / "part.zip"
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("K0.EMPRECSV", b'"1";"A"\n' * 50_000)
+        zf.writestr("K1.EMPRECSV", b'"2";"B"\n')
+    data = bytearray(path.read_bytes())
+    data[200_000] ^= 0xFF
+    path.write_bytes(data)
+    lines, failures = read_zip_archives(spark, [str(path)])
+    assert [(r.member, bytes(r.raw)) for r in lines.collect()] == [("K1.EMPRECSV", b'"2";"B"')]
+    assert [r.member for r in failures.collect()] == ["K0.EMPRECSV"]

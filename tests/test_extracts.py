@@ -206,3 +206,13 @@ def test_two_level_scan_matches_single_block_scan(spark, sf001):
     single = sorted(tuple(r) for r in extracts.assemble_records(decoded, single_block=True).collect())
     blocked = sorted(tuple(r) for r in extracts.assemble_records(decoded, block_lines=64).collect())
     assert single == blocked
+
+
+def test_very_long_field_loads(spark):
+    # made-up record with a field of a million characters
+    fields = ["1", "A" * 999_998 + '""', *["x"] * 5]
+    raw = ";".join(f'"{f}"' for f in fields).encode()
+    lines = spark.createDataFrame([("a.zip", "K.EMPRECSV", 1, bytearray(raw))], "archive string, member string, line_no long, raw binary")
+    table, rejected = extracts.load_extract(lines, "companies")
+    assert len(table.first()["legal_name"]) == 999_999
+    assert rejected.count() == 0

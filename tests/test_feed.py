@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from builders import write_inputs
 from supplyshare.sources import feed
@@ -112,3 +113,16 @@ def test_land_collected_feed_round_trip(spark, odd, tmp_path):
     assert landed.exceptAll(expected.select(*landed.columns)).count() == 0
     again = land_collected_feed(spark, odd, str(tmp_path / "landing"))
     assert again.run != snap.run and read_landed(spark, again.path("contracts")).count() == landed.count()
+
+
+# made-up bodies: empty, blank, with text after the page, and with two pages
+@pytest.mark.parametrize("body", ["", "  ", '{"data": []} xyz', '{"data": []}, {"data": []}'])
+def test_bodies_that_are_not_one_page_fail(spark, odd, body):
+    pages = spark.read.parquet(f"{odd}/feed_pages.parquet").where("http_status = 200").limit(1).withColumn("body", F.lit(body))
+    with pytest.raises(Exception, match="one JSON page|MALFORMED_RECORD"):
+        feed.response_records(pages).collect()
+
+
+def test_each_body_is_parsed_once(spark, odd):
+    records = feed.response_records(spark.read.parquet(f"{odd}/feed_pages.parquet"))
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 1

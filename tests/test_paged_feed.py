@@ -90,3 +90,13 @@ def test_read_and_land_feed(spark, tmp_path):
     assert landed.where("orgaoEntidade.razaoSocial = 'Órgão'").count() == 7
     assert latest_snapshot(spark, str(tmp_path / "landing")).run == snap.run
     assert "supplier_tax_id" not in CONTRACT_SCHEMA.fieldNames()
+
+
+def test_a_page_without_a_count_of_the_rest_is_not_the_last():
+    # made-up feed whose pages never say how many are left
+    def transport(params):
+        page = params["pagina"]
+        return (200, json.dumps({"data": [{"n": page}] * params["tamanhoPagina"]})) if page <= 3 else (204, None)
+
+    rows = list(read_day("20260101", transport, FeedOptions(page_sizes=(2,), sleep=lambda _: None)))
+    assert [offset for _, offset, _ in rows] == list(range(6))

@@ -15,6 +15,7 @@ from supplyshare.plans.stages import Stages
 from supplyshare.sources.storage import latest_snapshot
 from supplyshare.streaming import jobs, versions
 from supplyshare.tables import table_path
+from supplyshare.tables import CONTRACT_SCHEMA
 
 
 def split_contracts(spark, base, parts=4):
@@ -58,7 +59,24 @@ def test_upsert_stream_and_idempotent_merge(spark, odd):
     run(jobs.start_upsert(spark, landing, f"{folder}/out", f"{folder}/ck", max_files_per_trigger=1))
     oracle.compare(versions.current_table(spark, f"{folder}/out"), sql.UPSERT_CONTRACT_VERSIONS, odd)
     batch = spark.read.parquet(landing).limit(10)
-    assert versions.merge_batch(spark, batch, f"{folder}/out", 0) is False
+    assert versions.merge_batch(spark, batch, f"{folder}/out", 0, source=f"{folder}/ck") is False
+
+
+def test_new_checkpoints_lose_no_records(spark, odd):
+    landing, folder = split_contracts(spark, odd, parts=1)
+    weights = spark.createDataFrame([], "tax_id string, weight long")
+    for checkpoint in ("first", "second"):
+        run(jobs.start_upsert(spark, landing, f"{folder}/out", f"{folder}/{checkpoint}"))
+        run(jobs.start_participation(spark, landing, weights, f"{folder}/share", f"{folder}/share-{checkpoint}"))
+        if checkpoint == "first":
+            before = jobs.current_result(spark, f"{folder}/share").first()
+            # a made-up contract that arrives before the stream gets its new checkpoint
+            row = spark.read.schema(CONTRACT_SCHEMA).parquet(landing).where("niFornecedor is not null and tipoPessoa = 'PJ'").first().asDict()
+            new = row | {"numeroControlePNCP": "made-up-1-000001/2026"}
+            spark.createDataFrame([tuple(new[f.name] for f in CONTRACT_SCHEMA)], CONTRACT_SCHEMA).write.mode("append").parquet(landing)
+    current = versions.current_table(spark, f"{folder}/out")
+    assert current.where("numeroControlePNCP = 'made-up-1-000001/2026'").count() == 1
+    assert jobs.current_result(spark, f"{folder}/share").first() != before
 
 
 def test_feed_stream_lands_each_record_once(spark, odd):
@@ -127,7 +145,6 @@ def test_merge_keeps_the_latest_revision_and_ignores_repeats(spark, tmp_path):
     root = str(tmp_path / "current")
     old = contract("1", control="C-1", updated="2026-03-01T00:00:00", value="10.00")
     new = contract("1", control="C-1", updated="2026-04-01T00:00:00", value="20.00")
-    from supplyshare.tables import CONTRACT_SCHEMA
 
     assert versions.merge_batch(spark, spark.createDataFrame([new], CONTRACT_SCHEMA), root, "2026-04")
     assert versions.merge_batch(spark, spark.createDataFrame([old, old], CONTRACT_SCHEMA), root, "2026-05")
