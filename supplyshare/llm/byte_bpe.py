@@ -75,6 +75,12 @@ class SegmentEncoder:
         return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
 
 
+@lru_cache(maxsize=2)
+def segment_encoder(path: str) -> SegmentEncoder:
+    """The encoder for the file at ``path``, loaded once by a process."""
+    return SegmentEncoder(path)
+
+
 def expand(codes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a sequence of pieces, given by their codes, and the running number of ids after each piece."""
     sizes = counts[codes]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from supplyshare.llm.byte_bpe import SegmentEncoder, expand, segments
+from supplyshare.llm.byte_bpe import expand, segment_encoder, segments
 from supplyshare.llm.words import WordBlock, text_blocks
 
 BLOCK_IDS = 65_536
@@ -56,7 +56,7 @@ def _encoder(tokenizer: str, end_id: int):
         return {"shard": shard, "chunk": number, "doc_ids": docs, "sizes": sizes, "n_ids": sum(sizes), "planes": pack(np.concatenate(parts))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number = SegmentEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, number = segment_encoder(tokenizer), TaskContext.get().partitionId(), 0
         docs, parts, size = [], [], 0
         for batch, texts in text_blocks(batches, block_bytes=8 << 20):
             kind = batch.schema.field("doc_id").type

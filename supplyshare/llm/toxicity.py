@@ -35,6 +35,7 @@ DECAY = 0.02
 TRAINING_ROWS = 5000
 # N-grams in a smaller share of the training texts keep a zero embedding: they could only be memorised.
 SMALLEST_SHARE = 0.006
+LEAST_TEXTS = 5
 # N-grams in a larger share of the clean training texts keep one too: they are what all texts are made of.
 LARGEST_SHARE = 0.05
 
@@ -93,7 +94,7 @@ def fit(texts: list[bytes], labels: list[int], seed: int = 5) -> ToxicityModel:
     text, word = np.divmod(np.unique(block.text_numbers() * len(block.words) + block.codes), len(block.words))
     occurrence = np.bincount(grams, np.bincount(word, minlength=len(block.words))[gram_word], BUCKETS)
     clean = np.bincount(grams, np.bincount(word, y[text] == 0, len(block.words))[gram_word], BUCKETS)
-    least = max(2, SMALLEST_SHARE * len(texts))
+    least = max(LEAST_TEXTS, SMALLEST_SHARE * len(texts))
     telling = (occurrence >= least) & (clean <= max(least, LARGEST_SHARE * (y == 0).sum()))
     passages = _Passages(block)
     random = np.random.default_rng(seed)
