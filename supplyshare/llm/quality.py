@@ -89,7 +89,7 @@ class _Features:
         if not self.block.words:
             return np.zeros(len(self.words))
         words = word_means(grams[self.grams], self.starts)[self.block.codes]
-        return (self.block.totals(words) + span_totals(pairs[self.pairs], self.block.starts, self.pair_ends)) / self.words
+        return (self.block.totals(words) + span_totals(pairs[self.pairs], *np.minimum([self.block.starts, self.pair_ends], len(self.pairs)))) / self.words
 
     def gradients(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         token = np.repeat(errors / self.words, self.block.counts)
