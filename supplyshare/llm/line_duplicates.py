@@ -4,8 +4,8 @@ Two lines within ``EDITS`` edits of each other share at least one of the
 ``EDITS + 1`` segments that one of them is cut into, at nearly the same place.
 Each distinct line is indexed by its own segments, and probes the segments of
 all lines of its own length or slightly less with the substrings that could
-match them.  Matching lines are verified with a banded bit-parallel edit
-distance.
+match them.  Of the lines that share a segment, only those with nearly the same
+letters are paired; pairs are verified with a banded bit-parallel edit distance.
 
 Short lines repeat by chance, so lines under ``LEAST_CHARACTERS`` are left out.
 """
@@ -64,6 +64,16 @@ def segment_keys(line: str, edits: int = EDITS) -> tuple[list[int], list[int]]:
     return [_signed(_hash(line[a:b], s)) for a, b, s in own], list({_signed(_hash(line[a:b], s)) for a, b, s in probes})
 
 
+def letter_parity(line: str) -> int:
+    """One bit for each of 31 groups of characters: whether the line holds an odd number of them.
+
+    An edit changes two bits at most, so lines within ``EDITS`` edits differ in
+    no more than ``2 * EDITS`` bits.
+    """
+    groups = np.frombuffer(line.encode("utf-32-le"), np.uint32) % np.uint32(31)
+    return int(np.bitwise_xor.reduce(np.uint32(1) << groups))
+
+
 def within(left: str, right: str, edits: int = EDITS) -> bool:
     """Whether two lines are at most ``edits`` insertions, deletions or replacements apart.
 
@@ -108,22 +118,30 @@ def _lines(text: bytes) -> Iterator[tuple[int, str]]:
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_blocks(batches, block_bytes=8 << 20):
-        docs, numbers, lines, own, probes = [], [], [], [], []
-        known: dict[str, tuple[int, list[int], list[int]]] = {}
+        docs, numbers, lines, letters, own, probes = [], [], [], [], [], []
+        known: dict[str, tuple[int, int, list[int], list[int]]] = {}
         for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
             for number, line in _lines(text):
                 if line not in known:
-                    known[line] = (_signed(_hash(line)), *segment_keys(line))
+                    known[line] = (_signed(_hash(line)), letter_parity(line), *segment_keys(line))
                 keys = known[line]
                 docs.append(doc)
                 numbers.append(number)
                 lines.append(keys[0])
-                own.append(keys[1])
-                probes.append(keys[2])
+                letters.append(keys[1])
+                own.append(keys[2])
+                probes.append(keys[3])
         kind = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(docs, batch.schema.field("doc_id").type), pa.array(numbers, pa.int32()), pa.array(lines, pa.int64()), pa.array(own, kind), pa.array(probes, kind)],
-            names=["doc_id", "line_no", "line", "own", "probes"],
+            [
+                pa.array(docs, batch.schema.field("doc_id").type),
+                pa.array(numbers, pa.int32()),
+                pa.array(lines, pa.int64()),
+                pa.array(letters, pa.int32()),
+                pa.array(own, kind),
+                pa.array(probes, kind),
+            ],
+            names=["doc_id", "line_no", "line", "letters", "own", "probes"],
         )
 
 
@@ -160,14 +178,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     read = documents.where("doc_id is not null").select("doc_id", "text")
     lines = stored(
-        read.mapInArrow(_occurrences, f"doc_id {kind}, line_no int, line bigint, own array<bigint>, probes array<bigint>"), "lines"
-    )
-    distinct = lines.groupBy("line").agg(F.first("own").alias("own"), F.first("probes").alias("probes"))
-    index = distinct.select(F.col("line").alias("a"), F.explode("own").alias("key"))
-    probes = distinct.select(F.col("line").alias("b"), F.explode("probes").alias("key"))
-    pairs = stored(
-        index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs"
+        read.mapInArrow(_occurrences, f"doc_id {kind}, line_no int, line bigint, letters int, own array<bigint>, probes array<bigint>"), "lines"
     )
+    distinct = lines.groupBy("line").agg(*(F.first(name).alias(name) for name in ("letters", "own", "probes")))
+    index = distinct.select(F.col("line").alias("a"), F.col("letters").alias("letters_a"), F.explode("own").alias("key"))
+    probes = distinct.select(F.col("line").alias("b"), F.col("letters").alias("letters_b"), F.explode("probes").alias("key"))
+    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * EDITS
+    matching = index.join(probes, "key").where(alike & (F.col("a") != F.col("b")))
+    pairs = stored(matching.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     cells = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("line")), "line")
     texts = stored(read.mapInArrow(_texts_of(cells), "line bigint, text string").dropDuplicates(["line"]), "line-texts")
     compared = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a").join(
