@@ -27,8 +27,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
         documents.where(F.col("text").isNotNull())
         .select("doc_id", "text")
         .join(F.broadcast(picked), "doc_id")
-        .select("doc_id", "text", "label")
+        .select("doc_id", F.col("text").cast("binary").alias("text"), "label")
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("label", "ascending")])
     )
-    return [t.encode() for t in found["text"].to_pylist()], found["label"].to_pylist()
+    return found["text"].to_pylist(), found["label"].to_pylist()
