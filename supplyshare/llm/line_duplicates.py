@@ -193,15 +193,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     links = stored(compared.select("a", "b", "text_a", "text_b").mapInArrow(_verified, "a bigint, b bigint"), "line-links")
     linked = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = components(links).withColumnRenamed("node", "line")
-    occurrences = (
+    # Joins of stored tables can split a line or class that much of the corpus repeats; joins of aggregates can't.
+    classes = stored(linked.join(components(links).withColumnRenamed("node", "line"), "line", "left"), "line-classes")
+    occurrences = stored(
         lines.select("doc_id", "line_no", "line")
-        .join(linked, "line", "left")
         .join(classes, "line", "left")
-        .select("doc_id", "line_no", F.coalesce("root", "line").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("doc_id", "line_no", F.coalesce("root", "line").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
+        "line-occurrences",
     )
     place = F.struct("doc_id", "line_no")
-    first = occurrences.groupBy("class_id").agg(F.min(place).alias("first"), F.max(place).alias("_last")).where("first <> _last")
+    spans = occurrences.groupBy("class_id").agg(F.min(place).alias("first"), F.max(place).alias("_last"))
+    first = stored(spans.where("first <> _last").drop("_last"), "first-lines")
     return occurrences.join(first, "class_id").select(
         "doc_id",
         "line_no",

@@ -191,10 +191,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = stored(
         documents.select("doc_id", "text", same.alias("same")).mapInArrow(_signatures(weights), f"doc_id {kind}, same string, bands array<bigint>"), "signatures"
     )
-    distinct = signed.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    # Joins of stored tables can split a text or band that much of the corpus shares; joins of aggregates can't.
+    distinct = stored(signed.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
     both = F.transform("bands", lambda key, k: F.xxhash64(key, F.element_at("bands", (k + 1) % BANDS + 1)))
     grouped = distinct.where(F.size("bands") > 0).select("id", F.explode(F.concat("bands", both)).alias("key"))
-    leaders = grouped.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last")
+    spans = grouped.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last"))
+    leaders = stored(spans.where("a < _last").drop("_last"), "band-leaders")
     pairs = stored(grouped.join(leaders, "key").where("id > a").select("a", F.col("id").alias("b")).distinct(), "candidates")
     cells = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("key")), "key")
     texts = (
@@ -208,7 +210,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     roots = components(compared.select("a", "b", "text_a", "text_b").mapInArrow(_similar(weights), f"a {kind}, b {kind}"))
     classes = distinct.select("same", "id").join(roots, F.col("id") == F.col("node"), "left").select("same", F.coalesce("root", "id").alias("class_id"))
-    return signed.select("doc_id", "same").join(classes, "same").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    return signed.select("doc_id", "same").join(stored(classes, "text-classes"), "same").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
