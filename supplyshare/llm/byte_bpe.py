@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # segments can be encoded one by one, unless white space beyond ASCII may have to stay with its neighbours.
 _SEGMENT = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 _OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
-_LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+# Letters, then ASCII punctuation but for the apostrophe, which may begin a contraction: each is never cut before merging.
+_LETTERS_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([!-&(-/:-@\[-`{-~]*)")
+# Segments are remembered up to about so many characters.
+REMEMBERED = 8_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -49,30 +53,46 @@ def segments(text: str) -> list[str]:
 
 
 class SegmentEncoder:
-    """Encodes distinct segments with the tokenizers library."""
+    """Encodes distinct segments with the tokenizers library, and remembers recent ones."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.letters = byte_letters()
+        self.known: dict[str, bytes] = {}
+        self.known_letters = 0
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces one after another, and how many each piece has."""
-        tokenize = self.tokenizer.model.tokenize
-        found: list[list[int]] = []
+        if self.known_letters > REMEMBERED:
+            self.known, self.known_letters = {}, 0
+        self._learn([p for p in pieces if p not in self.known])
+        found = [self.known[p] for p in pieces]
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), np.int32), counts
+
+    def _learn(self, pieces: list[str]) -> None:
         others = []
-        for k, piece in enumerate(pieces):
-            if _LETTERS.fullmatch(piece):
-                # One word of letters is never cut before merging, so it can go to the model directly.
-                found.append([t.id for t in tokenize(piece.encode().decode("latin-1").translate(self.letters))])
+        for piece in pieces:
+            self.known_letters += len(piece)
+            if parts := _LETTERS_AND_MARKS.fullmatch(piece):
+                letters, marks = parts.groups()
+                self.known[piece] = self._merged(letters) + self._merged(marks) if marks else self._merged(letters)
             else:
-                others.append(k)
-                found.append([])
-        for k, encoding in zip(others, self.tokenizer.encode_batch_fast([pieces[k] for k in others], add_special_tokens=False), strict=True):
-            found[k] = encoding.ids
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
+                others.append(piece)
+        for start in range(0, len(others), 4096):
+            some = others[start : start + 4096]
+            for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[piece] = array("i", encoding.ids).tobytes()
+
+    def _merged(self, part: str) -> bytes:
+        """Ids of a part that is never cut before merging, which can go to the model directly."""
+        ids = self.known.get(part)
+        if ids is None:
+            tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
+            ids = self.known[part] = array("i", [t.id for t in tokens]).tobytes()
+        return ids
 
 
 @lru_cache(maxsize=2)
