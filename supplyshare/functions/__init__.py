@@ -3,8 +3,8 @@
 from supplyshare.functions.dates import (
     TRAILING_DAYS,
     compact_date,
+    compact_day,
     display_date,
-    parse_compact_date,
     publication_day,
     publication_month,
     window_bounds,
@@ -38,6 +38,7 @@ __all__ = [
     "clamp_share",
     "clean_label",
     "compact_date",
+    "compact_day",
     "compose_tax_id",
     "count_label",
     "currency_label",
@@ -48,7 +49,6 @@ __all__ = [
     "normalize_flag",
     "only_digits",
     "pad_key",
-    "parse_compact_date",
     "percent_label",
     "publication_day",
     "publication_month",

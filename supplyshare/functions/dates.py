@@ -61,6 +61,7 @@ def display_date(c: ColumnOrName) -> Column:
     return F.date_format(_col(c), "dd/MM/yyyy")
 
 
-def parse_compact_date(c: ColumnOrName) -> Column:
-    """Parse yyyyMMdd text; invalid text fails the job."""
-    return F.to_date(_col(c), "yyyyMMdd")
+def compact_day(c: ColumnOrName) -> Column:
+    """The date in yyyyMMdd text; null for anything else, such as the '00000000' of an absent date."""
+    text = _col(c)
+    return F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from supplyshare.functions.dates import TRAILING_DAYS, publication_day, publication_month, window_bounds
 from supplyshare.functions.formats import ratio_or_null, safe_ratio
+from supplyshare.functions.keys import compose_tax_id
 from supplyshare.operators.contracts import in_window
 from supplyshare.operators.matching import supplier_totals, weigh_contracts
 
@@ -213,6 +214,19 @@ def participation_by_month(eligible: DataFrame, weights: DataFrame) -> DataFrame
     return grouped_participation(eligible, weights, {"month": publication_month("dataPublicacaoPncp")})
 
 
+def participation_by_state_month(eligible: DataFrame, weights: DataFrame, establishments: DataFrame) -> DataFrame:
+    """Participation per supplier state and publication month.
+
+    The state is that of the supplier's establishments of any status, the
+    lowest if they differ; suppliers without one are a group of their own.
+    """
+    tax_id = compose_tax_id("base_id", "branch_no", "check_digits")
+    states = establishments.where("state is not null").groupBy(tax_id.alias("_tax_id")).agg(F.min("state").alias("state"))
+    weighted = weighted_totals(eligible, weights, {"month": publication_month("dataPublicacaoPncp")})
+    placed = weighted.join(states, F.col("supplier_tax_id") == F.col("_tax_id"), "left")
+    return with_shares(placed.groupBy("state", "month").agg(*participation_measures()), ["state", "month"])
+
+
 def cumulative_daily_share(eligible: DataFrame, weights: DataFrame) -> DataFrame:
     """Running totals and shares by publication day.
 

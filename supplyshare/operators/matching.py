@@ -113,15 +113,16 @@ def match_totals(
 
     ``registry`` holds registry rows, or registry counts with a ``rows`` column
     (see :func:`supplyshare.operators.registry.registry_counts`); a counted row
-    stands for ``rows`` identical registry rows and multiplies the totals.
+    stands for ``rows`` identical registry rows and multiplies the totals.  Of
+    the supplier's name, state and municipality, the result has those that
+    ``registry`` has.
     """
     totals = supplier_totals(eligible, keys)
+    carried = {"legal_name": "supplier_name", "state": "state", "municipality": "municipality"}
     suppliers = describe_activities(
         registry.where(F.col("tax_id").isNotNull()).select(
             F.col("tax_id").alias("_tax_id"),
-            F.col("legal_name").alias("supplier_name"),
-            "state",
-            "municipality",
+            *[F.col(c).alias(name) for c, name in carried.items() if c in registry.columns],
             "activity_code",
             _row_count(registry).alias("_rows"),
         ),

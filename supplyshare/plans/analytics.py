@@ -178,6 +178,12 @@ def kpi_participation_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.participation_by_month(s.eligible, s.weights)
 
 
+def kpi_participation_by_supplier_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How participation develops in each supplier state, month by month."""
+    s = _stages(spark, base_dir, *MATCH_INPUTS)
+    return kpis.participation_by_state_month(s.eligible, s.weights, s.inputs.establishments)
+
+
 def participation_by_buyer_state(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _stages(spark, base_dir, *MATCH_INPUTS)
     return kpis.grouped_participation(s.eligible, s.weights, {"buyer_state": F.col("buyer_state")})
@@ -199,39 +205,39 @@ def cumulative_daily_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.by_state(_stages(spark, base_dir, *MATCH_INPUTS).totals())
+    return kpis.by_state(_stages(spark, base_dir, *MATCH_INPUTS).totals(supplier=("state",)))
 
 
 def kpi_top_activities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.top_activities(_stages(spark, base_dir, *MATCH_INPUTS).totals())
+    return kpis.top_activities(_stages(spark, base_dir, *MATCH_INPUTS).totals(supplier=()))
 
 
 def kpi_top_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.top_buyers(_stages(spark, base_dir, *MATCH_INPUTS).totals(buyer_keys()))
+    return kpis.top_buyers(_stages(spark, base_dir, *MATCH_INPUTS).totals(buyer_keys(), supplier=()))
 
 
 def kpi_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.daily_series(_stages(spark, base_dir, *MATCH_INPUTS).totals(kpis.day_text_key()))
+    return kpis.daily_series(_stages(spark, base_dir, *MATCH_INPUTS).totals(kpis.day_text_key(), supplier=()))
 
 
 def kpi_by_supplier(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.by_supplier(_stages(spark, base_dir, *MATCH_INPUTS).totals())
+    return kpis.by_supplier(_stages(spark, base_dir, *MATCH_INPUTS).totals(supplier=("legal_name",)))
 
 
 def kpi_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.by_municipality(_stages(spark, base_dir, *MATCH_INPUTS).totals())
+    return kpis.by_municipality(_stages(spark, base_dir, *MATCH_INPUTS).totals(supplier=("state", "municipality")))
 
 
 def top_suppliers_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.top_suppliers_per_state(_stages(spark, base_dir, *MATCH_INPUTS).totals())
+    return kpis.top_suppliers_per_state(_stages(spark, base_dir, *MATCH_INPUTS).totals(supplier=("state",)))
 
 
 def local_supply_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.local_supply_share(_stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_state": F.col("buyer_state")}))
+    return kpis.local_supply_share(_stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_state": F.col("buyer_state")}, supplier=("state",)))
 
 
 def buyer_top_supplier_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.buyer_top_supplier(_stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id")}))
+    return kpis.buyer_top_supplier(_stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id")}, supplier=()))
 
 
 def participation_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,14 +249,14 @@ def participation_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
 def supplier_buyer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many buyers each micro-entrepreneur supplier sells to, and over which days."""
     return kpis.supplier_buyer_reach(
-        _stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id"), **kpis.day_text_key()})
+        _stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id"), **kpis.day_text_key()}, supplier=())
     )
 
 
 def buyer_supplier_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """How concentrated each buyer's micro-entrepreneur spending is across suppliers."""
     return kpis.buyer_supplier_concentration(
-        _stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id")})
+        _stages(spark, base_dir, *MATCH_INPUTS).totals({"buyer_id": F.col("buyer_id")}, supplier=())
     )
 
 

@@ -22,6 +22,11 @@ def feed_request_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.request_audit(_pages(spark, base_dir))
 
 
+def feed_day_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each collector obtained every record of each day, so that no figures come from partial data."""
+    return feed.day_completeness(_pages(spark, base_dir))
+
+
 def land_collected_feed(spark: SparkSession, base_dir: str, output_root: str):
     """Land every feed record once, with all its fields and supplier id, as UTF-8 JSON Lines.
 

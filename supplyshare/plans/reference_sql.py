@@ -535,3 +535,77 @@ SELECT size_code, n_contracts, total_value,
        CASE WHEN sum(total_value) OVER () = 0 THEN 0.0
             ELSE CAST(total_value AS DOUBLE) / CAST(sum(total_value) OVER () AS DOUBLE) END AS share_value
 FROM per_size"""
+
+
+_REGISTRY_LATER = (
+    _REGISTRY.replace("registry AS", "registry_later AS")
+    .replace("tax_regime t", "tax_regime_later t")
+    .replace("companies c", "companies_later c")
+    .replace("establishments e", "establishments_later e")
+)
+
+REGISTRY_SNAPSHOT_DIFF = _with(_REGISTRY, _REGISTRY_LATER) + """
+SELECT * EXCLUDE (copies), 'added' AS change, copies FROM (
+    SELECT *, count(*) AS copies FROM (SELECT * FROM registry_later EXCEPT ALL SELECT * FROM registry) GROUP BY ALL)
+UNION ALL
+SELECT * EXCLUDE (copies), 'removed' AS change, copies FROM (
+    SELECT *, count(*) AS copies FROM (SELECT * FROM registry EXCEPT ALL SELECT * FROM registry_later) GROUP BY ALL)"""
+
+_MATCHED_LATER = _MATCHED.replace("matched AS", "matched_later AS").replace("JOIN registry m", "JOIN registry_later m")
+
+REGISTRY_RELEASE_IMPACT = _with(_REGISTRY, _REGISTRY_LATER, _ELIGIBLE, _MATCHED, _MATCHED_LATER) + """,
+e AS (SELECT supplier_tax_id, count(*) AS n, sum(coalesce(valorGlobal, 0)) AS v FROM matched GROUP BY 1),
+l AS (SELECT supplier_tax_id, count(*) AS n, sum(coalesce(valorGlobal, 0)) AS v FROM matched_later GROUP BY 1)
+SELECT supplier_tax_id,
+       CASE WHEN e.n IS NULL THEN 'entered' WHEN l.n IS NULL THEN 'left' ELSE 'recounted' END AS change,
+       coalesce(e.n, 0) AS earlier_contracts, coalesce(l.n, 0) AS later_contracts,
+       CAST(coalesce(e.v, 0) AS DECIMAL(28,4)) AS earlier_value, CAST(coalesce(l.v, 0) AS DECIMAL(28,4)) AS later_value
+FROM e FULL JOIN l USING (supplier_tax_id)
+WHERE e.n IS DISTINCT FROM l.n"""
+
+_STATES = """
+states AS (
+    SELECT lpad(base_id, 8, '0') || lpad(branch_no, 4, '0') || lpad(check_digits, 2, '0') AS tax_id, min(state) AS state
+    FROM establishments GROUP BY 1
+)"""
+
+PARTICIPATION_BY_SUPPLIER_STATE_MONTH = _with(_REGISTRY, _ELIGIBLE, _MATCHED, _STATES) + """,
+t AS (
+    SELECT s.state, substr(dataPublicacaoPncp, 1, 7) AS month, count(*) AS n, sum(coalesce(valorGlobal, 0)) AS v
+    FROM eligible e LEFT JOIN states s ON e.supplier_tax_id = s.tax_id GROUP BY 1, 2
+),
+m AS (
+    SELECT s.state, substr(dataPublicacaoPncp, 1, 7) AS month, count(*) AS n, sum(coalesce(valorGlobal, 0)) AS v
+    FROM matched e LEFT JOIN states s ON e.supplier_tax_id = s.tax_id GROUP BY 1, 2
+)
+SELECT t.state, t.month, coalesce(m.n, 0) AS segment_contracts, t.n AS total_contracts,
+       coalesce(m.n, 0) / t.n AS share_contracts,
+       CAST(m.v AS DECIMAL(28,4)) AS segment_value, CAST(t.v AS DECIMAL(28,4)) AS total_value,
+       CASE WHEN t.v = 0 THEN 0.0 ELSE CAST(m.v AS DOUBLE) / CAST(t.v AS DOUBLE) END AS share_value
+FROM t LEFT JOIN m ON t.state IS NOT DISTINCT FROM m.state AND t.month IS NOT DISTINCT FROM m.month"""
+
+PARTICIPATION_AT_PUBLICATION = _with(_REGISTRY, _ELIGIBLE) + """,
+periods AS (
+    SELECT DISTINCT lpad(e.base_id, 8, '0') || lpad(e.branch_no, 4, '0') || lpad(e.check_digits, 2, '0') AS tax_id,
+           CAST(try_strptime(t.mei_start, '%Y%m%d') AS DATE) AS since,
+           CAST(try_strptime(t.mei_end, '%Y%m%d') AS DATE) AS until
+    FROM tax_regime t
+    JOIN companies c ON lpad(t.base_id, 8, '0') = lpad(c.base_id, 8, '0')
+    JOIN establishments e ON lpad(e.base_id, 8, '0') = lpad(c.base_id, 8, '0')
+    WHERE trim(e.status) = '1'
+),
+judged AS (
+    SELECT coalesce(valorGlobal, 0) AS v,
+           supplier_tax_id IN (SELECT tax_id FROM registry WHERE tax_id IS NOT NULL) AS segment_now,
+           EXISTS (
+               SELECT 1 FROM periods p
+               WHERE p.tax_id = supplier_tax_id AND p.since <= CAST(substr(dataPublicacaoPncp, 1, 10) AS DATE)
+                 AND (p.until IS NULL OR p.until > CAST(substr(dataPublicacaoPncp, 1, 10) AS DATE))
+           ) AS segment_then
+    FROM eligible
+)
+SELECT segment_now, segment_then, count(*) AS n_contracts, CAST(sum(v) AS DECIMAL(28,4)) AS total_value,
+       count(*) / (SELECT count(*) FROM judged) AS share_contracts,
+       CASE WHEN (SELECT sum(v) FROM judged) = 0 THEN 0.0
+            ELSE CAST(sum(v) AS DOUBLE) / (SELECT CAST(sum(v) AS DOUBLE) FROM judged) END AS share_value
+FROM judged GROUP BY 1, 2"""

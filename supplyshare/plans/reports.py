@@ -26,20 +26,20 @@ def report_headline_cards(spark: SparkSession, base_dir: str, report_day: dt.dat
 
 
 def report_top_states(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_states_chart(kpis.by_state(_stages(spark, base_dir).totals()))
+    return reports.top_states_chart(kpis.by_state(_stages(spark, base_dir).totals(supplier=("state",))))
 
 
 def report_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.daily_series_chart(kpis.daily_series(_stages(spark, base_dir).totals(kpis.day_text_key())))
+    return reports.daily_series_chart(kpis.daily_series(_stages(spark, base_dir).totals(kpis.day_text_key(), supplier=())))
 
 
 def report_top_activities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_activities_chart(kpis.top_activities(_stages(spark, base_dir).totals()))
+    return reports.top_activities_chart(kpis.top_activities(_stages(spark, base_dir).totals(supplier=())))
 
 
 def report_top_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_buyers_chart(kpis.top_buyers(_stages(spark, base_dir).totals(buyer_keys())))
+    return reports.top_buyers_chart(kpis.top_buyers(_stages(spark, base_dir).totals(buyer_keys(), supplier=())))
 
 
 def report_top_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_suppliers_chart(kpis.by_supplier(_stages(spark, base_dir).totals()))
+    return reports.top_suppliers_chart(kpis.by_supplier(_stages(spark, base_dir).totals(supplier=("legal_name",))))

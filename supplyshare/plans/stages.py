@@ -8,6 +8,7 @@ whatever a query selects from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,25 +20,32 @@ from supplyshare.session import configure
 from supplyshare.tables import Inputs
 
 REGISTRY_INPUTS = ("tax_regime", "companies", "establishments")
+LATER = "_later"
+LATER_REGISTRY_INPUTS = tuple(name + LATER for name in REGISTRY_INPUTS)
 MATCH_INPUTS = ("contracts", *REGISTRY_INPUTS, "activities")
 
-# Establishment columns a matched supplier carries (with the tax-id parts).
-SUPPLIER_COLUMNS = ("branch_no", "check_digits", "state", "municipality", "activity_code")
+# Registry columns a matched supplier can carry, besides its tax id and activity.
+SUPPLIER_COLUMNS = ("state", "municipality", "legal_name")
 
 
 class Stages:
-    def __init__(self, spark: SparkSession, base_dir: str):
+    """``release`` is the suffix of the registry tables to use: none, or :data:`LATER` for the next release."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, release: str = ""):
         self.spark = configure(spark)
         self.inputs = Inputs(spark, base_dir)
+        self.release = release
 
     def require(self, *names: str) -> Stages:
         self.inputs.require(*names)
         return self
 
+    def _registry_tables(self) -> list[DataFrame]:
+        return [self.inputs.table(name + self.release) for name in REGISTRY_INPUTS]
+
     @cached_property
     def registry(self) -> DataFrame:
-        i = self.inputs
-        return build_registry(i.tax_regime, i.companies, i.establishments)
+        return build_registry(*self._registry_tables())
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -51,14 +59,18 @@ class Stages:
 
     def registry_counts(self, branch_columns, name_columns=(), active_status=ACTIVE_STATUS) -> DataFrame:
         """Registry rows counted per base id and columns (see :func:`registry_counts`)."""
-        i = self.inputs
-        return registry_counts(
-            i.tax_regime, i.companies, i.establishments, branch_columns, name_columns, active_status
-        )
-
-    def totals(self, keys: dict[str, Column] | None = None) -> DataFrame:
-        """Matched contracts in totals form, reduced per supplier and the given contract keys first."""
-        counts = self.registry_counts(SUPPLIER_COLUMNS, ("legal_name",))
+        return registry_counts(*self._registry_tables(), branch_columns, name_columns, active_status)
+
+    def totals(self, keys: dict[str, Column] | None = None, supplier: Sequence[str] = SUPPLIER_COLUMNS) -> DataFrame:
+        """Matched contracts in totals form, reduced per supplier and the given contract keys first.
+
+        ``supplier`` names the registry columns that are needed.  The registry is
+        counted per combination of them, so each one left out saves reading,
+        shuffling and grouping by it.
+        """
+        branch = [c for c in supplier if c != "legal_name"]
+        names = [c for c in supplier if c == "legal_name"]
+        counts = self.registry_counts(("branch_no", "check_digits", "activity_code", *branch), names)
         return match_totals(self.eligible, counts, self.inputs.activities, keys)
 
     @cached_property

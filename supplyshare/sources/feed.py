@@ -154,3 +154,54 @@ def request_audit(pages: DataFrame) -> DataFrame:
         "first_fetch",
         "last_fetch",
     )
+
+
+def day_completeness(pages: DataFrame) -> DataFrame:
+    """Records obtained, expected and missing per collector and calendar day, days never requested included.
+
+    The last page of a day tells how many records it has, and an empty first
+    page that it has none.  Without either, the number is unknown and the day
+    counts as incomplete.
+    """
+    day = ("collector", "request_day")
+    found = F.when(F.col("page.data").isNotNull(), F.size("page.data"))
+    first = (F.col("pagina").cast("long") - 1) * F.col("tamanho_pagina")
+    ends = (
+        F.when((F.col("http_status") == NO_CONTENT) & (F.col("pagina") == 1), F.lit(0))
+        .when((found == 0) & (F.col("pagina") == 1), F.lit(0))
+        .when((found > 0) & (F.col("page.paginasRestantes") == 0), first + found)
+    )
+    responses = pages.select(
+        "collector",
+        request_day(F.col("data_inicial")).alias("request_day"),
+        "http_status",
+        "pagina",
+        "tamanho_pagina",
+        F.when(F.col("http_status") == OK, _only_page(F.col("body"))).alias("page"),
+    ).select(*day, first.alias("first"), found.alias("found"), ends.cast("long").alias("expected"))
+    expected = responses.groupBy(*day).agg(F.max("expected").alias("records_expected"))
+    offsets = (
+        responses.where("found > 0")
+        .select(*day, F.explode(F.sequence("first", F.col("first") + F.col("found") - 1)).alias("record_offset"))
+        .distinct()
+    )
+    counted = (
+        offsets.join(expected, list(day))
+        .groupBy(*day)
+        .agg(
+            F.count(F.lit(1)).alias("obtained"),
+            F.count(F.when(F.col("record_offset") < F.col("records_expected"), 1)).alias("within"),
+        )
+    )
+    requested = pages.groupBy("collector").agg(F.min("data_inicial").alias("first"), F.max("data_inicial").alias("last"))
+    days = requested.select(
+        "collector", F.explode(F.sequence(request_day(F.col("first")), request_day(F.col("last")))).alias("request_day")
+    )
+    missing = F.col("records_expected") - F.coalesce("within", F.lit(0))
+    return days.join(expected, list(day), "left").join(counted, list(day), "left").select(
+        *day,
+        F.coalesce("obtained", F.lit(0)).cast("bigint").alias("records_obtained"),
+        "records_expected",
+        missing.alias("missing_records"),
+        F.coalesce(missing == 0, F.lit(False)).alias("complete"),
+    )

@@ -138,6 +138,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "companies": text_schema(COMPANY_COLUMNS),
     "establishments": text_schema(ESTABLISHMENT_COLUMNS),
     "tax_regime": text_schema(TAX_REGIME_COLUMNS),
+    # The next release of the registry, to be compared with the current one.
+    "companies_later": text_schema(COMPANY_COLUMNS),
+    "establishments_later": text_schema(ESTABLISHMENT_COLUMNS),
+    "tax_regime_later": text_schema(TAX_REGIME_COLUMNS),
     "activities": text_schema(ACTIVITY_COLUMNS),
     "contracts": CONTRACT_SCHEMA,
     "feed_pages": FEED_PAGE_SCHEMA,

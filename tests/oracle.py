@@ -12,6 +12,9 @@ TABLES = (
     "companies",
     "establishments",
     "tax_regime",
+    "companies_later",
+    "establishments_later",
+    "tax_regime_later",
     "activities",
     "contracts",
     "feed_pages",

@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -126,3 +126,32 @@ def test_bodies_that_are_not_one_page_fail(spark, odd, body):
 def test_each_body_is_parsed_once(spark, odd):
     records = feed.response_records(spark.read.parquet(f"{odd}/feed_pages.parquet"))
     assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 1
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_completeness_matches_brute_force(spark, data_root, name):
+    base = f"{data_root}/{name}"
+    records, _ = brute_force(base)
+    obtained = defaultdict(set)
+    for collector, day, offset in records:
+        obtained[(collector, day)].add(offset)
+    expected, requested = defaultdict(list), defaultdict(list)
+    for r in pq.read_table(f"{base}/feed_pages.parquet").to_pylist():
+        key = (r["collector"], r["data_inicial"])
+        requested[r["collector"]].append(r["data_inicial"])
+        body = json.loads(r["body"]) if r["http_status"] == 200 and r["body"] is not None else None
+        if r["pagina"] == 1 and (r["http_status"] == 204 or (body is not None and body["data"] == [])):
+            expected[key].append(0)
+        if body and body["data"] and body["paginasRestantes"] == 0:
+            expected[key].append((r["pagina"] - 1) * r["tamanho_pagina"] + len(body["data"]))
+    want = {}
+    for collector, days in requested.items():
+        day, last = (datetime.strptime(d, "%Y%m%d").date() for d in (min(days), max(days)))
+        while day <= last:
+            key = (collector, day.strftime("%Y%m%d"))
+            total = max(expected[key], default=None)
+            missing = None if total is None else len(set(range(total)) - obtained[key])
+            want[(collector, day)] = (len(obtained[key]), total, missing, missing == 0)
+            day += timedelta(days=1)
+    got = {(r.collector, r.request_day): tuple(r)[2:] for r in feed.day_completeness(Inputs(spark, base).feed_pages).collect()}
+    assert got == want

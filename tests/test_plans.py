@@ -39,6 +39,11 @@ def test_contract_scan_reads_only_needed_columns(spark, tiny):
     assert "objetoContrato" not in scan and "unidadeOrgao" not in scan
 
 
+def test_state_figures_read_no_supplier_names(spark, tiny):
+    text = formatted(analytics.kpi_by_state(spark, tiny))
+    assert "legal_name" not in text and "municipality" not in text
+
+
 def test_activity_lookup_is_broadcast(spark, tiny):
     text = formatted(analytics.match_contracts_registry(spark, tiny))
     assert "BroadcastExchange" in text

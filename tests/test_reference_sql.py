@@ -7,7 +7,7 @@ clean-ish sample.  Ordered outputs are also checked for order.
 import pytest
 
 import oracle
-from supplyshare.plans import analytics, refresh, reports
+from supplyshare.plans import analytics, refresh, releases, reports
 from supplyshare.plans import reference_sql as sql
 
 QUERIES = {
@@ -38,6 +38,12 @@ QUERIES = {
     "kpi_participation": (analytics.kpi_participation, sql.KPI_PARTICIPATION, False),
     "kpi_participation_windowed": (analytics.kpi_participation_windowed, sql.KPI_PARTICIPATION_WINDOWED, False),
     "kpi_participation_by_month": (analytics.kpi_participation_by_month, sql.KPI_PARTICIPATION_BY_MONTH, False),
+    "kpi_participation_by_supplier_state_month": (
+        analytics.kpi_participation_by_supplier_state_month, sql.PARTICIPATION_BY_SUPPLIER_STATE_MONTH, False),
+    "participation_at_publication": (
+        releases.participation_at_publication, sql.PARTICIPATION_AT_PUBLICATION, False),
+    "registry_snapshot_diff": (releases.registry_snapshot_diff, sql.REGISTRY_SNAPSHOT_DIFF, False),
+    "registry_release_impact": (releases.registry_release_impact, sql.REGISTRY_RELEASE_IMPACT, False),
     "participation_by_buyer_state": (
         analytics.participation_by_buyer_state, sql.PARTICIPATION_BY_BUYER_STATE, False),
     "participation_by_sphere": (analytics.participation_by_sphere, sql.PARTICIPATION_BY_SPHERE, False),
