@@ -34,6 +34,9 @@ LEAST_PROBABILITY = 0.5
 REPEAT_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
 
+# Texts judged at once; the counts of their words and n-grams take many times that memory.
+JUDGED_BYTES = 6 << 20
+
 
 def repeated_words(block: WordBlock, length: int = REPEAT_WORDS) -> np.ndarray:
     """Per text, the words inside runs of ``length`` words that occur more than once in that text."""
@@ -146,7 +149,7 @@ def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches, block_bytes=JUDGED_BYTES):
             block = WordBlock(texts)
             found = counts(texts, block)
             failed = (found["n_words"] < LEAST_WORDS) | (100 * found["n_repeat_words"] > LARGEST_REPEAT_PERCENT * found["n_words"])
