@@ -71,9 +71,9 @@ def store_extract(spark: SparkSession, base_dir: str, kind: str, output_root: st
     else:
         members = [r["member"] for r in table.select("member").distinct().orderBy("member").collect()]
         snap.write(table.limit(0), kind)
-        counts["accepted"] = sum(
-            storage.append_table(table.where(table["member"] == m), snap.path(kind)) for m in members
-        )
+        for m in members:
+            storage.append_table(table.where(table["member"] == m), snap.path(kind))
+        counts["accepted"] = storage.stored_rows(spark, snap.path(kind))
     snap.commit()
     return counts
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyshare.session import run_id
@@ -37,30 +37,32 @@ def write_table(
 
     By default the path must not exist yet, so a write never removes data.
 
-    The count is observed during the write, so the data is not read twice.
+    The count is taken from the written files, whose footers hold it.  Counting
+    during the write could count rows twice when a lost executor's tasks run again.
     With ``cluster_by``, rows are rebalanced on that key and sorted within each
     file, so files hold narrow key ranges and scans that filter on the key skip
     files.  A rebalance (unlike a plain repartition) lets adaptive execution
     split a partition that one very frequent key would overload.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if cluster_by is not None:
         hint = ("rebalance", partitions, cluster_by) if partitions else ("rebalance", cluster_by)
-        observed = observed.hint(*hint).sortWithinPartitions(cluster_by)
-    writer = observed.write.mode(mode)
+        df = df.hint(*hint).sortWithinPartitions(cluster_by)
+    writer = df.write.mode(mode)
     if fmt == "json":
         writer.option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
     else:
         writer.format(fmt).save(path)
-    return int(obs.get["rows"])
+    return stored_rows(df.sparkSession, path, fmt)
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Append ``df`` to the dataset at ``path`` and return the number of rows appended."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(path)
-    return int(obs.get["rows"])
+def stored_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
+    """The number of rows in the dataset at ``path``; JSON has one per line."""
+    return spark.read.format("text" if fmt == "json" else fmt).load(path).count()
+
+
+def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Append ``df`` to the dataset at ``path``, which need not exist yet."""
+    df.write.mode("append").format(fmt).save(path)
 
 
 def save_bucketed(
@@ -127,12 +129,6 @@ def _complete_log(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def completed_runs(spark: SparkSession, root: str) -> list[str]:
-    """Ids of completed runs under ``root``, oldest first (empty when none); for inspection."""
-    log = _complete_log(spark, root)
-    return sorted(r["value"] for r in log.distinct().collect()) if log is not None else []
-
-
 def latest_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
     """The most recent complete snapshot under ``root``, or None.
 
