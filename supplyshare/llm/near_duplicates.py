@@ -6,9 +6,12 @@ weighted sampling draws one shingle per random seed, so that two texts draw the
 same one with a probability equal to their weighted Jaccard similarity.  Texts
 that agree in all draws of a band are compared exactly.
 
-Equal texts are merged first.  Within a band's group, texts are compared with
-the group's smallest id, not with each other; the groups of two bands together
-give further, finer comparisons.  Links are then followed to whole classes.
+Equal texts are merged first.  Within a band's group, texts are first compared
+with the group's smallest id; the groups of two bands together give further,
+finer comparisons.  Links are followed to classes.  Members of a band's group
+that are still in different classes are then compared with each other, in
+blocks of bounded size, so every two texts that share a band are either
+compared or already in one class.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyshare.llm.bitmaps import key_bitmap, may_occur
@@ -32,6 +35,8 @@ BANDS, DRAWS = 12, 4
 CELLS = 2**18
 # A shingle in less than one document out of so many has full weight.
 COMMON = 8
+# Members of a group that are compared with each other at once: about so many, or so many bytes of text, on each side.
+BLOCK_TEXTS, BLOCK_BYTES = 100, 2**21
 
 _ELEMENT_BITS = 44
 _TABLE = 2**16
@@ -164,6 +169,88 @@ def _similar(cells: np.ndarray):
     return run
 
 
+def _similar_in_block(weights_of: np.ndarray):
+    """A group function: the links between the texts of a block that are in different classes.
+
+    Texts of one side of the block meet in another block, unless the block has
+    only one.  Two texts that share several bands are compared in the first.
+    """
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, sides, roots = (block.column(name).to_numpy() for name in ("id", "side", "root"))
+        bands = np.array(block.column("bands").to_pylist(), np.int64)
+        band = block.column("band")[0].as_py()
+        owner, shingles, often = elements([t.encode() for t in block.column("text").to_pylist()])
+        weights = weights_of[(shingles % np.uint64(CELLS)).astype(np.int64)].astype(np.float64) * _frequency(often)
+        _, places = np.unique(shingles, return_inverse=True)
+        totals = np.bincount(owner, weights, len(ids))
+        edges = np.searchsorted(owner, np.arange(len(ids) + 1))
+        own = np.zeros(len(shingles))
+        one_side = (sides == sides[0]).all()
+        left, right = [], []
+        for k in range(len(ids) - 1):
+            wanted = (roots[k + 1 :] != roots[k]) & (one_side | (sides[k + 1 :] != sides[k]))
+            wanted &= ~(bands[k + 1 :, :band] == bands[k, :band]).any(axis=1)
+            if not wanted.any():
+                continue
+            mine = slice(edges[k], edges[k + 1])
+            own[places[mine]] = weights[mine]
+            rest = slice(edges[k + 1], None)
+            common = np.bincount(owner[rest], np.minimum(own[places[rest]], weights[rest]), len(ids))[k + 1 :]
+            own[places[mine]] = 0
+            near = np.flatnonzero(wanted & (common >= SIMILARITY * np.maximum(totals[k] + totals[k + 1 :] - common, 1e-9)))
+            left.append(np.full(len(near), ids[k]))
+            right.append(ids[k + 1 + near])
+        none = [ids[:0]]
+        return pa.table({"a": np.concatenate(left or none), "b": np.concatenate(right or none)})
+
+    return run
+
+
+def _links_between_classes(members: DataFrame, roots: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Links between members of a band's group that ``roots`` has in different classes.
+
+    The largest class of a group isn't compared with itself: its members only
+    meet the others.  Every two parts of a group that have to meet form a block.
+    """
+    sizes = texts.select(F.col("doc_id").alias("id"), "size")
+    placed = stored(
+        members.join(sizes, "id").join(roots, F.col("id") == F.col("node"), "left").select("key", "band", "id", "size", F.coalesce("root", "id").alias("root")),
+        "group-members",
+    )
+    classes = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    groups = classes.groupBy("key").agg(
+        F.max(F.struct("n", "root", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    )
+
+    def parts(count: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(count / BLOCK_TEXTS, size / BLOCK_BYTES)).cast("int")
+
+    apart = stored(
+        groups.where("main.n < n").select(
+            "key",
+            F.col("main.root").alias("main"),
+            parts(F.col("main.n"), F.col("main.size")).alias("main_parts"),
+            parts(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("parts"),
+        ),
+        "groups-apart",
+    )
+    in_main = F.col("root") == F.col("main")
+    part = F.pmod(F.xxhash64("id"), F.when(in_main, F.col("main_parts")).otherwise(F.col("parts"))).cast("int")
+    sided = placed.join(apart, "key").withColumn("part", part).withColumn("side", F.when(in_main, -1).otherwise(F.col("part")))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    with_main = F.transform(F.sequence(F.lit(0), F.col("main_parts") - 1), lambda k: F.struct(k.alias("row"), F.col("part").alias("column")))
+    with_others = F.transform(
+        every, lambda k: F.struct((F.col("main_parts") + F.least(k, F.col("part"))).alias("row"), F.greatest(k, F.col("part")).alias("column"))
+    )
+    of_main = F.transform(every, lambda k: F.struct(F.col("part").alias("row"), k.alias("column")))
+    blocks = F.when(in_main, of_main).otherwise(F.concat(with_main, with_others))
+    chosen = stored(sided.select("key", "band", "id", "root", "side", blocks.alias("blocks")), "blocks")
+    full = chosen.join(texts.select(F.col("doc_id").alias("id"), "text", "bands"), "id").withColumn("block", F.explode("blocks")).drop("blocks")
+    kind = members.schema["id"].dataType.simpleString()
+    return full.groupBy("key", "block").applyInArrow(_similar_in_block(weights), f"a {kind}, b {kind}")
+
+
 def _in_pairs(cells: np.ndarray):
     """A task function: only the texts that may be in a pair, so that the others needn't be shuffled."""
 
@@ -194,21 +281,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Joins of stored tables can split a text or band that much of the corpus shares; joins of aggregates can't.
     distinct = stored(signed.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
     both = F.transform("bands", lambda key, k: F.xxhash64(key, F.element_at("bands", (k + 1) % BANDS + 1)))
-    grouped = distinct.where(F.size("bands") > 0).select("id", F.explode(F.concat("bands", both)).alias("key"))
-    spans = grouped.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last"))
+    grouped = distinct.where(F.size("bands") > 0).select("id", F.posexplode(F.concat("bands", both)).alias("band", "key"))
+    spans = grouped.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last"), F.count(F.lit(1)).alias("n"))
     leaders = stored(spans.where("a < _last").drop("_last"), "band-leaders")
-    pairs = stored(grouped.join(leaders, "key").where("id > a").select("a", F.col("id").alias("b")).distinct(), "candidates")
+    members = stored(grouped.join(leaders, "key").where("id > a"), "band-members")
+    pairs = stored(members.select("a", F.col("id").alias("b")).distinct(), "candidates")
     cells = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("key")), "key")
     texts = (
         documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
         .mapInArrow(_in_pairs(cells), f"doc_id {kind}, text string")
         .dropDuplicates(["doc_id"])
+        .join(distinct.select(F.col("id").alias("doc_id"), "bands"), "doc_id")
+        .withColumn("size", F.octet_length("text"))
     )
     texts = stored(texts, "candidate-texts")
     compared = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
-    roots = components(compared.select("a", "b", "text_a", "text_b").mapInArrow(_similar(weights), f"a {kind}, b {kind}"))
+    links = stored(compared.select("a", "b", "text_a", "text_b").mapInArrow(_similar(weights), f"a {kind}, b {kind}"), "links")
+    roots = components(links)
+    # In a group of two, and with the smallest id of any group, every comparison has been made.
+    further = stored(_links_between_classes(members.where((F.col("n") > 2) & (F.col("band") < BANDS)), roots, texts, weights), "further-links")
+    if not further.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(further))
     classes = distinct.select("same", "id").join(roots, F.col("id") == F.col("node"), "left").select("same", F.coalesce("root", "id").alias("class_id"))
     return signed.select("doc_id", "same").join(stored(classes, "text-classes"), "same").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
