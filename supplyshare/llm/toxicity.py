@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from supplyshare.llm.fitting import Adam, sigmoid
-from supplyshare.llm.samples import labelled_texts
+from supplyshare.llm.samples import texts_per_label
 from supplyshare.llm.subwords import ngram_buckets, word_means
 from supplyshare.llm.words import WordBlock, plain_words, span_totals, text_blocks
 
@@ -33,8 +33,8 @@ FOCUS = 1.0
 STEPS = 40
 DECAY = 0.02
 TRAINING_ROWS = 5000
-# N-grams in a smaller share of the training texts keep a zero embedding: they could only be memorised.
-SMALLEST_SHARE = 0.006
+# N-grams in a smaller share of the toxic training texts keep a zero embedding: they could only be memorised.
+SMALLEST_SHARE = 0.03
 LEAST_TEXTS = 5
 # N-grams in a larger share of the clean training texts keep one too: they are what all texts are made of.
 LARGEST_SHARE = 0.05
@@ -80,22 +80,25 @@ class ToxicityModel:
         return sigmoid(_Passages(block).pooled(words[block.codes])[0] + self.offset)
 
 
-def fit(texts: list[bytes], labels: list[int], seed: int = 5) -> ToxicityModel:
-    """Train on labelled texts; without words or labels to learn from, every score is the base rate."""
+def fit(texts: list[bytes], labels: list[int], shift: float = 0.0, seed: int = 5) -> ToxicityModel:
+    """Train on labelled texts; without words or labels to learn from, every score is the base rate.
+
+    ``shift`` is added to all log-odds, for texts in which label 1 is more or less frequent than elsewhere.
+    """
     y = np.array(labels, np.float64)
     rate = (y.sum() + 0.5) / (len(y) + 1)
     offset = np.array([np.log(rate / (1 - rate))])
     block = WordBlock(texts, plain_words)
     if not block.words:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(offset[0]))
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), float(offset[0]) + shift)
     grams, starts = ngram_buckets(block.words, ORDERS, BUCKETS)
     gram_share = 1 / np.diff(np.append(starts, len(grams)))
     gram_word = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(grams))))
     text, word = np.divmod(np.unique(block.text_numbers() * len(block.words) + block.codes), len(block.words))
     occurrence = np.bincount(grams, np.bincount(word, minlength=len(block.words))[gram_word], BUCKETS)
     clean = np.bincount(grams, np.bincount(word, y[text] == 0, len(block.words))[gram_word], BUCKETS)
-    least = max(LEAST_TEXTS, SMALLEST_SHARE * len(texts))
-    telling = (occurrence >= least) & (clean <= max(least, LARGEST_SHARE * (y == 0).sum()))
+    least = max(LEAST_TEXTS, SMALLEST_SHARE * y.sum())
+    telling = (occurrence - clean >= least) & (clean <= max(least, LARGEST_SHARE * (y == 0).sum()))
     passages = _Passages(block)
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.05, (BUCKETS, DIMENSIONS)) * telling[:, None]
@@ -113,12 +116,15 @@ def fit(texts: list[bytes], labels: list[int], seed: int = 5) -> ToxicityModel:
         toward = pull @ embeddings
         steps.update([np.outer(pull, direction), np.stack([-toward, toward], axis=1), np.array([error.sum()])])
         embeddings *= 1 - DECAY
-    return ToxicityModel((embeddings @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(offset[0]))
+    return ToxicityModel((embeddings @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(offset[0]) + shift)
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Train on at most ``rows`` documents with a ``toxic`` label (1 or 0), picked by a hash of their id."""
-    return fit(*labelled_texts(documents, labels, "toxic", rows))
+    """Train on at most ``rows`` documents with a ``toxic`` label (1 or 0), picked by a hash of their id.
+
+    Up to half of them are toxic, however rare those are.
+    """
+    return fit(*texts_per_label(documents, labels, "toxic", rows))
 
 
 def toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
