@@ -7,7 +7,8 @@ all lines of its own length or slightly less with the substrings that could
 match them.  Of the lines that share a segment, only those with nearly the same
 letters are paired; pairs are verified with a banded bit-parallel edit distance.
 
-Short lines repeat by chance, so lines under ``LEAST_CHARACTERS`` are left out.
+Short lines are nearly alike by chance, so lines under ``LEAST_CHARACTERS``
+are only grouped by their exact text.  Blank lines are left out.
 """
 
 from __future__ import annotations
@@ -112,7 +113,7 @@ def within(left: str, right: str, edits: int = EDITS) -> bool:
 
 def _lines(text: bytes) -> Iterator[tuple[int, str]]:
     for number, line in enumerate(text.decode().split("\n")):
-        if len(line) >= LEAST_CHARACTERS:
+        if line and not line.isspace():
             yield number, line
 
 
@@ -123,7 +124,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
             for number, line in _lines(text):
                 if line not in known:
-                    known[line] = (_signed(_hash(line)), letter_parity(line), *segment_keys(line))
+                    compared = (letter_parity(line), *segment_keys(line)) if len(line) >= LEAST_CHARACTERS else (0, [], [])
+                    known[line] = (_signed(_hash(line)), *compared)
                 keys = known[line]
                 docs.append(doc)
                 numbers.append(number)
@@ -165,13 +167,13 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Every occurrence of a line that occurs again in the corpus, exactly or within ``EDITS`` edits.
+    """Every occurrence of a line that occurs again in the corpus, exactly or, if it isn't short, within ``EDITS`` edits.
 
     Returns ``doc_id``, ``line_no`` (from 0), ``class_id`` (the same for all
     lines linked to each other), ``n_links`` (other line texts within reach of
     this one), ``first_doc_id`` and ``first_line_no`` (the class's first
     occurrence by id and line) and ``repeated`` (false for that first one).
-    Null and empty texts have no lines.  Other columns are ignored.  Documents
+    Blank lines don't count, and null and empty texts have no lines.  Other columns are ignored.  Documents
     that repeat an id must not be null; their equal lines count as repeated
     only if they differ in id or line number.
     """
