@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyshare.llm import chunk_reuse, decontamination, languages, line_duplicates, lm_scores, near_duplicates, quality, sharding, token_store, toxicity
+from supplyshare.llm import chunk_reuse, decontamination, languages, line_duplicates, lm_scores, near_duplicates, phrases, quality, sharding, token_store, toxicity
 from supplyshare.llm.samples import fold
 from supplyshare.session import scratch_path
 
@@ -102,6 +102,11 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "lang_shares")
 
 
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that a classifier trained on all labelled ones doesn't find toxic."""
     model = toxicity.fit_on(docs, _table(spark, base_dir, "labels"))
