@@ -1,13 +1,15 @@
 """Frequent phrases and collocations of each language, mined by Rabin-Karp fingerprints.
 
 Prefix polynomials over the word hashes of a block of texts give the
-fingerprint of every run of words with two lookups.  The work takes two passes:
+fingerprint of every run of words with two lookups.  The work takes one pass for
+each length but the first:
 
-1. Fingerprints of single words and word pairs are counted.  A longer phrase
-   can only be frequent if every pair in it is, so the frequent pairs, as a
-   bitmap, rule out nearly all longer phrases before anything is shuffled.
-2. The remaining fingerprints are counted together with a place where each
-   occurs.  Only the frequent ones are then looked up in the texts.
+* Fingerprints of single words and word pairs are counted, then those of longer
+  phrases.  A phrase can only be frequent if the shorter ones in it are, so the
+  frequent ones so far, as a bitmap, rule out nearly all others before anything
+  is shuffled.
+* The last pass counts the longest phrases, and again all that are frequent,
+  with a place where each occurs.  Only there are phrases read from the texts.
 
 Two phrases with one fingerprint would be counted together.  Each fingerprint
 therefore carries the smallest and the largest value of a second, independent
@@ -32,7 +34,7 @@ LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
 
 # Texts of one step of a task; the arrays for a block take some 30 times its size.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 
 # The bitmap has 16 bits for each key, up to 128 MB.  A fuller one rules out less; results stay the same.
 BITS_PER_KEY = 16
@@ -121,17 +123,30 @@ def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (cells[part * 2**12 + bit // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1
 
 
-def _candidate_places(prints: Fingerprints, cells: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each length, the places of phrases whose words and word pairs may all be frequent."""
-    singles, pairs = (prints.starts(length) for length in (1, 2))
-    for length, known in ((1, singles), (2, pairs)):
-        places = np.flatnonzero(known)
-        known[places] = _may_hold(cells, prints.hashes(length, places))
-    yield 1, np.flatnonzero(singles)
-    chain = pairs
-    for length in range(2, longest + 1):
-        yield length, np.flatnonzero(chain)
-        chain = chain[:-1] & pairs[length - 1 :]
+def _candidate_places(prints: Fingerprints, cells: np.ndarray, counted: int, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the places of phrases that may be frequent; the bitmap covers lengths up to ``counted``."""
+    shorter = None
+    for length in range(1, longest + 1):
+        likely = prints.starts(length) if shorter is None else shorter[:-1] & shorter[1:] & prints.starts(length)
+        places = np.flatnonzero(likely)
+        if length <= counted:
+            places = places[_may_hold(cells, prints.hashes(length, places))]
+            likely[:] = False
+            likely[places] = True
+        yield length, places
+        shorter = likely
+
+
+def _long_counts(cells: np.ndarray, bits: int, length: int):
+    """A task function: counts of the phrases of one length whose shorter ones may all be frequent."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, prints in _blocks(batches, bits):
+            *_, (_, places) = _candidate_places(prints, cells, length - 1, length)
+            keys, counts = np.unique(prints.hashes(length, places), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), length, np.int8)), pa.array(keys), pa.array(counts)], names=["length", "print", "n"])
+
+    return run
 
 
 def _counts_with_places(cells: np.ndarray, bits: int, longest: int):
@@ -140,7 +155,7 @@ def _counts_with_places(cells: np.ndarray, bits: int, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, prints in _blocks(batches, bits):
             keys, owner, starts = batch.column("text_key").to_numpy(), prints.block.text_numbers(), prints.block.starts
-            for length, places in _candidate_places(prints, cells, longest):
+            for length, places in _candidate_places(prints, cells, longest - 1, longest):
                 found = prints.hashes(length, places)
                 order = np.argsort(found, kind="stable")
                 found, places = found[order], places[order]
@@ -216,9 +231,14 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
     texts = documents.where("text is not null").select(lang.alias("lang"), "text").select(
         "lang", "text", F.xxhash64("lang").alias("seed"), F.xxhash64("text", "lang").alias("text_key")
     )
-    short = texts.select("seed", "text").mapInArrow(_short_counts(print_bits), "length tinyint, print long, n long")
-    short = stored(short.groupBy("length", "print").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("length") == 0)), "phrase-pairs")
-    cells = _bitmap(short.where("length > 0"))
+    counts = "length tinyint, print long, n long"
+    known, task = None, _short_counts(print_bits)
+    for length in range(2, max(longest, 3)):
+        found = texts.select("seed", "text").mapInArrow(task, counts).groupBy("length", "print").agg(F.sum("n").alias("n"))
+        found = stored(found.where((F.col("n") >= least) | (F.col("length") == 0)), "phrase-counts")
+        known = known.unionAll(found) if known else found
+        cells = _bitmap(known.where("length > 0"))
+        task = _long_counts(cells, print_bits, length + 1)
 
     counted = texts.select("seed", "text_key", "text").mapInArrow(
         _counts_with_places(cells, print_bits, longest), "length tinyint, print long, n long, low long, high long, text_key long, place long"
@@ -234,7 +254,9 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
         .where(F.col("n") >= least)
     )
     spots = stored(counted.groupBy("text_key").agg(F.collect_list(F.struct("length", "print", "n", "clash", "place")).alias("spots")), "phrase-places")
-    wanted = texts.join(spots.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    # A table of its own, so that Spark knows how small the keys are and need not shuffle all texts.
+    keys = stored(spots.select("text_key"), "phrase-texts")
+    wanted = texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
     phrases = wanted.join(spots, "text_key").select("lang", "seed", "text", "spots").mapInArrow(
         _read_phrases(print_bits), "lang string, length tinyint, phrase string, n long, print long, clash boolean"
     )
@@ -244,7 +266,7 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
         again = texts.select("lang", "seed", "text").mapInArrow(_spelled_out(_bitmap(clashes), print_bits, longest), phrases.schema)
         again = again.join(clashes.distinct(), ["length", "print"], "left_semi").groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
         phrases = phrases.where("not clash").select(again.columns).unionAll(again.where(F.col("n") >= least))
-    words = texts.select("lang", "seed").distinct().join(short.where("length = 0").select(F.col("print").alias("seed"), F.col("n").alias("n_words")), "seed")
+    words = texts.select("lang", "seed").distinct().join(known.where("length = 0").select(F.col("print").alias("seed"), F.col("n").alias("n_words")), "seed")
     return phrases.select("lang", "length", "phrase", "n"), words.select("lang", "n_words")
 
 
@@ -266,7 +288,7 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2_000) -> Dat
     as a phrase, and for null values.
     """
     phrases, languages = frequent_phrases(documents, least)
-    phrases = stored(phrases, "phrase-counts")
+    phrases = stored(phrases, "frequent-phrases")
     words = F.split("phrase", " ")
     long = phrases.where("length > 1").select("lang", "phrase", F.col("n").alias("a"), "length", words.alias("words"))
     parts = phrases.select("lang", F.col("phrase").alias("part"), "n")
