@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyshare.session import scratch_path
 from supplyshare.sources import extracts, storage
 from supplyshare.tables import Inputs
 
@@ -60,7 +61,7 @@ def store_extract(spark: SparkSession, base_dir: str, kind: str, output_root: st
     The tables go into a new snapshot run under ``<output_root>/<kind>`` (the
     kind's table and ``rejected``, with raw text), published when complete, so
     the new table replaces the earlier one for readers only once it is whole.
-    Establishments are appended file by file into the run's table.
+    Establishments are parsed once and then appended file by file to the run's table.
     """
     lines = _lines(spark, base_dir)
     table, rejected = extracts.load_extract(lines, kind, require=kind != "activities")
@@ -69,6 +70,9 @@ def store_extract(spark: SparkSession, base_dir: str, kind: str, output_root: st
     if kind != "establishments":
         counts["accepted"] = snap.write(table, kind)
     else:
+        parsed = scratch_path(spark, "parsed_extract")
+        storage.write_table(table, parsed)
+        table = spark.read.parquet(parsed)
         members = [r["member"] for r in table.select("member").distinct().orderBy("member").collect()]
         snap.write(table.limit(0), kind)
         for m in members:

@@ -5,22 +5,22 @@ double quotes, delivered as lines of bytes (one row per line, see
 ``tables.EXTRACT_LINE_SCHEMA``).  This module turns those lines into records
 without ever gathering a whole file in one task:
 
-1. **Encoding** is decided per file from its first line and its byte content
-   (UTF-16LE with a BOM, UTF-8 with a BOM or valid non-ASCII UTF-8, else
-   ISO-8859-1).  One aggregate per file gives a table with one row per file,
-   which is file metadata and is collected to build a lookup expression.
-2. **Records** may span lines when a quoted field holds a line break.  A line
-   starts a record when the count of quotes before it in its file is even.
-   That running parity is a prefix scan, computed in two levels: a window over
-   fixed-size blocks of lines, plus a small per-block table that carries the
-   parity (and the last record-opening line) from block to block.  No task ever
-   sees more than one block of a file.
-3. **Fields** are tokenised with one regular expression: a quoted field
-   (doubled quotes inside) or a run of characters other than ';'.  Quotes are
-   removed, doubled quotes become one, and an empty field is null.
-
-Malformed records (a field count other than the file's width) are kept apart
-with their file and first line number so they can be counted and inspected.
+1. **Encoding** is ISO-8859-1, except for establishments, whose files are
+   checked one by one: UTF-16LE with a BOM, UTF-8 with a BOM or valid non-ASCII
+   UTF-8, else ISO-8859-1.
+2. **Records** may span lines when a quoted field holds a line break.  Only
+   lines with an odd number of quotes open or close such a record, and they are
+   rare: numbering them per file gives the line ranges of all records of several
+   lines.  Every other line is a record of its own and never shuffled.
+3. **Field counts** come from the separators outside quotes, added up line by
+   line, so a malformed record is known before its text is put together.  A quote
+   that is never closed makes the rest of its file one record; it is counted and
+   rejected like any other, while its lines stay where they are.
+4. **Fields** are split with one regular expression.  Quotes are removed, doubled
+   quotes become one, and an empty field is null.
+
+Malformed records are kept apart with their file and first line number so they
+can be counted and inspected.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyshare.session import scratch_path
 from supplyshare.tables import (
     ACTIVITY_COLUMNS,
     COMPANY_COLUMNS,
@@ -41,14 +42,14 @@ UTF16 = "UTF-16LE"
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
-# Lines per block of the two-level prefix scan.  Each window task sees at most
-# this many lines of one file.
+# Lines of one file that are numbered together when open quotes are counted.
 BLOCK_LINES = 1 << 16
 
-# Most files whose encodings are collected into a literal lookup expression;
-# a registry release has tens of files.  Beyond this the per-file table is
-# joined instead.
-MAX_LITERAL_FILES = 1_000
+# Lines of one file that look up the records of several lines around them together.
+STRETCH_LINES = 256
+
+# Longer records are malformed.
+MOST_RECORD_BYTES = 128 << 20
 
 # File-name patterns of each registry extract kind.
 KIND_PATTERNS = {
@@ -58,10 +59,9 @@ KIND_PATTERNS = {
 }
 LOOKUP_PATTERN = "CNAE"
 
-# Field tokeniser: at the start of the record or after ';', either a quoted
-# field with doubled quotes inside, or characters up to the next ';'.  The
-# possessive repeat keeps the matcher from recursing once per character.
-FIELD_PATTERN = r'(?:^|(?<=;))("(?:[^"]|"")*+"|[^;"]*)'
+# A field: characters other than ';' and quotes, or quoted parts, up to the next ';' outside quotes.
+# The possessive repeats keep the matcher from recursing once per character.
+FIELD_PATTERN = r'(?:^|(?<=;))((?:[^";]++|"[^"]*+")*+)'
 
 
 class NoMatchingFilesError(FileNotFoundError):
@@ -90,12 +90,6 @@ def select_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(cond)
 
 
-def require_files(lines: DataFrame, kind: str) -> None:
-    """Fail when no file of ``kind`` is present (reads until the first match)."""
-    if select_kind(lines, kind).select("member").limit(1).count() == 0:
-        raise NoMatchingFilesError(f"no extract file matches the {kind} pattern")
-
-
 def shard_inventory(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """One row per extract file: archive, kind and line count (blank lines included).
 
@@ -117,6 +111,13 @@ def shard_inventory(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame
     return inventory
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder.  Spark then knows its size, and broadcasts it only if it is small."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Encoding -----------------------------------------------------------------
 
 
@@ -129,7 +130,6 @@ def file_encodings(lines: DataFrame) -> DataFrame:
         F.bool_and(F.is_valid_utf8(as_text)).alias("all_valid"),
         F.bool_or(F.octet_length("raw") > F.length(as_text)).alias("any_high"),
         F.bool_or(F.octet_length("raw") % 2 == 1).alias("odd_length"),
-        F.max("line_no").alias("last_line"),
     )
     utf16 = F.col("head").startswith("FFFE")
     bom8 = F.col("head").startswith("EFBBBF")
@@ -139,49 +139,18 @@ def file_encodings(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit(LATIN1))
     )
     undecodable = (utf16 & F.col("odd_length")) | (bom8 & ~F.col("all_valid"))
-    return stats.select("member", encoding.alias("encoding"), undecodable.alias("undecodable"), "last_line")
+    return stats.select("member", encoding.alias("encoding"), undecodable.alias("undecodable"))
 
 
-def collect_encodings(lines: DataFrame) -> list | None:
-    """Per-file encodings (one row per file) collected to the driver, or None when there are too many files.
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Every line as text with its file's encoding; byte-order marks removed, blank lines ''.
 
     Fails when a file decodes under none of the encodings.
     """
-    encodings = file_encodings(lines)
-    rows = encodings.limit(MAX_LITERAL_FILES + 1).collect()
-    if len(rows) > MAX_LITERAL_FILES:
-        bad = [r["member"] for r in encodings.where("undecodable").select("member").limit(20).collect()]
-        rows = None
-    else:
-        bad = [r["member"] for r in rows if r["undecodable"]]
+    encodings = _stored(file_encodings(lines), "file_encodings")
+    bad = [r["member"] for r in encodings.where("undecodable").select("member").collect()]
     if bad:
         raise UndecodableFileError(f"files decode under none of {UTF16}, {UTF8}, {LATIN1}: {', '.join(sorted(bad))}")
-    return rows
-
-
-def _with_encoding(lines: DataFrame, rows: list | None) -> DataFrame:
-    """Attach each line's file encoding: a literal map for few files, a join on the file name otherwise."""
-    if rows is None:
-        per_file = file_encodings(lines).select(F.col("member").alias("_member"), "encoding")
-        return lines.join(per_file, lines["member"] == per_file["_member"]).drop("_member")
-    if not rows:
-        return lines.withColumn("encoding", F.lit(None).cast("string"))
-    pairs = []
-    for r in rows:
-        pairs += [F.lit(r["member"]), F.lit(r["encoding"])]
-    return lines.withColumn("encoding", F.element_at(F.create_map(*pairs), F.col("member")))
-
-
-_COLLECT = object()
-
-
-def decode_lines(lines: DataFrame, encodings=_COLLECT) -> DataFrame:
-    """Every line as text with its file's encoding; byte-order marks removed, blank lines ''.
-
-    ``encodings`` is the result of :func:`collect_encodings` when the caller
-    already has it.
-    """
-    rows = collect_encodings(lines) if encodings is _COLLECT else encodings
     raw = F.col("raw")
     text = (
         F.when(F.col("encoding") == UTF16, F.decode(raw, UTF16))
@@ -191,93 +160,90 @@ def decode_lines(lines: DataFrame, encodings=_COLLECT) -> DataFrame:
     unmarked = F.when(
         (F.col("line_no") == 1) & (F.col("encoding") != LATIN1), F.regexp_replace(text, "^\\ufeff", "")
     ).otherwise(text)
-    return _with_encoding(lines, rows).select("archive", "member", "line_no", "encoding", unmarked.alias("text"))
+    return lines.join(encodings.drop("undecodable"), "member").select("archive", "member", "line_no", "encoding", unmarked.alias("text"))
 
 
 # Records ------------------------------------------------------------------
 
 
-def _quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+def _count(text: Column, character: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(character), F.lit("")))
 
 
-def assemble_records(decoded: DataFrame, block_lines: int = BLOCK_LINES, single_block: bool = False) -> DataFrame:
-    """Join lines into CSV records: (member, line_no of the first line, text).
+def _scan(decoded: DataFrame) -> DataFrame:
+    """Lines with ``odd`` (an odd number of quotes) and their separators: ``outside`` quotes if none is open before, ``inside`` them."""
+    text = F.col("text")
+    outside = _count(F.regexp_replace(text, r'"[^"]*+(?:"|\z)', ""), ";")
+    return decoded.select(
+        "member", "line_no", "text", (_count(text, '"') % 2 == 1).alias("odd"), outside.alias("outside"), (_count(text, ";") - outside).alias("inside")
+    )
+
+
+def long_records(scanned: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Records of several lines: ``member``, ``first`` and ``last`` line, null if the last quote is never closed.
 
-    A line whose preceding quote count in its file is odd continues the
-    record opened by the nearest earlier line that left a quote open.  Blank
-    lines outside quotes are skipped.  ``single_block`` states that no file has
-    more than ``block_lines`` lines, so nothing is carried between blocks.
+    In each file the lines with an odd number of quotes take turns to open and
+    to close a record.  They are numbered in blocks, each after the lines in
+    earlier blocks.
     """
-    lines = decoded.select(
-        "member",
-        "line_no",
-        "text",
-        (_quote_count(F.col("text")) % 2).alias("odd"),
-        F.floor((F.col("line_no") - 1) / block_lines).alias("block"),
+    marks = scanned.where("odd").select("member", "line_no", F.floor((F.col("line_no") - 1) / block_lines).alias("block"))
+    blocks = marks.groupBy("member", "block").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("member").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("member", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("member", "block").orderBy("line_no"))
+    numbered = marks.join(blocks, ["member", "block"]).select("member", "line_no", F.floor((place + 1) / 2).alias("pair"))
+    return numbered.groupBy("member", "pair").agg(
+        F.min("line_no").alias("first"), F.when(F.count(F.lit(1)) == 2, F.max("line_no")).alias("last")
+    ).drop("pair")
+
+
+def _with_record(scanned: DataFrame, spans: DataFrame) -> DataFrame:
+    """Lines with ``record_line``, the first line of the record of several lines they belong to, and ``closed``."""
+    stretch = F.floor(F.col("line_no") / STRETCH_LINES)
+    closed = spans.where("last is not null").select(
+        F.col("member").alias("_member"),
+        "first",
+        "last",
+        F.explode(F.sequence(F.floor(F.col("first") / STRETCH_LINES), F.floor(F.col("last") / STRETCH_LINES))).alias("stretch"),
     )
-    in_block = Window.partitionBy("member", "block").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Parity of quotes before the line within its block, and, for each possible
-    # parity carried in from earlier blocks, the latest line so far that opens
-    # a multi-line record (an odd line that starts a record).
-    p_in = F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2
-    scanned = lines.withColumn("p_in", p_in)
-
-    def opener(carry: int) -> Column:
-        return F.when((F.col("p_in") == carry) & (F.col("odd") == 1), F.col("line_no"))
-
-    scanned = scanned.withColumn("open0", F.max(opener(0)).over(upto)).withColumn(
-        "open1", F.max(opener(1)).over(upto)
+    # At most one for each file.
+    endless = spans.where("last is null").select(F.col("member").alias("_file"), F.col("first").alias("from_line"))
+    near = (F.col("member") == F.col("_member")) & (stretch == F.col("stretch")) & F.col("line_no").between(F.col("first"), F.col("last"))
+    after = (F.col("member") == F.col("_file")) & (F.col("line_no") >= F.col("from_line"))
+    return scanned.join(closed, near, "left").join(endless, after, "left").select(
+        *scanned.columns, F.coalesce("first", "from_line").alias("record_line"), F.col("from_line").isNull().alias("closed")
     )
-    if single_block:
-        joined = scanned.withColumn("carry", F.lit(0)).withColumn("prev_open", F.lit(None).cast("long"))
-    else:
-        joined = _carry_between_blocks(scanned, opener)
-    state = (F.col("carry") + F.col("p_in")) % 2
-    starts = state == 0
-    own_open = F.when(F.col("carry") == 0, F.col("open0")).otherwise(F.col("open1"))
-    record_line = F.when(starts, F.col("line_no")).otherwise(F.coalesce(own_open, F.col("prev_open")))
-    tagged = joined.select(
-        "member",
-        "line_no",
-        "text",
-        starts.alias("starts"),
-        (starts & (F.col("odd") == 0)).alias("single"),
-        record_line.alias("record_line"),
-    ).where(~(F.col("starts") & (F.col("text") == "")))
-    single = tagged.where("single").select("member", "line_no", "text")
-    multi = (
-        tagged.where(~F.col("single"))
-        .groupBy("member", "record_line")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
-        .select(
-            "member",
-            F.col("record_line").alias("line_no"),
-            F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
-        )
-    )
-    return single.unionByName(multi)
 
 
-def _carry_between_blocks(scanned: DataFrame, opener) -> DataFrame:
-    """Attach to each line the quote parity and last record opener carried in from earlier blocks."""
-    blocks = scanned.groupBy("member", "block").agg(
-        (F.sum("odd") % 2).alias("parity"),
-        F.max(opener(0)).alias("last0"),
-        F.max(opener(1)).alias("last1"),
-    )
-    by_block = Window.partitionBy("member").orderBy("block")
-    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.coalesce(F.sum("parity").over(earlier), F.lit(0)) % 2
-    blocks = blocks.withColumn("carry", carry).withColumn(
-        "last", F.when(F.col("carry") == 0, F.col("last0")).otherwise(F.col("last1"))
+def assemble_records(decoded: DataFrame, block_lines: int = BLOCK_LINES, most_bytes: int = MOST_RECORD_BYTES) -> DataFrame:
+    """CSV records: ``member``, ``line_no`` of the first line, ``text`` and ``n_fields``.
+
+    Blank lines outside quotes are skipped.  ``text`` is null for a record that
+    is longer than ``most_bytes`` or whose last quote is never closed.
+    """
+    scanned = _scan(decoded)
+    fields = (F.col("outside") + 1).alias("n_fields")
+    spans = _stored(long_records(scanned, block_lines), "long_records")
+    if spans.isEmpty():
+        return scanned.where("text <> ''").select("member", "line_no", "text", fields)
+    lines = _with_record(scanned, spans)
+    single = lines.where("record_line is null and text <> ''").select("member", "line_no", "text", fields)
+    parts = _stored(lines.where("record_line is not null").drop("odd"), "record_parts")
+    record = ["member", "record_line"]
+    separators = F.when(F.col("line_no") == F.col("record_line"), F.col("outside")).otherwise(F.col("inside"))
+    counted = parts.groupBy(*record).agg(
+        (F.sum(separators) + 1).cast("int").alias("n_fields"),
+        (F.bool_and("closed") & (F.sum(F.octet_length("text") + 1) <= most_bytes)).alias("whole"),
     )
-    blocks = blocks.withColumn("prev_open", F.max("last").over(earlier)).select(
-        "member", "block", "carry", "prev_open"
+    counted = _stored(counted, "record_sizes")
+    gathered = (
+        parts.join(counted.where("whole"), record, "left_semi")
+        .groupBy(*record)
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+        .select(*record, F.array_join(F.col("parts.text"), "\n").alias("text"))
     )
-    return scanned.join(blocks, ["member", "block"])
+    several = counted.join(gathered, record, "left").select("member", F.col("record_line").alias("line_no"), "text", "n_fields")
+    return single.unionByName(several)
 
 
 def split_fields(text: Column) -> Column:
@@ -293,46 +259,30 @@ def split_fields(text: Column) -> Column:
     return F.transform(tokens, field)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """(member, line_no, fields, n_fields) for each record."""
-    fields = split_fields(F.col("text"))
-    return records.select("member", "line_no", "text", fields.alias("fields")).withColumn(
-        "n_fields", F.size("fields")
-    )
-
-
-def member_widths(parsed: DataFrame) -> DataFrame:
+def member_widths(records: DataFrame) -> DataFrame:
     """Per file, the most common field count (ties to the larger count)."""
-    counts = parsed.groupBy("member", "n_fields").agg(F.count(F.lit(1)).alias("n"))
+    counts = records.groupBy("member", "n_fields").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy("member").agg(
         F.max_by("n_fields", F.struct("n", "n_fields")).alias("expected_fields")
     )
 
 
-def with_expected_width(parsed: DataFrame, width: int | None) -> DataFrame:
-    """Attach ``expected_fields``: a fixed width, or each file's most common field count."""
-    if width is not None:
-        return parsed.withColumn("expected_fields", F.lit(width))
-    return parsed.join(member_widths(parsed), "member")
-
-
-def records_of(lines: DataFrame, block_lines: int = BLOCK_LINES, encodings=_COLLECT) -> DataFrame:
-    """Decoded, assembled and tokenised records of the given extract lines."""
-    rows = collect_encodings(lines) if encodings is _COLLECT else encodings
-    single_block = rows is not None and all((r["last_line"] or 0) <= block_lines for r in rows)
-    return parse_records(assemble_records(decode_lines(lines, rows), block_lines, single_block))
-
+def split_by_width(records: DataFrame, width: int | None) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) records: those with the right field count and a text, and all others.
 
-def split_by_width(parsed: DataFrame, width: int | None) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) records: rejected ones have a field count other than the width."""
-    checked = with_expected_width(parsed, width)
-    ok = F.col("n_fields") == F.col("expected_fields")
+    The right count is ``width``, or each file's most common one.
+    """
+    if width is not None:
+        checked = records.withColumn("expected_fields", F.lit(width))
+    else:
+        checked = records.join(_stored(member_widths(records), "file_widths"), "member")
+    ok = (F.col("n_fields") == F.col("expected_fields")) & F.col("text").isNotNull()
     return checked.where(ok), checked.where(~ok)
 
 
 def apply_layout(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Name fields by position; positions past a record's end are null."""
-    return accepted.select(
+    """Split records and name their fields by position; positions past a record's end are null."""
+    return accepted.withColumn("fields", split_fields(F.col("text"))).select(
         "member",
         "line_no",
         *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(columns)],
@@ -340,7 +290,7 @@ def apply_layout(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rejected_view(rejected: DataFrame) -> DataFrame:
-    """Rejected records with their file, first line, field counts and raw text."""
+    """Rejected records with their file, first line, field counts and raw text (see :func:`assemble_records` for nulls)."""
     return rejected.select(
         "member",
         "line_no",
@@ -350,12 +300,13 @@ def rejected_view(rejected: DataFrame) -> DataFrame:
     )
 
 
-# Layout and width of each extract kind; None means each file's most common count.
-LAYOUTS: dict[str, tuple[Sequence[str], int | None]] = {
-    "companies": (COMPANY_COLUMNS, None),
-    "establishments": (ESTABLISHMENT_COLUMNS, len(ESTABLISHMENT_COLUMNS)),
-    "tax_regime": (TAX_REGIME_COLUMNS, len(TAX_REGIME_COLUMNS)),
-    "activities": (ACTIVITY_COLUMNS, len(ACTIVITY_COLUMNS)),
+# Layout, width and encoding of each extract kind.  Without a width, each file's most common field count is
+# right; without an encoding, each file's own is found out.
+LAYOUTS: dict[str, tuple[Sequence[str], int | None, str | None]] = {
+    "companies": (COMPANY_COLUMNS, None, LATIN1),
+    "establishments": (ESTABLISHMENT_COLUMNS, len(ESTABLISHMENT_COLUMNS), None),
+    "tax_regime": (TAX_REGIME_COLUMNS, len(TAX_REGIME_COLUMNS), LATIN1),
+    "activities": (ACTIVITY_COLUMNS, len(ACTIVITY_COLUMNS), LATIN1),
 }
 
 
@@ -367,16 +318,16 @@ def load_extract(lines: DataFrame, kind: str, require: bool = True) -> tuple[Dat
     kind's columns, values exactly as read.
     """
     selected = select_kind(lines, kind)
-    encodings = collect_encodings(selected)
-    if require and encodings is not None and not encodings:
+    if require and selected.isEmpty():
         raise NoMatchingFilesError(f"no extract file matches the {kind} pattern")
-    columns, width = LAYOUTS[kind]
-    accepted, rejected = split_by_width(records_of(selected, encodings=encodings), width)
+    columns, width, encoding = LAYOUTS[kind]
+    decoded = selected.withColumn("text", F.decode("raw", encoding)) if encoding else decode_lines(selected)
+    accepted, rejected = split_by_width(assemble_records(decoded), width)
     return apply_layout(accepted, columns), rejected_view(rejected)
 
 
 def malformed_records(lines: DataFrame) -> DataFrame:
     """Records of any registry extract whose field count differs from their file's most common count."""
     registry_files = lines.where(kind_of(F.col("member")).isNotNull())
-    _, rejected = split_by_width(records_of(registry_files), None)
+    _, rejected = split_by_width(assemble_records(decode_lines(registry_files)), None)
     return rejected_view(rejected)

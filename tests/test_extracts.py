@@ -67,9 +67,9 @@ def test_decoding(spark, dataset):
 def test_loaders(spark, dataset, kind):
     base, expected = dataset
     table, rejected = extracts.load_extract(Inputs(spark, base).extract_lines, kind, require=kind != "activities")
-    columns, width = extracts.LAYOUTS[kind]
+    columns, width, encoding = extracts.LAYOUTS[kind]
     want_ok, want_bad = set(), set()
-    for member, (_, _, records) in expected.items():
+    for member, (found, _, records) in expected.items():
         chosen = {
             "companies": "EMPRECSV" in member,
             "establishments": "ESTABELE" in member,
@@ -80,6 +80,8 @@ def test_loaders(spark, dataset, kind):
             continue
         w = width or max(Counter(len(f) for _, f in records).items(), key=lambda kv: (kv[1], kv[0]))[0]
         for line_no, fields in records:
+            if encoding == "ISO-8859-1" and found == "UTF-8":
+                fields = [f and f.encode().decode("latin-1") for f in fields]
             if len(fields) == w:
                 padded = fields + [None] * (len(columns) - len(fields))
                 want_ok.add((member, line_no, *padded[: len(columns)]))
@@ -190,22 +192,41 @@ def test_store_extract_and_quarantine(spark, sf001, tmp_path):
     assert stored.count() == n and "text" in stored.columns
 
 
-def test_many_files_join_their_encodings(spark, odd, monkeypatch):
+def test_many_files_join_their_encodings(spark, odd):
     lines = Inputs(spark, odd).extract_lines
-    literal = sorted(tuple(r) for r in extracts.decode_lines(lines).collect())
-    monkeypatch.setattr(extracts, "MAX_LITERAL_FILES", 2)
-    assert extracts.collect_encodings(lines) is None
+    small = sorted(tuple(r) for r in extracts.decode_lines(lines).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     joined = sorted(tuple(r) for r in extracts.decode_lines(lines).collect())
-    assert joined == literal
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joined == small
 
 
-def test_two_level_scan_matches_single_block_scan(spark, sf001):
-    lines = Inputs(spark, sf001).extract_lines
-    rows = extracts.collect_encodings(lines)
-    decoded = extracts.decode_lines(lines, rows)
-    single = sorted(tuple(r) for r in extracts.assemble_records(decoded, single_block=True).collect())
+def test_quotes_are_counted_across_blocks(spark, sf001):
+    decoded = extracts.decode_lines(Inputs(spark, sf001).extract_lines)
+    whole = sorted(tuple(r) for r in extracts.assemble_records(decoded).collect())
     blocked = sorted(tuple(r) for r in extracts.assemble_records(decoded, block_lines=64).collect())
-    assert single == blocked
+    assert whole == blocked
+
+
+def test_unclosed_quote_rejects_the_rest_of_its_file_only(spark):
+    # made-up records; the third line of the first file lacks a quote
+    text = ['"1";"a"', '"2";"b\n', 'c"', '"3";"d', *[f'"{k}";"x"' for k in range(4, 1000)]]
+    rows = [("a.zip", name, i, bytearray(t.encode())) for name in ("X.CNAECSV", "Y.CNAECSV") for i, t in enumerate(text, 1) if name[0] == "X" or i != 4]
+    lines = spark.createDataFrame(rows, "archive string, member string, line_no long, raw binary")
+    table, rejected = extracts.load_extract(lines, "activities")
+    accepted = sorted((r.member[0], r.code) for r in table.collect())
+    assert accepted == sorted([("X", "1"), ("X", "2"), ("Y", "1"), ("Y", "2"), *[("Y", str(k)) for k in range(4, 1000)]])
+    assert [(r.member[0], r.line_no, r.text) for r in rejected.collect()] == [("X", 4, None)]
+    # No step collects the lines behind the open quote.
+    parts = extracts.assemble_records(lines.withColumn("text", lines["raw"].cast("string")), most_bytes=8)
+    assert {(r.member[0], r.line_no): r.text for r in parts.collect() if r.line_no in (2, 4)} == {("X", 2): None, ("Y", 2): None, ("X", 4): None}
+
+
+def test_companies_are_read_as_latin1(spark):
+    # made-up record in UTF-8, which the publisher's layout does not allow for
+    rows = [("a.zip", "K.EMPRECSV", 1, bytearray('"1";"AÇÃO";"2135";"50";"1,00";"01";""'.encode()))]
+    table, _ = extracts.load_extract(spark.createDataFrame(rows, "archive string, member string, line_no long, raw binary"), "companies")
+    assert table.first().legal_name == "AÇÃO".encode().decode("latin-1")
 
 
 def test_very_long_field_loads(spark):
