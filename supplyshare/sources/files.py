@@ -1,97 +1,102 @@
 """Registry extract files on shared storage: discovery by name, line reading and CSV loading.
 
-Two ways to load extract files:
+Everything goes through Spark's own file readers, so any store that Spark
+reaches will do.  Two ways to load extract files:
 
 * :func:`load_extract_files` finds the files of one kind by name pattern, reads
-  them as extract lines (one partition per file, streamed) and parses them with
-  :mod:`supplyshare.sources.extracts`: per-file encoding detection, quoted line
-  breaks, malformed records set apart.  Files of different widths are mapped
-  by position, with null where a file has fewer columns.
+  them as extract lines and parses them with :mod:`supplyshare.sources.extracts`:
+  quoted line breaks, malformed records set apart.  Large files are read by
+  several tasks.  Files of different widths are mapped by position, with null
+  where a file has fewer columns.
 * :func:`read_csv_extract` uses Spark's CSV reader for files known to share
-  one single-byte or UTF-8 encoding.  It is splittable (unless quoted line
-  breaks require ``multiline``) and runs entirely in the JVM; malformed rows are
-  caught through the corrupt-record column after staging to Parquet.
+  one single-byte or UTF-8 encoding.  Malformed rows are caught through the
+  corrupt-record column after staging to Parquet.
 """
 
 from __future__ import annotations
 
-import glob
-import json
-import os
-import sys
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from supplyshare.session import scratch_path
 from supplyshare.sources import extracts
-from supplyshare.sources.archives import _split_lines
 from supplyshare.tables import ACTIVITY_COLUMNS, text_schema
 
 CORRUPT = "_corrupt_record"
 
 
-def find_shards(folder: str, pattern: str, ignore_case: bool = False, exclude_suffix: str | None = None) -> list[str]:
+def find_shards(spark: SparkSession, folder: str, pattern: str, ignore_case: bool = False, exclude_suffix: str | None = None) -> list[str]:
     """Files under ``folder`` whose name contains ``pattern``; no match is an error."""
-    names = sorted(glob.glob(os.path.join(folder, "**", "*"), recursive=True))
-    files = [n for n in names if os.path.isfile(n)]
-    base = (lambda n: os.path.basename(n).upper()) if ignore_case else os.path.basename
-    wanted = pattern.upper() if ignore_case else pattern
-    found = [n for n in files if wanted in base(n) and not (exclude_suffix and n.endswith(exclude_suffix))]
+    files = map(unquote, spark.read.option("recursiveFileLookup", True).text(folder).inputFiles())
+    fold = str.upper if ignore_case else str
+    found = [f for f in files if fold(pattern) in fold(f.rsplit("/", 1)[-1]) and not (exclude_suffix and f.endswith(exclude_suffix))]
     if not found:
         raise extracts.NoMatchingFilesError(f"no file under {folder} matches {pattern!r}")
-    return found
+    return sorted(found)
 
 
-class FileLinesReader(DataSourceReader):
-    def __init__(self, options):
-        self.paths = json.loads(options["paths"])
+def _path_part(pattern: str) -> Column:
+    """A part of the column ``path``, which Spark lists in percent encoding with plain plus signs."""
+    return F.url_decode(F.replace(F.regexp_extract("path", pattern, 1), F.lit("+"), F.lit("%2B")))
 
-    def partitions(self) -> Sequence[InputPartition]:
-        return [InputPartition(p) for p in self.paths]
 
-    def read(self, partition: InputPartition):
-        path = partition.value
-        folder = os.path.basename(os.path.dirname(path))
-        with open(path, "rb") as stream:
-            for n, line in enumerate(_split_lines(stream), start=1):
-                yield (folder, os.path.basename(path), n, line)
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> tuple[DataFrame, DataFrame]:
+    """(lines, splits): extract lines numbered through each file, and the files' first bytes by split.
 
-
-class FileLinesSource(DataSource):
-    """``spark.read.format("file_lines").option("paths", json_list).load()``: files as extract lines."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "file_lines"
-
-    def schema(self) -> str:
-        return "archive string, member string, line_no bigint, raw binary"
-
-    def reader(self, schema) -> DataSourceReader:
-        return FileLinesReader(self.options)
-
-
-# Executors unpickle the source by value, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    Spark reads a large file in splits that know where they start but not at
+    which line.  A first pass counts the lines of every split; a line's number
+    is its place in the split plus the lines of the splits before.  Both passes
+    cut the same files in the same way.
+    """
+    text = spark.read.option("lineSep", "\n").option("encoding", encoding).text(list(paths))
+    rows = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").cast("binary").alias("raw"),
+    )
+    counts = rows.groupBy("path", "split").agg(
+        F.min("row").alias("first_row"), F.count(F.lit(1)).alias("n"), F.hex(F.min_by(F.substring("raw", 1, 2), "row")).alias("head")
+    )
+    stored = scratch_path(spark, "file_splits")
+    counts.write.parquet(stored)
+    splits = spark.read.parquet(stored)
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("path", "split", "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    end = "\r".encode(encoding)
+    raw = F.when(F.substring("raw", -len(end), len(end)) == F.lit(end), F.expr(f"substring(raw, 1, octet_length(raw) - {len(end)})")).otherwise(F.col("raw"))
+    lines = rows.join(starts, ["path", "split"]).select(
+        _path_part("([^/]*)/[^/]*$").alias("archive"), _path_part("([^/]*)$").alias("member"), (F.col("row") - F.col("first_row") + F.col("before") + 1).alias("line_no"), raw.alias("raw")
+    )
+    return lines, splits
 
 
 def read_file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Extract lines of plain files (one partition per file)."""
-    spark.dataSource.register(FileLinesSource)
-    return spark.read.format("file_lines").option("paths", json.dumps(list(paths))).load()
+    """Extract lines of plain files: ``archive`` (the folder's name), ``member`` (the file's), ``line_no`` and ``raw``.
+
+    Lines end in a line feed, after which a carriage return is dropped too.  Files
+    that start with a UTF-16LE byte-order mark are read again as such.
+    """
+    lines, splits = _numbered_lines(spark, paths, "UTF-8")
+    heads = {unquote(r["path"]): r["head"] for r in splits.where("split = 0").select("path", "head").collect()}
+    wide = [path for path, head in heads.items() if head == "FFFE"]
+    if not wide:
+        return lines
+    lines, _ = _numbered_lines(spark, wide, "UTF-16LE")
+    others = [path for path in heads if path not in wide]
+    return lines.unionByName(_numbered_lines(spark, others, "UTF-8")[0]) if others else lines
 
 
 def load_extract_files(spark: SparkSession, folder: str, kind: str) -> tuple[DataFrame, DataFrame]:
     """(table, rejected) for one extract kind from the files under ``folder``."""
     if kind == "activities":
-        paths = find_shards(folder, extracts.LOOKUP_PATTERN, ignore_case=True, exclude_suffix=".zip")
+        paths = find_shards(spark, folder, extracts.LOOKUP_PATTERN, ignore_case=True, exclude_suffix=".zip")
     else:
-        paths = find_shards(folder, extracts.KIND_PATTERNS[kind])
+        paths = find_shards(spark, folder, extracts.KIND_PATTERNS[kind])
     return extracts.load_extract(read_file_lines(spark, paths), kind)
 
 

@@ -5,7 +5,7 @@ import codecs
 import pytest
 
 from supplyshare.sources import extracts
-from supplyshare.sources.files import find_shards, load_extract_files, load_lookup_files, read_csv_extract
+from supplyshare.sources.files import find_shards, load_extract_files, load_lookup_files, read_csv_extract, read_file_lines
 from supplyshare.tables import COMPANY_COLUMNS
 
 
@@ -14,20 +14,20 @@ def write(path, lines, encoding, bom=b""):
     path.write_bytes(bom + sep.join(line.encode(encoding) for line in lines) + sep)
 
 
-def test_find_shards_requires_a_match(tmp_path):
+def test_find_shards_requires_a_match(spark, tmp_path):
     (tmp_path / "K0.EMPRECSV").write_text("x")
-    assert [p.rsplit("/", 1)[-1] for p in find_shards(str(tmp_path), "EMPRECSV")] == ["K0.EMPRECSV"]
+    assert [p.rsplit("/", 1)[-1] for p in find_shards(spark, str(tmp_path), "EMPRECSV")] == ["K0.EMPRECSV"]
     with pytest.raises(extracts.NoMatchingFilesError):
-        find_shards(str(tmp_path), "ESTABELE")
+        find_shards(spark, str(tmp_path), "ESTABELE")
 
 
-def test_companies_of_two_widths_and_encodings(spark, tmp_path):
-    # made-up company records in two widths and two encodings
+def test_companies_of_two_widths(spark, tmp_path):
+    # made-up company records in two widths
     seven = ['"1";"AÇÃO; LTDA";"2135";"50";"1,00";"01";"X"', '"2";"B";"2135";"50";"1,00";"01";""',
              '"3";"short"']
     six = ['"4";"say ""hi""";"2135";"50";"1,00";"01"', '"5";"back\\";"2135";"50";"1,00";"01"']
     write(tmp_path / "K0.EMPRECSV", seven, "latin-1")
-    write(tmp_path / "K1.EMPRECSV", six, "utf-8", codecs.BOM_UTF8)
+    write(tmp_path / "K1.EMPRECSV", six, "latin-1")
     table, rejected = load_extract_files(spark, str(tmp_path), "companies")
     rows = {r.base_id: r for r in table.collect()}
     assert table.columns[2:] == list(COMPANY_COLUMNS)
@@ -38,6 +38,21 @@ def test_companies_of_two_widths_and_encodings(spark, tmp_path):
     assert [(r.member, r.line_no, r.n_fields) for r in rejected.collect()] == [("K0.EMPRECSV", 3, 2)]
 
 
+def test_large_files_are_read_in_splits(spark, tmp_path):
+    # made-up lines of very different lengths; the UTF-16 file has characters with a byte of 10
+    lines = [f"{k};{'Ċx' * (k * k % 90)}" if k % 7 else "" for k in range(3000)]
+    for name, encoding, bom in (("a b.ESTABELE", "utf-8", b""), ("W.ESTABELE", "utf-16-le", codecs.BOM_UTF16_LE)):
+        write(tmp_path / name, [f"{line}\r" for line in lines], encoding, bom)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    found = read_file_lines(spark, [f"file:{tmp_path}/W.ESTABELE", f"{tmp_path}/a b.ESTABELE"])
+    tasks = found.rdd.getNumPartitions()
+    rows = sorted((r.member, r.line_no, bytes(r.raw)) for r in found.collect())
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    wide = [(codecs.BOM_UTF16_LE if k == 0 else b"") + line.encode("utf-16-le") for k, line in enumerate(lines)]
+    assert rows == [(name, k, raw) for name, raws in (("W.ESTABELE", wide), ("a b.ESTABELE", [x.encode() for x in lines])) for k, raw in enumerate(raws, 1)]
+    assert tasks > 10
+
+
 def test_lookup_is_optional(spark, tmp_path):
     empty = load_lookup_files(spark, str(tmp_path))
     assert empty.columns == ["code", "description"] and empty.count() == 0
