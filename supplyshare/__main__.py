@@ -2,7 +2,8 @@
 
 Runs a full refresh (registry, eligible and matched contracts, KPI tables)
 from the input tables under INPUTS into a new snapshot under OUTPUT and prints
-its manifest.  Meant to be called by an outside scheduler, for example once a
+its manifest.  With ``--from-raw``, INPUTS holds the raw extract lines and feed
+responses instead.  Meant to be called by an outside scheduler, for example once a
 month after a new registry release; with ``--master`` unset it runs on the
 session the environment provides (``spark-submit``) or locally.
 """
@@ -14,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from supplyshare.plans.refresh import MANIFEST, run_refresh
+from supplyshare.plans.refresh import MANIFEST, run_refresh, run_refresh_from_raw
 from supplyshare.session import configure
 
 
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="rebuild every table into a new snapshot")
     refresh.add_argument("inputs", help="folder holding the input tables")
     refresh.add_argument("output", help="snapshot root on shared storage")
+    refresh.add_argument("--from-raw", action="store_true", help="load extract_lines and feed_pages first")
     refresh.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -33,9 +35,10 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.master(args.master)
     spark = configure(existing or builder.getOrCreate())
     try:
-        snap = run_refresh(spark, args.inputs, args.output)
+        run = run_refresh_from_raw if args.from_raw else run_refresh
+        snap = run(spark, args.inputs, args.output)
         for row in snap.read(MANIFEST).collect():
-            print(f"{row.table_name}\t{row.row_count}")
+            print(*row, sep="\t")
         print(f"snapshot\t{snap.folder}")
     finally:
         if existing is None:

@@ -1,5 +1,8 @@
 """Refresh: rebuild every table from the inputs and publish them as one snapshot.
 
+:func:`run_refresh` starts from input tables, :func:`run_refresh_from_raw` from the
+raw registry extract lines and the logged responses of the contract feed.
+
 The run writes the registry, eligible and matched tables and the five KPI
 tables into a new run folder, reading each stored stage back for the next one
 (so every stage is computed once and lineage stays short), then writes a
@@ -18,8 +21,10 @@ from supplyshare.operators.contracts import ELIGIBLE_COLUMNS, eligible_rows
 from supplyshare.operators.matching import MATCHED_COLUMNS, as_totals, match_rows, match_weights
 from supplyshare.operators.registry import registry_preview, registry_top_states
 from supplyshare.plans.stages import MATCH_INPUTS, Stages
-from supplyshare.session import work_dir
+from supplyshare.session import configure, work_dir
+from supplyshare.sources import extracts, feed
 from supplyshare.sources.storage import Snapshot
+from supplyshare.tables import CONTRACT_SCHEMA, Inputs
 
 TABLES = (
     "registry",
@@ -32,6 +37,9 @@ TABLES = (
     "kpi_daily_series",
 )
 
+# Tables that a run from raw inputs loads first.
+LOADED_TABLES = ("companies", "establishments", "tax_regime", "activities", "contracts")
+
 MANIFEST = "manifest"
 
 
@@ -46,17 +54,59 @@ def run_refresh(
     ``contracts`` replaces the stored contract table when given (for example
     the output of a fresh feed collection).  Returns the committed snapshot.
     """
-    stages = Stages(spark, inputs_dir).require(*MATCH_INPUTS)
-    inputs = stages.inputs
+    stages = Stages(spark, inputs_dir, tables={"contracts": contracts} if contracts is not None else None).require(*MATCH_INPUTS)
     snap = Snapshot(spark, output_root)
-    source = contracts if contracts is not None else inputs.contracts
+    counts = _write_analysis(snap, stages)
+    manifest = spark.createDataFrame([(t, counts[t]) for t in TABLES], "table_name string, row_count bigint")
+    snap.write(manifest.coalesce(1), MANIFEST)
+    snap.commit()
+    return snap
+
+
+def run_refresh_from_raw(spark: SparkSession, raw_dir: str, output_root: str) -> Snapshot:
+    """Load the raw extract files and feed responses, and rebuild all tables from them in one snapshot.
+
+    ``raw_dir`` holds ``extract_lines`` and ``feed_pages``.  The snapshot has the
+    loaded tables next to the analysis, and malformed records in tables of their
+    own (``rejected_companies``, ...).  Its manifest has the number of rows and of
+    rejected records of each table.  Without any companies, establishments or
+    tax-regime file the run fails; the activity lookup is optional.
+    """
+    raw = Inputs(configure(spark), raw_dir).require("extract_lines", "feed_pages")
+    snap = Snapshot(spark, output_root)
+
+    def load(kind: str) -> tuple[int, int]:
+        table, rejected = extracts.load_extract(raw.extract_lines, kind, require=kind != "activities")
+        columns = extracts.LAYOUTS[kind][0]
+        return snap.write(table.select(*columns), kind), snap.write(rejected, f"rejected_{kind}")
+
+    def land() -> tuple[int, int]:
+        records = feed.landed_records(raw.feed_pages).select(*feed.KEY, *CONTRACT_SCHEMA.names)
+        return snap.write(records, "contracts"), 0
+
+    with ThreadPoolExecutor(max_workers=len(LOADED_TABLES)) as pool:
+        jobs = {name: pool.submit(land) if name == "contracts" else pool.submit(load, name) for name in LOADED_TABLES}
+        loaded = {name: job.result() for name, job in jobs.items()}
+
+    stages = Stages(spark, snap.folder, tables={name: snap.read(name) for name in LOADED_TABLES})
+    counts = loaded | {name: (n, 0) for name, n in _write_analysis(snap, stages).items()}
+    rows = [(name, *counts[name]) for name in (*LOADED_TABLES, *TABLES)]
+    manifest = spark.createDataFrame(rows, "table_name string, row_count bigint, rejected bigint")
+    snap.write(manifest.coalesce(1), MANIFEST)
+    snap.commit()
+    return snap
+
+
+def _write_analysis(snap: Snapshot, stages: Stages) -> dict[str, int]:
+    """Write the registry, contract and KPI tables of a snapshot; returns their row counts."""
+    inputs = stages.inputs
 
     # Registry and eligible contracts do not depend on each other: write both at once.
     counts = _write_all(
         snap,
         {
             "registry": (stages.registry, {"cluster_by": "tax_id"}),
-            "eligible": (eligible_rows(source).select(*ELIGIBLE_COLUMNS), {}),
+            "eligible": (eligible_rows(inputs.contracts).select(*ELIGIBLE_COLUMNS), {}),
         },
     )
     registry, eligible = snap.read("registry"), snap.read("eligible")
@@ -67,7 +117,7 @@ def run_refresh(
 
     # The KPI tables read the stored stages and are independent small jobs: run them concurrently.
     weights = match_weights(registry, inputs.activities)
-    counts |= _write_all(
+    return counts | _write_all(
         snap,
         {
             "kpi_participation": (kpis.participation(eligible, weights), {}),
@@ -78,11 +128,6 @@ def run_refresh(
         },
     )
 
-    manifest = spark.createDataFrame([(t, counts[t]) for t in TABLES], "table_name string, row_count bigint")
-    snap.write(manifest.coalesce(1), MANIFEST)
-    snap.commit()
-    return snap
-
 
 def _write_all(snap: Snapshot, tables: dict[str, tuple[DataFrame, dict]]) -> dict[str, int]:
     """Write several tables as concurrent Spark jobs; any failure is raised after all have stopped."""
@@ -97,6 +142,12 @@ def refresh_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return snap.read(MANIFEST)
 
 
+def refresh_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run everything from the raw extract files and feed responses; returns rows and rejected records of every table."""
+    snap = run_refresh_from_raw(spark, base_dir, f"{work_dir(spark)}/refresh_from_raw")
+    return snap.read(MANIFEST)
+
+
 def registry_report(snap: Snapshot, k: int = 10, sample: int = 5) -> dict:
     """Row count, top states and a small ordered sample of a snapshot's registry, for inspection."""
     registry = snap.read("registry")

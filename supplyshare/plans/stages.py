@@ -29,11 +29,14 @@ SUPPLIER_COLUMNS = ("state", "municipality", "legal_name")
 
 
 class Stages:
-    """``release`` is the suffix of the registry tables to use: none, or :data:`LATER` for the next release."""
+    """``release`` is the suffix of the registry tables to use: none, or :data:`LATER` for the next release.
 
-    def __init__(self, spark: SparkSession, base_dir: str, release: str = ""):
+    ``tables`` are used instead of the stored ones of the same names.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, release: str = "", tables: dict[str, DataFrame] | None = None):
         self.spark = configure(spark)
-        self.inputs = Inputs(spark, base_dir)
+        self.inputs = Inputs(spark, base_dir, tables)
         self.release = release
 
     def require(self, *names: str) -> Stages:

@@ -192,15 +192,16 @@ class Inputs:
 
     ``Inputs(spark, base).contracts`` is a DataFrame over
     ``<base>/contracts.parquet``; nothing is read until an action runs.
+    ``tables`` are used instead of the stored ones of the same names.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def require(self, *names: str) -> Inputs:
-        require_tables(self.spark, self.base_dir, names)
+        require_tables(self.spark, self.base_dir, [n for n in names if n not in self._tables])
         return self
 
     def table(self, name: str) -> DataFrame:
