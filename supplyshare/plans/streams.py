@@ -53,7 +53,7 @@ def stream_participation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_upsert_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current-state contract table kept by merging each micro-batch."""
+    """The current contracts, from the revisions that each micro-batch added."""
     Inputs(spark, base_dir).require("contracts")
     folder = scratch_path(spark, "stream_upsert_contracts")
     _run(jobs.start_upsert(spark, table_path(base_dir, "contracts"), f"{folder}/out", f"{folder}/checkpoint"))

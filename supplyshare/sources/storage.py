@@ -129,6 +129,12 @@ def _complete_log(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
+def completed_runs(spark: SparkSession, root: str) -> set[str]:
+    """The ids of all complete runs under ``root``."""
+    log = _complete_log(spark, root)
+    return {r["value"] for r in log.collect()} if log is not None else set()
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
     """The most recent complete snapshot under ``root``, or None.
 

@@ -12,8 +12,8 @@ records.
   table), so each record adds its weight to the matched side without any
   matched rows being built.  No watermark is set: a late record updates its
   own day, and no day is ever closed (state grows with calendar days only).
-* :func:`start_upsert` merges each batch into a current-state table keyed by
-  contract control number, the latest revision winning.
+* :func:`start_upsert` adds each batch to a log of contract revisions, from which
+  the current contracts are read, the latest revision winning.
 * :func:`start_feed_collection` parses feed responses as they arrive and lands
   each record once, de-duplicating on (collector, day, offset) in state.
 """
@@ -137,11 +137,12 @@ def start_upsert(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge arriving contract records into the current-state table, latest revision winning."""
+    """Merge arriving contract records into the log of revisions, each file once (see :mod:`~supplyshare.streaming.versions`)."""
     contracts = read_stream(spark, contracts_path, CONTRACT_SCHEMA, max_files_per_trigger)
+    contracts = contracts.select("*", F.col("_metadata.file_path").alias(versions.ORIGIN))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions.merge_batch(batch.sparkSession, batch, output_root, batch_id, source=checkpoint)
+        versions.merge_batch(batch.sparkSession, batch, output_root)
 
     writer = contracts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,17 +1,17 @@
-"""Current-state table of contracts keyed by control number, the latest revision winning.
-
-The stored state keeps one row per (control number, revision time) with its
-copy count and the revision's fields, so merging a batch needs only a union
-and a re-aggregation: a revision seen again adds copies, a new revision adds
-a version, and an older revision arriving late never displaces a newer one
-(the current row is always the greatest revision time).  Each merge writes a
-new state run under a snapshot root and commits it last; a batch id that is
-already committed is skipped, so applying the same batch twice changes
-nothing and a restart resumes from the last committed state.
-
-Each merge rewrites the state, which is one row per revision; for very large
-histories, a table format with in-place MERGE would rewrite only the touched
-files.
+"""Current contracts by control number, kept as an append-only log of revisions.
+
+Each merge adds one run under a snapshot root: the revisions of its own
+records, one row per (control number, revision time) with the number of
+copies, and the *origins* of the records, such as the files they arrived in.
+Nothing written before is touched.  Readers combine the runs: a revision seen
+again adds copies, a new one adds a version, and an older one that arrives late
+never displaces a newer one.
+
+An origin is merged once, whoever delivers it, so a batch that is replayed, or
+a stream that starts over with a new checkpoint, changes nothing.
+
+:func:`compact` is a job of its own that sums up all runs so far in one.  It can
+run next to merges: runs that are added meanwhile stay in the log.
 """
 
 from __future__ import annotations
@@ -19,45 +19,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyshare.sources.storage import Snapshot, latest_snapshot
+from supplyshare.session import run_id
+from supplyshare.sources.storage import Snapshot, completed_runs
+
+REVISIONS = "revisions"
+ORIGINS = "origins"
+# The runs that a compacted one stands for.
+COVERED = "covered"
+COMPACTED = "compacted"
 
-STATE = "versions"
-# The last batch merged from each source.
-APPLIED = "applied"
 KEY = "numeroControlePNCP"
 REVISION = "dataAtualizacao"
+ORIGIN = "origin"
 
 
-
-def _row():
-    return F.struct("sequencialContrato", REVISION, "valorGlobal", "dataPublicacaoPncp")
-
-
-def batch_versions(contracts: DataFrame) -> DataFrame:
+def batch_revisions(contracts: DataFrame) -> DataFrame:
     """One row per (control number, revision time) of a batch, with its copy count."""
-    return contracts.groupBy(KEY, REVISION).agg(
-        F.count(F.lit(1)).alias("copies"), F.first(_row()).alias("row")
-    )
+    row = F.struct("sequencialContrato", REVISION, "valorGlobal", "dataPublicacaoPncp")
+    return contracts.groupBy(KEY, REVISION).agg(F.count(F.lit(1)).alias("copies"), F.first(row).alias("row"))
 
 
-def combine(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a batch's revisions to the stored ones."""
-    incoming = batch_versions(batch)
-    if state is None:
-        return incoming
-    return (
-        state.unionByName(incoming)
-        .groupBy(KEY, REVISION)
-        .agg(F.sum("copies").cast("bigint").alias("copies"), F.first("row").alias("row"))
-    )
+def combined(revisions: DataFrame) -> DataFrame:
+    """Revisions of several runs as those of one."""
+    return revisions.groupBy(KEY, REVISION).agg(F.sum("copies").alias("copies"), F.first("row").alias("row"))
 
 
-def current_rows(state: DataFrame) -> DataFrame:
+def current_rows(revisions: DataFrame) -> DataFrame:
     """One row per control number from its latest revision, with version and copy counts."""
-    return state.groupBy(KEY).agg(
+    return revisions.groupBy(KEY).agg(
         F.max_by("row", REVISION).alias("row"),
         F.count(F.lit(1)).alias("versions"),
-        F.sum("copies").cast("bigint").alias("copies"),
+        F.sum("copies").alias("copies"),
     ).select(
         KEY,
         "row.sequencialContrato",
@@ -69,32 +61,59 @@ def current_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def _batch_name(batch_id: int | str) -> str:
-    return f"{batch_id:012d}" if isinstance(batch_id, int) else str(batch_id)
+def live_runs(spark: SparkSession, root: str) -> list[Snapshot]:
+    """The runs that together hold every revision: the last compacted one, and those it doesn't cover."""
+    runs = completed_runs(spark, root)
+    compacted = max((r for r in runs if r.endswith(COMPACTED)), default=None)
+    covered = set()
+    if compacted:
+        covered = {r["run"] for r in Snapshot(spark, root, run=compacted).read(COVERED).collect()}
+    return [Snapshot(spark, root, run=r) for r in sorted(runs - covered)]
+
 
+def _read(runs: list[Snapshot], table: str) -> DataFrame:
+    return runs[0].spark.read.parquet(*[run.path(table) for run in runs])
 
-def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int | str, source: str = "") -> bool:
-    """Merge one batch into the state under ``root``; returns False when the batch was already applied.
 
-    ``source`` tells apart feeds that number their batches on their own, such
-    as the checkpoints of streams.  Within a source, batch ids must increase
-    (micro-batch ids, or sortable names such as a landing date); an id at or
-    below the source's last committed one is skipped.
+def merge_batch(spark: SparkSession, batch: DataFrame, root: str, origin: str | None = None) -> bool:
+    """Add a batch of contract records to the log under ``root``; False if all of it was there already.
+
+    Records come with a column ``origin`` that tells where they arrived;
+    ``origin`` names that of the whole batch if they don't.  Records of origins
+    that are in the log are left out, so an origin must be merged as a whole.
     """
-    name = _batch_name(batch_id)
-    previous = latest_snapshot(spark, root)
-    applied = {r["source"]: r["batch"] for r in previous.read(APPLIED).collect()} if previous is not None else {}
-    if source in applied and name <= applied[source]:
-        return False
-    state = previous.read(STATE) if previous is not None else None
+    if origin is not None:
+        batch = batch.withColumn(ORIGIN, F.lit(origin))
+    origins = batch.select(ORIGIN).distinct()
+    runs = live_runs(spark, root)
+    if runs:
+        origins = origins.join(_read(runs, ORIGINS), ORIGIN, "left_anti")
     snap = Snapshot(spark, root)
-    snap.write(combine(state, batch), STATE)
-    snap.write(spark.createDataFrame(list((applied | {source: name}).items()), "source string, batch string"), APPLIED)
+    if not snap.write(origins, ORIGINS):
+        return False
+    snap.write(batch_revisions(batch.join(snap.read(ORIGINS), ORIGIN, "left_semi")), REVISIONS)
     snap.commit()
     return True
 
 
+def compact(spark: SparkSession, root: str) -> None:
+    """Sum up all runs of the log in one, sorted by control number; no result changes."""
+    runs = live_runs(spark, root)
+    if len(runs) < 2:
+        return
+    snap = Snapshot(spark, root, run=f"{run_id()}.{COMPACTED}")
+    snap.write(combined(_read(runs, REVISIONS)), REVISIONS, cluster_by=KEY)
+    snap.write(_read(runs, ORIGINS), ORIGINS)
+    earlier = [(run.run,) for run in runs]
+    covered = spark.createDataFrame(earlier, "run string")
+    for run in runs:
+        if run.run.endswith(COMPACTED):
+            covered = covered.union(run.read(COVERED))
+    snap.write(covered.coalesce(1), COVERED)
+    snap.commit()
+
+
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current-state table under ``root`` (None before the first merge)."""
-    snap = latest_snapshot(spark, root)
-    return current_rows(snap.read(STATE)) if snap is not None else None
+    """The current contracts under ``root`` (None before the first merge)."""
+    runs = live_runs(spark, root)
+    return current_rows(combined(_read(runs, REVISIONS))) if runs else None

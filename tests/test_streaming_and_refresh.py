@@ -58,17 +58,22 @@ def test_upsert_stream_and_idempotent_merge(spark, odd):
     landing, folder = split_contracts(spark, odd, parts=3)
     run(jobs.start_upsert(spark, landing, f"{folder}/out", f"{folder}/ck", max_files_per_trigger=1))
     oracle.compare(versions.current_table(spark, f"{folder}/out"), sql.UPSERT_CONTRACT_VERSIONS, odd)
-    batch = spark.read.parquet(landing).limit(10)
-    assert versions.merge_batch(spark, batch, f"{folder}/out", 0, source=f"{folder}/ck") is False
+    batch = spark.read.parquet(landing).select("*", F.col("_metadata.file_path").alias("origin"))
+    assert versions.merge_batch(spark, batch, f"{folder}/out") is False
+    assert len(versions.live_runs(spark, f"{folder}/out")) == 3
+    versions.compact(spark, f"{folder}/out")
+    assert len(versions.live_runs(spark, f"{folder}/out")) == 1
+    oracle.compare(versions.current_table(spark, f"{folder}/out"), sql.UPSERT_CONTRACT_VERSIONS, odd)
 
 
-def test_new_checkpoints_lose_no_records(spark, odd):
+def test_new_checkpoints_neither_lose_nor_double_records(spark, odd):
     landing, folder = split_contracts(spark, odd, parts=1)
     weights = spark.createDataFrame([], "tax_id string, weight long")
     for checkpoint in ("first", "second"):
         run(jobs.start_upsert(spark, landing, f"{folder}/out", f"{folder}/{checkpoint}"))
         run(jobs.start_participation(spark, landing, weights, f"{folder}/share", f"{folder}/share-{checkpoint}"))
         if checkpoint == "first":
+            copies = versions.current_table(spark, f"{folder}/out").agg(F.sum("copies")).first()[0]
             before = jobs.current_result(spark, f"{folder}/share").first()
             # a made-up contract that arrives before the stream gets its new checkpoint
             row = spark.read.schema(CONTRACT_SCHEMA).parquet(landing).where("niFornecedor is not null and tipoPessoa = 'PJ'").first().asDict()
@@ -76,6 +81,7 @@ def test_new_checkpoints_lose_no_records(spark, odd):
             spark.createDataFrame([tuple(new[f.name] for f in CONTRACT_SCHEMA)], CONTRACT_SCHEMA).write.mode("append").parquet(landing)
     current = versions.current_table(spark, f"{folder}/out")
     assert current.where("numeroControlePNCP = 'made-up-1-000001/2026'").count() == 1
+    assert current.agg(F.sum("copies")).first()[0] == copies + 1
     assert jobs.current_result(spark, f"{folder}/share").first() != before
 
 
@@ -146,13 +152,24 @@ def test_merge_keeps_the_latest_revision_and_ignores_repeats(spark, tmp_path):
     old = contract("1", control="C-1", updated="2026-03-01T00:00:00", value="10.00")
     new = contract("1", control="C-1", updated="2026-04-01T00:00:00", value="20.00")
 
-    assert versions.merge_batch(spark, spark.createDataFrame([new], CONTRACT_SCHEMA), root, "2026-04")
-    assert versions.merge_batch(spark, spark.createDataFrame([old, old], CONTRACT_SCHEMA), root, "2026-05")
-    assert not versions.merge_batch(spark, spark.createDataFrame([old], CONTRACT_SCHEMA), root, "2026-05")
-    row = versions.current_table(spark, root).collect()[0]
-    assert (row.dataAtualizacao, str(row.valorGlobal), row.versions, row.copies) == (
-        "2026-04-01T00:00:00", "20.0000", 2, 3
-    )
+    def merge(rows, origin):
+        return versions.merge_batch(spark, spark.createDataFrame(rows, CONTRACT_SCHEMA), root, origin)
+
+    def current():
+        row = versions.current_table(spark, root).first()
+        return row.dataAtualizacao, str(row.valorGlobal), row.versions, row.copies
+
+    assert versions.current_table(spark, root) is None
+    assert merge([new], "2026-04") and merge([old, old], "2026-05")
+    assert not merge([old], "2026-05")
+    assert current() == ("2026-04-01T00:00:00", "20.0000", 2, 3)
+    versions.compact(spark, root)
+    assert current() == ("2026-04-01T00:00:00", "20.0000", 2, 3)
+    # Origins stay known after compaction, and merges go on from there.
+    assert not merge([old], "2026-04") and merge([new], "2026-06")
+    versions.compact(spark, root)
+    assert current() == ("2026-04-01T00:00:00", "20.0000", 2, 4)
+    assert len(versions.live_runs(spark, root)) == 1
 
 
 def test_registry_report(spark, tiny, tmp_path):
