@@ -1,10 +1,16 @@
-"""Reading the paged contract feed directly, one partition per publication day.
+"""Reading the paged contract feed directly, day by day.
 
 The feed serves contracts for a date range in pages: ``{"data": [...],
 "paginasRestantes": n}``, HTTP 204 when there is nothing (more), and HTTP 400
 with a message naming ``tamanhoPagina`` when the page size is too large.  The
-``contract_feed`` data source asks for each day separately, so days are read in
-parallel and the number of partitions caps the request rate.
+``contract_feed`` data source asks for each day separately.  Days are dealt to a
+fixed number of readers that take turns: each waits so long between two requests
+that together they keep to one rate, however many days or cores there are.
+
+Read in batches (:func:`read_feed`), the source gives the days it is asked for.
+Read as a stream (:func:`start_feed_landing`), its offsets are days: every trigger
+asks for the days that have ended since the last one, and a restart goes on after
+the last day that was landed.
 
 Per request it retries timeouts, connection errors, HTTP 429 and 5xx with a
 capped exponential wait; on a page-size rejection it steps down the size
@@ -36,7 +42,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.streaming import StreamingQuery
 
 from supplyshare.functions.keys import supplier_tax_id
 from supplyshare.sources.storage import Snapshot
@@ -59,7 +66,8 @@ class FeedOptions:
     max_attempts: int = 20
     backoff_base: float = 1.8
     max_wait: float = 120.0
-    page_pause: float = 5.0
+    page_pause: float = 5.0  # seconds between two requests of all readers together
+    readers: int = 4
     retry_statuses: Sequence[int] = (429, 500, 502, 503, 504)
     sleep: Callable[[float], None] = field(default=time.sleep)
 
@@ -82,6 +90,24 @@ class HttpTransport:
             return None, None
 
 
+class Paced:
+    """A transport that waits for its turn before each request.
+
+    Of ``readers`` readers, each asks once in ``readers`` pauses, the first at once,
+    the second one pause later and so on.
+    """
+
+    def __init__(self, transport: Transport, opts: FeedOptions, reader: int):
+        self.transport, self.sleep = transport, opts.sleep
+        self.wait, self.pause = reader * opts.page_pause, opts.readers * opts.page_pause
+
+    def __call__(self, params: dict) -> tuple[int | None, str | None]:
+        if self.wait:
+            self.sleep(self.wait)
+        self.wait = self.pause
+        return self.transport(params)
+
+
 def _request(transport: Transport, params: dict, opts: FeedOptions) -> tuple[int, str | None]:
     for attempt in range(1, opts.max_attempts + 1):
         try:
@@ -120,22 +146,49 @@ def read_day(day: str, transport: Transport, opts: FeedOptions):
         if not data or envelope.get("paginasRestantes") == 0:
             return
         offset = page * size
-        opts.sleep(opts.page_pause)
 
 
 class ContractFeedReader(DataSourceReader):
+    """Reads the given days; also the common part of the stream reader."""
+
     def __init__(self, days: Sequence[str], transport: Transport, opts: FeedOptions):
         self.days, self.transport, self.opts = list(days), transport, opts
 
     def partitions(self) -> Sequence[InputPartition]:
-        return [InputPartition(d) for d in self.days]
+        return self.dealt(self.days)
+
+    def dealt(self, days: Sequence[str]) -> Sequence[InputPartition]:
+        """The days of each reader, with the reader's number."""
+        return [InputPartition((k, days[k :: self.opts.readers])) for k in range(min(self.opts.readers, len(days)))]
 
     def read(self, partition: InputPartition):
-        yield from read_day(partition.value, self.transport, self.opts)
+        reader, days = partition.value
+        transport = Paced(self.transport, self.opts, reader)
+        for day in days:
+            yield from read_day(day, transport, self.opts)
+
 
+class ContractFeedStreamReader(ContractFeedReader, DataSourceStreamReader):
+    """Offsets are days: ``{"next": day}`` names the first day that hasn't been read."""
 
-def feed_source(days: Sequence[str], transport: Transport, opts: FeedOptions) -> type[DataSource]:
-    """A data source class bound to one set of days, transport and policy."""
+    def __init__(self, first: dt.date, today: Callable[[], dt.date], transport: Transport, opts: FeedOptions):
+        ContractFeedReader.__init__(self, [], transport, opts)
+        self.first, self.today = first, today
+
+    def initialOffset(self) -> dict:
+        return {"next": self.first.isoformat()}
+
+    def latestOffset(self) -> dict:
+        """Up to yesterday: today's records are still coming in."""
+        return {"next": max(self.first, self.today()).isoformat()}
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        last = dt.date.fromisoformat(end["next"]) - dt.timedelta(days=1)
+        return self.dealt(days_between(dt.date.fromisoformat(start["next"]), last))
+
+
+def feed_source(days: Sequence[str], transport: Transport, opts: FeedOptions, today: Callable[[], dt.date] = dt.date.today) -> type[DataSource]:
+    """A data source class bound to days, transport and policy; as a stream it starts at the first day and goes on."""
 
     class ContractFeed(DataSource):
         @classmethod
@@ -148,6 +201,9 @@ def feed_source(days: Sequence[str], transport: Transport, opts: FeedOptions) ->
         def reader(self, schema) -> DataSourceReader:
             return ContractFeedReader(days, transport, opts)
 
+        def streamReader(self, schema) -> DataSourceStreamReader:
+            return ContractFeedStreamReader(dt.datetime.strptime(days[0], "%Y%m%d").date(), today, transport, opts)
+
     return ContractFeed
 
 
@@ -160,17 +216,7 @@ def days_between(start: dt.date, end: dt.date) -> list[str]:
     return [(start + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((end - start).days + 1)]
 
 
-def read_feed(
-    spark: SparkSession,
-    start: dt.date,
-    end: dt.date,
-    transport: Transport,
-    opts: FeedOptions | None = None,
-) -> DataFrame:
-    """Contract records published from ``start`` to ``end``, parsed, with request day, offset and supplier id."""
-    source = feed_source(days_between(start, end), transport, opts or FeedOptions())
-    spark.dataSource.register(source)
-    raw = spark.read.format("contract_feed").load()
+def _parsed(raw: DataFrame) -> DataFrame:
     parsed = raw.select(
         F.to_date("request_day", "yyyyMMdd").alias("request_day"),
         "record_offset",
@@ -181,6 +227,43 @@ def read_feed(
     )
 
 
+def read_days(spark: SparkSession, days: Sequence[str], transport: Transport, opts: FeedOptions | None = None) -> DataFrame:
+    """Contract records published on the given days (yyyyMMdd), parsed, with request day, offset and supplier id."""
+    spark.dataSource.register(feed_source(days, transport, opts or FeedOptions()))
+    return _parsed(spark.read.format("contract_feed").load())
+
+
+def read_feed(
+    spark: SparkSession,
+    start: dt.date,
+    end: dt.date,
+    transport: Transport,
+    opts: FeedOptions | None = None,
+) -> DataFrame:
+    """Contract records published from ``start`` to ``end`` (see :func:`read_days`)."""
+    return read_days(spark, days_between(start, end), transport, opts)
+
+
+def start_feed_landing(
+    spark: SparkSession,
+    first: dt.date,
+    transport: Transport,
+    output_path: str,
+    checkpoint: str,
+    opts: FeedOptions | None = None,
+    today: Callable[[], dt.date] = dt.date.today,
+) -> StreamingQuery:
+    """Land every day from ``first`` to yesterday that isn't in ``output_path`` yet, then stop.
+
+    The checkpoint remembers the last day, and the file sink's log makes each
+    day's records appear once, also after a failure midway.
+    """
+    spark.dataSource.register(feed_source([first.strftime("%Y%m%d")], transport, opts or FeedOptions(), today))
+    records = _parsed(spark.readStream.format("contract_feed").load())
+    writer = records.writeStream.format("parquet").option("path", output_path).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
 def land_feed(records: DataFrame, output_root: str) -> Snapshot:
     """Write records as UTF-8 JSON Lines (nulls kept) into a new run and publish it only when complete."""
     snap = Snapshot(records.sparkSession, output_root)

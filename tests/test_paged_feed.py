@@ -9,7 +9,7 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from supplyshare.sources.paged_feed import FeedError, FeedOptions, land_feed, read_day, read_feed, read_landed
+from supplyshare.sources.paged_feed import ContractFeedReader, FeedError, FeedOptions, land_feed, read_day, read_feed, read_landed, start_feed_landing
 from supplyshare.sources.storage import latest_snapshot
 from supplyshare.tables import CONTRACT_SCHEMA
 
@@ -100,3 +100,53 @@ def test_a_page_without_a_count_of_the_rest_is_not_the_last():
 
     rows = list(read_day("20260101", transport, FeedOptions(page_sizes=(2,), sleep=lambda _: None)))
     assert [offset for _, offset, _ in rows] == list(range(6))
+
+
+@pytest.mark.parametrize("n_days", [1, 3, 40])
+def test_all_readers_together_keep_to_one_rate(n_days):
+    days = [f"202601{k:02}" for k in range(1, n_days + 1)]
+    asked, clock = [], [0.0]
+    feed = ScriptedFeed({day: records(day, 5) for day in days})
+
+    def transport(params):
+        asked.append(clock[0])
+        return feed(params)
+
+    def sleep(seconds):
+        clock[0] += seconds
+
+    reader = ContractFeedReader(days, transport, FeedOptions(page_sizes=(2,), page_pause=5.0, readers=4, sleep=sleep))
+    for partition in reader.partitions():
+        clock[0] = 0.0  # readers start together
+        list(reader.read(partition))
+    asked.sort()
+    assert len(asked) == 3 * n_days
+    assert all(later - earlier >= 5 for earlier, later in zip(asked, asked[1:]))
+
+
+class LoggedFeed(ScriptedFeed):
+    """Notes every day that is asked for as a file, as readers run in processes of their own."""
+
+    def __init__(self, records_per_day, folder):
+        super().__init__(records_per_day)
+        self.folder = folder
+
+    def __call__(self, params):
+        (self.folder / params["dataInicial"]).touch()
+        return super().__call__(params)
+
+
+def test_stream_asks_only_for_days_not_landed(spark, tmp_path):
+    def land(today, name):
+        asked = tmp_path / name
+        asked.mkdir()
+        feed = LoggedFeed({day: records(day, 3) for day in ("20260101", "20260103", "20260104")}, asked)
+        query = start_feed_landing(spark, dt.date(2026, 1, 1), feed, f"{tmp_path}/out", f"{tmp_path}/checkpoint", no_wait(), lambda: today)
+        query.awaitTermination()
+        assert query.exception() is None
+        landed = spark.read.parquet(f"{tmp_path}/out").groupBy("request_day").count().collect()
+        return sorted(p.name for p in asked.iterdir()), {r["request_day"].day: r["count"] for r in landed}
+
+    assert land(dt.date(2026, 1, 4), "first") == (["20260101", "20260102", "20260103"], {1: 3, 3: 3})
+    assert land(dt.date(2026, 1, 4), "again") == ([], {1: 3, 3: 3})
+    assert land(dt.date(2026, 1, 6), "later") == (["20260104", "20260105"], {1: 3, 3: 3, 4: 3})
