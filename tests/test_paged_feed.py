@@ -150,3 +150,25 @@ def test_stream_asks_only_for_days_not_landed(spark, tmp_path):
     assert land(dt.date(2026, 1, 4), "first") == (["20260101", "20260102", "20260103"], {1: 3, 3: 3})
     assert land(dt.date(2026, 1, 4), "again") == ([], {1: 3, 3: 3})
     assert land(dt.date(2026, 1, 6), "later") == (["20260104", "20260105"], {1: 3, 3: 3, 4: 3})
+
+
+def test_only_incomplete_days_are_asked_for(spark, tmp_path):
+    from supplyshare.plans.feed import collect_new_days
+    from supplyshare.tables import FEED_PAGE_SCHEMA
+
+    days = {f"2026010{k}": records(f"2026010{k}", 3) for k in range(1, 6)}
+
+    def response(day, rows, remaining, collector="a"):
+        body = json.dumps({"data": rows, "paginasRestantes": remaining})
+        return (collector, day, day, 1, 3, 1, 200, body, dt.datetime(2026, 1, 9))
+
+    # Day 1 is whole, day 2 has a page missing, day 3 was never asked for, day 4 is whole at the second collector.
+    log = [response("20260101", days["20260101"], 0), response("20260102", days["20260102"][:2], 1),
+           response("20260104", days["20260104"][:1], 2), response("20260104", days["20260104"], 0, "b")]
+    pages = spark.createDataFrame(log, FEED_PAGE_SCHEMA)
+    found = collect_new_days(spark, pages, dt.date(2026, 1, 5), LoggedFeed(days, tmp_path), no_wait())
+    rows = sorted((r.request_day.day, r.record_offset, r.numeroControlePNCP, r.newly_collected) for r in found.collect())
+    assert rows == [(k, i, f"2026010{k}-{i}", k in (2, 3, 5)) for k in range(1, 6) for i in range(3)]
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["20260102", "20260103", "20260105"]
+    # Nothing is asked for when all days are there.
+    assert collect_new_days(spark, pages, dt.date(2026, 1, 1), None).count() == 3
