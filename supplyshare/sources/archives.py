@@ -30,6 +30,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,15 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "archive string, member string, line_no bigint, raw binary, error string"
 
+ARROW_SCHEMA = pa.schema([("archive", pa.string()), ("member", pa.string()), ("line_no", pa.int64()), ("raw", pa.binary()), ("error", pa.string())])
+
 # Bytes read from a member per step.
 CHUNK = 8 << 20
 
+# Lines handed to Spark at once.
+BATCH_LINES = 10_000
+BATCH_BYTES = 8 << 20
+
 UTF16_BOM = b"\xff\xfe"
 
 
@@ -82,6 +89,13 @@ def _split_lines(stream, chunk: int = CHUNK) -> Iterator[bytes]:
         yield buf[: -len(cr)] if buf.endswith(cr) else buf
 
 
+def _batch(archive: str, member: str, first: int | None, lines: list, error: str | None = None) -> pa.RecordBatch:
+    """Lines numbered from ``first`` on, or one row with an error."""
+    numbers = [None] if first is None else range(first, first + len(lines))
+    columns = [[archive] * len(lines), [member] * len(lines), numbers, lines, [error] * len(lines)]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, ARROW_SCHEMA.types, strict=True)], schema=ARROW_SCHEMA)
+
+
 class ZipLinesReader(DataSourceReader):
     def __init__(self, options):
         self.paths = json.loads(options["paths"])
@@ -108,11 +122,18 @@ class ZipLinesReader(DataSourceReader):
                     while stream.read(1 << 20):
                         pass
             except (zipfile.BadZipFile, zlib.error, OSError, EOFError) as exc:
-                yield (archive, info.filename, None, None, f"{type(exc).__name__}: {exc}")
+                yield _batch(archive, info.filename, None, [None], f"{type(exc).__name__}: {exc}")
                 return
             with zf.open(info) as stream:
-                for n, line in enumerate(_split_lines(stream), start=1):
-                    yield (archive, info.filename, n, line, None)
+                first, lines, size = 1, [], 0
+                for line in _split_lines(stream):
+                    lines.append(line)
+                    size += len(line)
+                    if size >= BATCH_BYTES or len(lines) >= BATCH_LINES:
+                        yield _batch(archive, info.filename, first, lines)
+                        first, lines, size = first + len(lines), [], 0
+                if lines:
+                    yield _batch(archive, info.filename, first, lines)
 
 
 class ZipLinesSource(DataSource):
