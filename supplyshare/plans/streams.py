@@ -39,7 +39,7 @@ def stream_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
     weights = _stored_weights(spark, stages, folder)
     _run(jobs.start_daily_series(spark, table_path(base_dir, "contracts"), weights, f"{folder}/out",
                                  f"{folder}/checkpoint"))
-    return jobs.current_result(spark, f"{folder}/out").orderBy("day")
+    return jobs.daily_series().read(spark, f"{folder}/out").orderBy("day")
 
 
 def stream_participation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_participation(spark: SparkSession, base_dir: str) -> DataFrame:
     weights = _stored_weights(spark, stages, folder)
     _run(jobs.start_participation(spark, table_path(base_dir, "contracts"), weights, f"{folder}/out",
                                   f"{folder}/checkpoint"))
-    return jobs.participation_result(jobs.current_result(spark, f"{folder}/out"))
+    return jobs.current_participation(spark, f"{folder}/out")
 
 
 def stream_upsert_contracts(spark: SparkSession, base_dir: str) -> DataFrame:

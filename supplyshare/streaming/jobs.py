@@ -1,19 +1,15 @@
 """Structured Streaming jobs over arriving contract records and feed responses.
 
-Every job reads files as they land (``readStream``), keeps its progress and
-aggregation state in a checkpoint folder, and publishes its result through
-``foreachBatch`` into a snapshot root (see :mod:`supplyshare.sources.storage`),
-using the micro-batch id as the run id.  A batch that is replayed after a
-failure rewrites the same run folder, so a restart neither loses nor doubles
-records.
-
-* :func:`start_daily_series` and :func:`start_participation` keep aggregates
-  current.  They join the stream to static per-tax-id match weights (a stored
-  table), so each record adds its weight to the matched side without any
-  matched rows being built.  No watermark is set: a late record updates its
-  own day, and no day is ever closed (state grows with calendar days only).
-* :func:`start_upsert` adds each batch to a log of contract revisions, from which
-  the current contracts are read, the latest revision winning.
+Every job reads files as they land (``readStream``) and keeps its progress in a
+checkpoint folder.
+
+* :func:`start_daily_series`, :func:`start_participation` and :func:`start_upsert` add
+  what each batch contributes to a ledger (see :mod:`~supplyshare.streaming.ledger`), from
+  which the current result is read.  A file counts once, whatever happens to the
+  stream or its checkpoint, and no state is kept between batches.  The first two
+  reduce a batch to one row per supplier (and day) before they join the match
+  weights, so a supplier with a third of all records is no heavier than others.
+  A late record simply adds to its own day.
 * :func:`start_feed_collection` parses feed responses as they arrive and lands
   each record once, de-duplicating on (collector, day, offset) in state.
 """
@@ -30,14 +26,12 @@ from supplyshare.functions.dates import publication_day
 from supplyshare.functions.keys import supplier_tax_id
 from supplyshare.operators import kpis
 from supplyshare.operators.contracts import eligible_rows
-from supplyshare.operators.kpis import TOTAL, value_or_zero
+from supplyshare.operators.kpis import TOTAL
 from supplyshare.sources import feed
-from supplyshare.sources.storage import Snapshot, latest_snapshot
 from supplyshare.streaming import versions
+from supplyshare.streaming.ledger import ORIGIN, Ledger
 from supplyshare.tables import CONTRACT_SCHEMA, FEED_PAGE_SCHEMA
 
-RESULT = "result"
-
 
 def stream_source(path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as an exact glob."""
@@ -54,44 +48,51 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.load(stream_source(path))
 
 
-def _publish(root: str):
-    """foreachBatch sink: publish the batch's full result under ``root`` as the latest run, whatever its batch id."""
+def daily_series(weights: DataFrame | None = None) -> Ledger:
+    """Ledger of matched contracts and value per publication day; ``weights`` are only needed to merge."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        snap = Snapshot(batch.sparkSession, root)
-        snap.write(batch, RESULT)
-        snap.commit()
+    def entries(contracts: DataFrame) -> DataFrame:
+        per_day = kpis.weighted_totals(eligible_rows(contracts), weights, {"day": publication_day("dataPublicacaoPncp")})
+        matched = per_day.where("weight is not null").select("day", (F.col("_n") * F.col("weight")).alias("n_contracts"), (F.col("_v") * F.col("weight")).alias("total_value"))
+        return combine(matched)
 
-    return write
+    def combine(days: DataFrame) -> DataFrame:
+        return days.groupBy("day").agg(F.sum("n_contracts").alias("n_contracts"), F.sum("total_value").cast(TOTAL).alias("total_value"))
 
+    return Ledger(entries, combine)
 
-def current_result(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest published result under ``root``, or None before the first batch."""
-    snap = latest_snapshot(spark, root)
-    return snap.read(RESULT) if snap is not None else None
 
+def participation(weights: DataFrame | None = None) -> Ledger:
+    """Ledger of the contracts and values behind the participation shares; ``weights`` are only needed to merge."""
+    columns = ("segment_contracts", "total_contracts", "segment_value", "total_value")
 
-def _start(df: DataFrame, root: str, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_publish(root))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def entries(contracts: DataFrame) -> DataFrame:
+        return kpis.weighted_totals(eligible_rows(contracts), weights).agg(*kpis.participation_measures())
+
+    def combine(totals: DataFrame) -> DataFrame:
+        return totals.agg(*[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in columns])
+
+    return Ledger(entries, combine)
 
 
-def weighted_stream(contracts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Eligible records of a contract stream, left-joined to static match weights."""
-    w = weights.select(F.col("tax_id").alias("_w_tax_id"), "weight")
-    eligible = eligible_rows(contracts).withColumn("_n", F.lit(1).cast("bigint")).withColumn("_v", value_or_zero())
-    return eligible.join(w, eligible["supplier_tax_id"] == w["_w_tax_id"], "left").drop("_w_tax_id")
+def current_participation(spark: SparkSession, root: str) -> DataFrame | None:
+    """The participation row from the ledger of :func:`start_participation` (None before the first batch)."""
+    totals = participation().read(spark, root)
+    return kpis.with_shares(totals) if totals is not None else None
 
 
-def daily_series_from_weighted(weighted: DataFrame) -> DataFrame:
-    """Matched count and value per publication day, from weighted eligible records."""
-    w = F.col("weight")
-    matched = weighted.where(w.isNotNull())
-    return matched.groupBy(publication_day("dataPublicacaoPncp").alias("day")).agg(
-        F.sum(F.col("_n") * w).cast("bigint").alias("n_contracts"),
-        F.sum(F.col("_v") * w).cast(TOTAL).alias("total_value"),
+def _start(
+    spark: SparkSession, contracts_path: str, ledger: Ledger, output_root: str, checkpoint: str, available_now: bool, max_files_per_trigger: int | None
+) -> StreamingQuery:
+    """Merge arriving contract files into a ledger."""
+    contracts = read_stream(spark, contracts_path, CONTRACT_SCHEMA, max_files_per_trigger)
+    writer = (
+        contracts.select("*", F.col("_metadata.file_path").alias(ORIGIN))
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: ledger.merge(batch, output_root) and None)
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_daily_series(
@@ -103,10 +104,8 @@ def start_daily_series(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the daily matched series current as contract files arrive."""
-    contracts = read_stream(spark, contracts_path, CONTRACT_SCHEMA, max_files_per_trigger)
-    daily = daily_series_from_weighted(weighted_stream(contracts, weights))
-    return _start(daily, output_root, checkpoint, "complete", available_now)
+    """Keep the daily matched series current as contract files arrive; read it with ``daily_series().read``."""
+    return _start(spark, contracts_path, daily_series(weights), output_root, checkpoint, available_now, max_files_per_trigger)
 
 
 def start_participation(
@@ -118,15 +117,8 @@ def start_participation(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the overall participation row current as contract files arrive."""
-    contracts = read_stream(spark, contracts_path, CONTRACT_SCHEMA, max_files_per_trigger)
-    totals = weighted_stream(contracts, weights).agg(*kpis.participation_measures())
-    return _start(totals, output_root, checkpoint, "complete", available_now)
-
-
-def participation_result(raw: DataFrame) -> DataFrame:
-    """Shares from the published running sums of :func:`start_participation`."""
-    return kpis.with_shares(raw)
+    """Keep the overall participation row current as contract files arrive; read it with :func:`current_participation`."""
+    return _start(spark, contracts_path, participation(weights), output_root, checkpoint, available_now, max_files_per_trigger)
 
 
 def start_upsert(
@@ -137,16 +129,8 @@ def start_upsert(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge arriving contract records into the log of revisions, each file once (see :mod:`~supplyshare.streaming.versions`)."""
-    contracts = read_stream(spark, contracts_path, CONTRACT_SCHEMA, max_files_per_trigger)
-    contracts = contracts.select("*", F.col("_metadata.file_path").alias(versions.ORIGIN))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        versions.merge_batch(batch.sparkSession, batch, output_root)
-
-    writer = contracts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Keep the current contracts up to date, the latest revision winning; read them with ``versions.current_table``."""
+    return _start(spark, contracts_path, versions.REVISIONS, output_root, checkpoint, available_now, max_files_per_trigger)
 
 
 def start_feed_collection(

@@ -1,17 +1,8 @@
-"""Current contracts by control number, kept as an append-only log of revisions.
+"""Current contracts by control number, from a ledger of their revisions.
 
-Each merge adds one run under a snapshot root: the revisions of its own
-records, one row per (control number, revision time) with the number of
-copies, and the *origins* of the records, such as the files they arrived in.
-Nothing written before is touched.  Readers combine the runs: a revision seen
-again adds copies, a new one adds a version, and an older one that arrives late
-never displaces a newer one.
-
-An origin is merged once, whoever delivers it, so a batch that is replayed, or
-a stream that starts over with a new checkpoint, changes nothing.
-
-:func:`compact` is a job of its own that sums up all runs so far in one.  It can
-run next to merges: runs that are added meanwhile stay in the log.
+The ledger has one entry per (control number, revision time) with the number of
+copies.  A revision seen again adds copies, a new one adds a version, and an
+older one that arrives late never displaces a newer one.
 """
 
 from __future__ import annotations
@@ -19,18 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyshare.session import run_id
-from supplyshare.sources.storage import Snapshot, completed_runs
-
-REVISIONS = "revisions"
-ORIGINS = "origins"
-# The runs that a compacted one stands for.
-COVERED = "covered"
-COMPACTED = "compacted"
+from supplyshare.streaming.ledger import Ledger
 
 KEY = "numeroControlePNCP"
 REVISION = "dataAtualizacao"
-ORIGIN = "origin"
 
 
 def batch_revisions(contracts: DataFrame) -> DataFrame:
@@ -40,10 +23,13 @@ def batch_revisions(contracts: DataFrame) -> DataFrame:
 
 
 def combined(revisions: DataFrame) -> DataFrame:
-    """Revisions of several runs as those of one."""
+    """Revisions of several batches as those of one."""
     return revisions.groupBy(KEY, REVISION).agg(F.sum("copies").alias("copies"), F.first("row").alias("row"))
 
 
+REVISIONS = Ledger(batch_revisions, combined, cluster_by=KEY)
+
+
 def current_rows(revisions: DataFrame) -> DataFrame:
     """One row per control number from its latest revision, with version and copy counts."""
     return revisions.groupBy(KEY).agg(
@@ -61,59 +47,7 @@ def current_rows(revisions: DataFrame) -> DataFrame:
     )
 
 
-def live_runs(spark: SparkSession, root: str) -> list[Snapshot]:
-    """The runs that together hold every revision: the last compacted one, and those it doesn't cover."""
-    runs = completed_runs(spark, root)
-    compacted = max((r for r in runs if r.endswith(COMPACTED)), default=None)
-    covered = set()
-    if compacted:
-        covered = {r["run"] for r in Snapshot(spark, root, run=compacted).read(COVERED).collect()}
-    return [Snapshot(spark, root, run=r) for r in sorted(runs - covered)]
-
-
-def _read(runs: list[Snapshot], table: str) -> DataFrame:
-    return runs[0].spark.read.parquet(*[run.path(table) for run in runs])
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, root: str, origin: str | None = None) -> bool:
-    """Add a batch of contract records to the log under ``root``; False if all of it was there already.
-
-    Records come with a column ``origin`` that tells where they arrived;
-    ``origin`` names that of the whole batch if they don't.  Records of origins
-    that are in the log are left out, so an origin must be merged as a whole.
-    """
-    if origin is not None:
-        batch = batch.withColumn(ORIGIN, F.lit(origin))
-    origins = batch.select(ORIGIN).distinct()
-    runs = live_runs(spark, root)
-    if runs:
-        origins = origins.join(_read(runs, ORIGINS), ORIGIN, "left_anti")
-    snap = Snapshot(spark, root)
-    if not snap.write(origins, ORIGINS):
-        return False
-    snap.write(batch_revisions(batch.join(snap.read(ORIGINS), ORIGIN, "left_semi")), REVISIONS)
-    snap.commit()
-    return True
-
-
-def compact(spark: SparkSession, root: str) -> None:
-    """Sum up all runs of the log in one, sorted by control number; no result changes."""
-    runs = live_runs(spark, root)
-    if len(runs) < 2:
-        return
-    snap = Snapshot(spark, root, run=f"{run_id()}.{COMPACTED}")
-    snap.write(combined(_read(runs, REVISIONS)), REVISIONS, cluster_by=KEY)
-    snap.write(_read(runs, ORIGINS), ORIGINS)
-    earlier = [(run.run,) for run in runs]
-    covered = spark.createDataFrame(earlier, "run string")
-    for run in runs:
-        if run.run.endswith(COMPACTED):
-            covered = covered.union(run.read(COVERED))
-    snap.write(covered.coalesce(1), COVERED)
-    snap.commit()
-
-
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The current contracts under ``root`` (None before the first merge)."""
-    runs = live_runs(spark, root)
-    return current_rows(combined(_read(runs, REVISIONS))) if runs else None
+    revisions = REVISIONS.read(spark, root)
+    return current_rows(revisions) if revisions is not None else None

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from supplyshare.operators import kpis
+from supplyshare.operators.contracts import eligible_rows
 from supplyshare.operators.matching import match_weights
 from supplyshare.plans import refresh
 from supplyshare.plans.feed import collect_contracts_feed
@@ -14,6 +16,7 @@ from supplyshare.plans import reference_sql as sql
 from supplyshare.plans.stages import Stages
 from supplyshare.sources.storage import latest_snapshot
 from supplyshare.streaming import jobs, versions
+from supplyshare.streaming.ledger import live_runs
 from supplyshare.tables import table_path
 from supplyshare.tables import CONTRACT_SCHEMA
 
@@ -38,8 +41,21 @@ def test_daily_series_stream_over_many_files(spark, odd):
     weights.write.parquet(f"{folder}/weights")
     w = spark.read.parquet(f"{folder}/weights")
     run(jobs.start_daily_series(spark, landing, w, f"{folder}/out", f"{folder}/ck", max_files_per_trigger=1))
-    result = jobs.current_result(spark, f"{folder}/out")
+    result = jobs.daily_series().read(spark, f"{folder}/out")
     oracle.compare(result, sql.KPI_DAILY_SERIES, odd)
+    jobs.daily_series().compact(spark, f"{folder}/out")
+    oracle.compare(jobs.daily_series().read(spark, f"{folder}/out"), sql.KPI_DAILY_SERIES, odd)
+
+
+def test_a_hot_supplier_reaches_the_weights_as_one_row_per_day(spark):
+    from builders import contract
+
+    rows = [contract("00000001000100", day=f"2026-03-0{1 + k % 2}T10:00:00", value="1.00") for k in range(5000)]
+    weights = spark.createDataFrame([("00000001000100", 2)], "tax_id string, weight long")
+    joined = kpis.weighted_totals(eligible_rows(spark.createDataFrame(rows, CONTRACT_SCHEMA)), weights, {"day": F.col("dataPublicacaoPncp")})
+    assert sorted((r._n, r.weight) for r in joined.collect()) == [(2500, 2), (2500, 2)]
+    days = jobs.daily_series(weights).entries(spark.createDataFrame(rows, CONTRACT_SCHEMA)).collect()
+    assert [(r.n_contracts, int(r.total_value)) for r in days] == [(5000, 5000)] * 2
 
 
 def test_participation_stream_restart_does_not_double_count(spark, odd):
@@ -50,7 +66,7 @@ def test_participation_stream_restart_does_not_double_count(spark, odd):
     run(jobs.start_participation(spark, landing, w, f"{folder}/out", f"{folder}/ck", max_files_per_trigger=1))
     # a restart with the same checkpoint finds nothing new and keeps the totals
     run(jobs.start_participation(spark, landing, w, f"{folder}/out", f"{folder}/ck", max_files_per_trigger=1))
-    result = jobs.participation_result(jobs.current_result(spark, f"{folder}/out"))
+    result = jobs.current_participation(spark, f"{folder}/out")
     oracle.compare(result, sql.KPI_PARTICIPATION, odd)
 
 
@@ -59,10 +75,10 @@ def test_upsert_stream_and_idempotent_merge(spark, odd):
     run(jobs.start_upsert(spark, landing, f"{folder}/out", f"{folder}/ck", max_files_per_trigger=1))
     oracle.compare(versions.current_table(spark, f"{folder}/out"), sql.UPSERT_CONTRACT_VERSIONS, odd)
     batch = spark.read.parquet(landing).select("*", F.col("_metadata.file_path").alias("origin"))
-    assert versions.merge_batch(spark, batch, f"{folder}/out") is False
-    assert len(versions.live_runs(spark, f"{folder}/out")) == 3
-    versions.compact(spark, f"{folder}/out")
-    assert len(versions.live_runs(spark, f"{folder}/out")) == 1
+    assert versions.REVISIONS.merge(batch, f"{folder}/out") is False
+    assert len(live_runs(spark, f"{folder}/out")) == 3
+    versions.REVISIONS.compact(spark, f"{folder}/out")
+    assert len(live_runs(spark, f"{folder}/out")) == 1
     oracle.compare(versions.current_table(spark, f"{folder}/out"), sql.UPSERT_CONTRACT_VERSIONS, odd)
 
 
@@ -74,7 +90,7 @@ def test_new_checkpoints_neither_lose_nor_double_records(spark, odd):
         run(jobs.start_participation(spark, landing, weights, f"{folder}/share", f"{folder}/share-{checkpoint}"))
         if checkpoint == "first":
             copies = versions.current_table(spark, f"{folder}/out").agg(F.sum("copies")).first()[0]
-            before = jobs.current_result(spark, f"{folder}/share").first()
+            before = jobs.current_participation(spark, f"{folder}/share").first()
             # a made-up contract that arrives before the stream gets its new checkpoint
             row = spark.read.schema(CONTRACT_SCHEMA).parquet(landing).where("niFornecedor is not null and tipoPessoa = 'PJ'").first().asDict()
             new = row | {"numeroControlePNCP": "made-up-1-000001/2026"}
@@ -82,7 +98,7 @@ def test_new_checkpoints_neither_lose_nor_double_records(spark, odd):
     current = versions.current_table(spark, f"{folder}/out")
     assert current.where("numeroControlePNCP = 'made-up-1-000001/2026'").count() == 1
     assert current.agg(F.sum("copies")).first()[0] == copies + 1
-    assert jobs.current_result(spark, f"{folder}/share").first() != before
+    assert jobs.current_participation(spark, f"{folder}/share").first().total_contracts == before.total_contracts + 1
 
 
 def test_feed_stream_lands_each_record_once(spark, odd):
@@ -153,7 +169,7 @@ def test_merge_keeps_the_latest_revision_and_ignores_repeats(spark, tmp_path):
     new = contract("1", control="C-1", updated="2026-04-01T00:00:00", value="20.00")
 
     def merge(rows, origin):
-        return versions.merge_batch(spark, spark.createDataFrame(rows, CONTRACT_SCHEMA), root, origin)
+        return versions.REVISIONS.merge(spark.createDataFrame(rows, CONTRACT_SCHEMA), root, origin)
 
     def current():
         row = versions.current_table(spark, root).first()
@@ -163,13 +179,13 @@ def test_merge_keeps_the_latest_revision_and_ignores_repeats(spark, tmp_path):
     assert merge([new], "2026-04") and merge([old, old], "2026-05")
     assert not merge([old], "2026-05")
     assert current() == ("2026-04-01T00:00:00", "20.0000", 2, 3)
-    versions.compact(spark, root)
+    versions.REVISIONS.compact(spark, root)
     assert current() == ("2026-04-01T00:00:00", "20.0000", 2, 3)
     # Origins stay known after compaction, and merges go on from there.
     assert not merge([old], "2026-04") and merge([new], "2026-06")
-    versions.compact(spark, root)
+    versions.REVISIONS.compact(spark, root)
     assert current() == ("2026-04-01T00:00:00", "20.0000", 2, 4)
-    assert len(versions.live_runs(spark, root)) == 1
+    assert len(live_runs(spark, root)) == 1
 
 
 def test_registry_report(spark, tiny, tmp_path):
