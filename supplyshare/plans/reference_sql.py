@@ -609,3 +609,123 @@ SELECT segment_now, segment_then, count(*) AS n_contracts, CAST(sum(v) AS DECIMA
        CASE WHEN (SELECT sum(v) FROM judged) = 0 THEN 0.0
             ELSE CAST(sum(v) AS DOUBLE) / (SELECT CAST(sum(v) AS DOUBLE) FROM judged) END AS share_value
 FROM judged GROUP BY 1, 2"""
+
+_CURRENT = _ELIGIBLE + """,
+latest AS (
+    SELECT * FROM with_ids
+    QUALIFY row_number() OVER (PARTITION BY numeroControlePNCP ORDER BY dataAtualizacao DESC) = 1
+),
+current_eligible AS (
+    SELECT *, supplier_tax_id IN (SELECT tax_id FROM registry WHERE tax_id IS NOT NULL) AS in_segment
+    FROM latest WHERE supplier_tax_id IS NOT NULL
+)"""
+
+SEGMENT_LIMIT_BREACHES = _with(_REGISTRY, _CURRENT) + """,
+days AS (
+    SELECT left(supplier_tax_id, 8) AS firm_id, TRY_CAST(substr(dataPublicacaoPncp, 1, 10) AS DATE) AS day,
+           count(*) AS n, sum(coalesce(valorGlobal, 0)) AS v
+    FROM current_eligible
+    WHERE left(supplier_tax_id, 8) IN (SELECT left(tax_id, 8) FROM registry WHERE tax_id IS NOT NULL)
+    GROUP BY 1, 2
+),
+running AS (
+    SELECT *, year(day) AS y, sum(v) OVER (PARTITION BY firm_id, year(day) ORDER BY day) AS so_far
+    FROM days WHERE day IS NOT NULL
+)
+SELECT firm_id, CAST(y AS INTEGER) AS year, min(day) FILTER (WHERE so_far > 81000) AS passed_on,
+       CAST(sum(n) AS BIGINT) AS n_contracts, CAST(sum(v) AS DECIMAL(28,4)) AS total_value
+FROM running GROUP BY ALL HAVING count(*) FILTER (WHERE so_far > 81000) > 0"""
+
+RECOVER_SUPPLIER_IDS = _with(_REGISTRY, _ELIGIBLE) + """,
+lost AS (
+    SELECT numeroControlePNCP, dataAtualizacao, any_value(valorGlobal) AS valorGlobal, count(*) AS copies,
+           any_value(regexp_replace(translate(niFornecedor, '０１２３４５６７８９', '0123456789'), '[^0-9]', '', 'g')) AS d
+    FROM with_ids WHERE supplier_tax_id IS NULL
+      AND length(regexp_replace(translate(niFornecedor, '０１２３４５６７８９', '0123456789'), '[^0-9]', '', 'g')) BETWEEN 13 AND 15
+    GROUP BY 1, 2
+),
+known AS (
+    SELECT DISTINCT lpad(base_id, 8, '0') || lpad(branch_no, 4, '0') || lpad(check_digits, 2, '0') AS tax_id
+    FROM establishments
+),
+shorter AS (
+    SELECT DISTINCT tax_id, left(tax_id, k - 1) || substr(tax_id, k + 1) AS d
+    FROM known, range(1, 15) AS places(k) WHERE tax_id SIMILAR TO '[0-9]{14}'
+),
+longer AS (SELECT DISTINCT d, left(d, k - 1) || substr(d, k + 1) AS tax_id FROM lost, range(1, 16) AS places(k) WHERE length(d) = 15),
+fits AS (
+    SELECT d, tax_id FROM shorter
+    UNION SELECT tax_id, tax_id FROM known
+    UNION SELECT d, tax_id FROM longer JOIN known USING (tax_id)
+),
+found AS (SELECT d, count(*) AS n, min(tax_id) AS tax_id FROM fits GROUP BY d)
+SELECT numeroControlePNCP, dataAtualizacao, valorGlobal, copies, coalesce(n, 0) AS fitting_ids,
+       CASE WHEN n = 1 THEN tax_id END AS recovered_tax_id,
+       coalesce(n = 1 AND tax_id IN (SELECT tax_id FROM registry WHERE tax_id IS NOT NULL), false) AS in_segment
+FROM lost LEFT JOIN found USING (d)"""
+
+SEGMENT_CONTRACT_TERMS = _with(_REGISTRY, _CURRENT) + r""",
+terms AS (
+    SELECT in_segment, unnest(list_distinct(regexp_extract_all(lower(objetoContrato), '[\p{L}\p{M}]+'))) AS term
+    FROM current_eligible
+),
+kinds AS (SELECT count(*) FILTER (WHERE in_segment) AS s, count(*) FILTER (WHERE NOT in_segment) AS o FROM current_eligible),
+counts AS (
+    SELECT term, count(*) FILTER (WHERE in_segment) AS segment_contracts, count(*) FILTER (WHERE NOT in_segment) AS other_contracts
+    FROM terms GROUP BY term
+),
+shares AS (
+    SELECT term, segment_contracts, other_contracts,
+           CASE WHEN s = 0 THEN 0 ELSE segment_contracts / s END AS segment_share,
+           CASE WHEN o = 0 THEN 0 ELSE other_contracts / o END AS other_share
+    FROM counts, kinds
+)
+SELECT *, CASE WHEN other_share > 0 THEN segment_share / other_share END AS times_as_common FROM shares"""
+
+CONTRACTS_MOVING_VALUE_SHARE = _ALL + """,
+e AS (SELECT numeroControlePNCP, sum(coalesce(valorGlobal, 0)) AS v FROM eligible GROUP BY 1),
+m AS (SELECT numeroControlePNCP, sum(coalesce(valorGlobal, 0)) AS v FROM matched GROUP BY 1),
+each AS (SELECT numeroControlePNCP, e.v AS ev, coalesce(m.v, 0) AS mv FROM e LEFT JOIN m USING (numeroControlePNCP)),
+totals AS (SELECT sum(ev) AS t, sum(mv) AS s FROM each),
+shares AS (
+    SELECT numeroControlePNCP, CAST(ev AS DECIMAL(28,4)) AS eligible_value, CAST(mv AS DECIMAL(28,4)) AS matched_value,
+           CASE WHEN t = ev THEN 0 ELSE CAST(s - mv AS DOUBLE) / CAST(t - ev AS DOUBLE) END AS share_without,
+           CASE WHEN t = 0 THEN 0 ELSE CAST(s AS DOUBLE) / CAST(t AS DOUBLE) END AS share
+    FROM each, totals
+)
+SELECT numeroControlePNCP, eligible_value, matched_value, share_without, share - share_without AS influence
+FROM shares ORDER BY abs(influence) DESC, numeroControlePNCP LIMIT 100"""
+
+RESTATE_PUBLISHED_MONTHS = _with(_REGISTRY, _ELIGIBLE) + """,
+runs AS (SELECT CAST(unnest(range(DATE '2026-01-01', DATE '2026-07-02', INTERVAL 1 MONTH)) AS DATE) AS run_day),
+versions AS (
+    SELECT run_day, with_ids.*, substr(dataAtualizacao, 1, 10) <= CAST(run_day AS VARCHAR) AS known FROM with_ids, runs
+),
+chosen AS (
+    SELECT *, 'then' AS kind FROM versions
+    QUALIFY row_number() OVER (PARTITION BY run_day, numeroControlePNCP ORDER BY known DESC,
+        CASE WHEN known THEN dataAtualizacao END DESC, dataAtualizacao) = 1
+    UNION ALL
+    SELECT *, 'now' FROM versions
+    QUALIFY row_number() OVER (PARTITION BY run_day, numeroControlePNCP ORDER BY dataAtualizacao DESC) = 1
+),
+counted AS (
+    SELECT run_day, kind, coalesce(valorGlobal, 0) AS v,
+           supplier_tax_id IN (SELECT tax_id FROM registry WHERE tax_id IS NOT NULL) AS s
+    FROM chosen WHERE supplier_tax_id IS NOT NULL
+      AND CAST(substr(dataPublicacaoPncp, 1, 10) AS DATE) BETWEEN run_day - 184 AND run_day
+),
+sums AS (
+    SELECT run_day, count(*) FILTER (WHERE kind = 'then') AS contracts_then, count(*) FILTER (WHERE kind = 'now') AS contracts_now,
+           coalesce(sum(v) FILTER (WHERE kind = 'then'), 0) AS value_then, coalesce(sum(v) FILTER (WHERE kind = 'now'), 0) AS value_now,
+           count(*) FILTER (WHERE s AND kind = 'then') AS st, count(*) FILTER (WHERE s AND kind = 'now') AS sn,
+           coalesce(sum(v) FILTER (WHERE s AND kind = 'then'), 0) AS svt, coalesce(sum(v) FILTER (WHERE s AND kind = 'now'), 0) AS svn
+    FROM counted GROUP BY 1
+)
+SELECT run_day, coalesce(contracts_then, 0) AS contracts_then, coalesce(contracts_now, 0) AS contracts_now,
+       CAST(coalesce(value_then, 0) AS DECIMAL(28,4)) AS value_then, CAST(coalesce(value_now, 0) AS DECIMAL(28,4)) AS value_now,
+       CASE WHEN contracts_then > 0 THEN st / contracts_then ELSE 0 END AS share_contracts_then,
+       CASE WHEN contracts_now > 0 THEN sn / contracts_now ELSE 0 END AS share_contracts_now,
+       CASE WHEN value_then <> 0 THEN CAST(svt AS DOUBLE) / CAST(value_then AS DOUBLE) ELSE 0 END AS share_value_then,
+       CASE WHEN value_now <> 0 THEN CAST(svn AS DOUBLE) / CAST(value_now AS DOUBLE) ELSE 0 END AS share_value_now
+FROM runs LEFT JOIN sums USING (run_day)"""

@@ -7,7 +7,7 @@ clean-ish sample.  Ordered outputs are also checked for order.
 import pytest
 
 import oracle
-from supplyshare.plans import analytics, refresh, releases, reports
+from supplyshare.plans import analytics, refresh, releases, reports, segment
 from supplyshare.plans import reference_sql as sql
 
 QUERIES = {
@@ -44,6 +44,11 @@ QUERIES = {
         releases.participation_at_publication, sql.PARTICIPATION_AT_PUBLICATION, False),
     "registry_snapshot_diff": (releases.registry_snapshot_diff, sql.REGISTRY_SNAPSHOT_DIFF, False),
     "registry_release_impact": (releases.registry_release_impact, sql.REGISTRY_RELEASE_IMPACT, False),
+    "segment_limit_breaches": (segment.segment_limit_breaches, sql.SEGMENT_LIMIT_BREACHES, False),
+    "recover_supplier_ids": (segment.recover_supplier_ids, sql.RECOVER_SUPPLIER_IDS, False),
+    "segment_contract_terms": (segment.segment_contract_terms, sql.SEGMENT_CONTRACT_TERMS, False),
+    "contracts_moving_value_share": (segment.contracts_moving_value_share, sql.CONTRACTS_MOVING_VALUE_SHARE, True),
+    "restate_published_months": (segment.restate_published_months, sql.RESTATE_PUBLISHED_MONTHS, False),
     "participation_by_buyer_state": (
         analytics.participation_by_buyer_state, sql.PARTICIPATION_BY_BUYER_STATE, False),
     "participation_by_sphere": (analytics.participation_by_sphere, sql.PARTICIPATION_BY_SPHERE, False),
