@@ -81,12 +81,33 @@ class ChunkCodec:
                 done[-1] += piece
         return done
 
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of ``text``."""
+        return np.concatenate([self._chunk(c)[0] for c in self.chunks(text)])
+
     def round_trip(self, text: bytes) -> tuple[np.ndarray, str]:
         """The ids of ``text``, and the text that they decode to."""
         parts = [self._chunk(c) for c in self.chunks(text)]
         return np.concatenate([ids for ids, _ in parts]), b"".join([t for _, t in parts]).decode("utf-8", "replace")
 
 
+def with_ids(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """All rows and columns of the documents with the token ids of their texts as ``ids``; see :func:`encode_decode`."""
+    kept = documents.drop("ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = ChunkCodec(tokenizer)
+        for batch, texts in text_blocks(batches):
+            yield batch.append_column("ids", _id_lists([coder.encode(t) for t in texts]))
+
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField("ids", ArrayType(IntegerType()))]))
+
+
+def _id_lists(found: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+
+
 def encode_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids of every whole text, and the text decoded from them: ``doc_id``, ``ids``, ``decoded``.
 
@@ -99,8 +120,7 @@ def encode_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
         coder = ChunkCodec(tokenizer)
         for batch, texts in text_blocks(batches):
             found = [coder.round_trip(t) for t in texts]
-            ends = np.cumsum([0, *(len(ids) for ids, _ in found)])
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _ in found])))
+            ids = _id_lists([ids for ids, _ in found])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array([t for _, t in found])], names=["doc_id", "ids", "decoded"])
 
     return documents.select("doc_id", "text").mapInArrow(

@@ -4,8 +4,12 @@ Two lines within ``EDITS`` edits of each other share at least one of the
 ``EDITS + 1`` segments that one of them is cut into, at nearly the same place.
 Each distinct line is indexed by its own segments, and probes the segments of
 all lines of its own length or slightly less with the substrings that could
-match them.  Of the lines that share a segment, only those with nearly the same
-letters are paired; pairs are verified with a banded bit-parallel edit distance.
+match them.  Pairs are verified with a banded bit-parallel edit distance.
+
+Many lines may share a segment and be nearly the same.  So that not every two of
+them are compared, all lines that share a segment are first compared with one of
+them.  Links make classes, and only lines that are still in different classes
+are then compared with each other, if they have nearly the same letters.
 
 Short lines are nearly alike by chance, so lines under ``LEAST_CHARACTERS``
 are only grouped by their exact text.  Blank lines are left out.
@@ -19,6 +23,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,13 +125,16 @@ def _lines(text: bytes) -> Iterator[tuple[int, str]]:
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_blocks(batches, block_bytes=8 << 20):
         docs, numbers, lines, letters, own, probes = [], [], [], [], [], []
-        known: dict[str, tuple[int, int, list[int], list[int]]] = {}
+        known: dict[str, tuple[int, int]] = {}
         for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
             for number, line in _lines(text):
-                if line not in known:
-                    compared = (letter_parity(line), *segment_keys(line)) if len(line) >= LEAST_CHARACTERS else (0, [], [])
-                    known[line] = (_signed(_hash(line)), *compared)
-                keys = known[line]
+                if line in known:
+                    # The segments of a line are written once for each block.
+                    keys = (*known[line], None, None)
+                else:
+                    segments, others = segment_keys(line) if len(line) >= LEAST_CHARACTERS else ([], [])
+                    known[line] = _signed(_hash(line)), letter_parity(line) if segments else 0
+                    keys = (*known[line], segments, list(set(others).difference(segments)))
                 docs.append(doc)
                 numbers.append(number)
                 lines.append(keys[0])
@@ -147,6 +155,23 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _shared_segments(cells: np.ndarray):
+    """A task function: a row for each key of a line, without the probes that find no line in the bitmap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in ("own", "probes"):
+                lists = batch.column(name)
+                keys, rows = lists.flatten(), pc.list_parent_indices(lists)
+                if name == "probes":
+                    likely = pa.array(may_occur(cells, keys.to_numpy(zero_copy_only=False)))
+                    keys, rows = keys.filter(likely), rows.filter(likely)
+                own = pa.array(np.full(len(keys), name == "own"))
+                yield pa.RecordBatch.from_arrays([batch.column("line").take(rows), batch.column("letters").take(rows), keys, own], names=["line", "letters", "key", "own"])
+
+    return run
+
+
 def _texts_of(cells: np.ndarray):
     """A task function: the distinct lines of each block whose key may be in the bitmap."""
 
@@ -166,41 +191,69 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
+def _links(read: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of lines ``a`` and ``b`` that are within ``EDITS`` edits of each other."""
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    cells = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("line")), "line")
+    texts = stored(read.mapInArrow(_texts_of(cells), "line bigint, text string").dropDuplicates(["line"]), "line-texts")
+    compared = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b"
+    )
+    return stored(compared.select("a", "b", "text_a", "text_b").mapInArrow(_verified, "a bigint, b bigint"), "line-links")
+
+
+def _classes(read: DataFrame, lines: DataFrame) -> DataFrame:
+    """The class (``root``) of each ``line`` that is linked to others."""
+    distinct = lines.groupBy("line").agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("letters", "own", "probes")))
+    cells = key_bitmap(lines.select(F.explode("own").alias("key")), "key")
+    keys = stored(distinct.where("size(own) > 0").mapInArrow(_shared_segments(cells), "line long, letters int, key long, own boolean"), "line-segments")
+    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * EDITS
+    # One of the lines that have a segment stands for it; segments that only one line has link nothing.
+    holder = F.when(F.col("own"), F.col("line"))
+    shared = keys.groupBy("key").agg(F.min(holder).alias("a"), F.min_by("letters", holder).alias("letters_a"), F.min("line").alias("least"), F.max("line").alias("most"))
+    shared = stored(shared.where("least <> most and a is not null").drop("least", "most"), "shared-segments")
+    others = keys.select("key", F.col("line").alias("b"), F.col("letters").alias("letters_b"))
+    links = _links(read, others.join(shared, "key").where(alike & (F.col("a") != F.col("b"))).select("a", "b"))
+    classes = stored(components(links), "line-classes")
+
+    now = stored(keys.join(shared.select("key"), "key", "left_semi").join(classes.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line")), "line-segments")
+    several = now.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
+    open_keys = stored(now.join(several, "key", "left_semi"), "line-segments")
+    left, right = (
+        open_keys.where(side).select("key", F.col("line").alias(name), F.col("letters").alias(f"letters_{name}"), F.col("root").alias(f"root_{name}"))
+        for name, side in (("a", "own"), ("b", "true"))
+    )
+    apart = left.join(right, "key").where(alike & (F.col("root_a") != F.col("root_b")))
+    more = _links(read, apart.select("a", "b"))
+    return components(links.unionAll(more))
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Every occurrence of a line that occurs again in the corpus, exactly or, if it isn't short, within ``EDITS`` edits.
 
     Returns ``doc_id``, ``line_no`` (from 0), ``class_id`` (the same for all
-    lines linked to each other), ``n_links`` (other line texts within reach of
-    this one), ``first_doc_id`` and ``first_line_no`` (the class's first
-    occurrence by id and line) and ``repeated`` (false for that first one).
-    Blank lines don't count, and null and empty texts have no lines.  Other columns are ignored.  Documents
-    that repeat an id must not be null; their equal lines count as repeated
-    only if they differ in id or line number.
+    lines linked to each other, directly or through others), ``n_lines``
+    (different line texts in the class), ``first_doc_id`` and ``first_line_no``
+    (the class's first occurrence by id and line) and ``repeated`` (false for
+    that first one).  Blank lines don't count, and null and empty texts have no
+    lines.  Rows without an id are left out.  Other columns are ignored.
+    Equal lines of documents that repeat an id count as repeated only if they
+    differ in line number.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     read = documents.where("doc_id is not null").select("doc_id", "text")
     lines = stored(
         read.mapInArrow(_occurrences, f"doc_id {kind}, line_no int, line bigint, letters int, own array<bigint>, probes array<bigint>"), "lines"
     )
-    distinct = lines.groupBy("line").agg(*(F.first(name).alias(name) for name in ("letters", "own", "probes")))
-    index = distinct.select(F.col("line").alias("a"), F.col("letters").alias("letters_a"), F.explode("own").alias("key"))
-    probes = distinct.select(F.col("line").alias("b"), F.col("letters").alias("letters_b"), F.explode("probes").alias("key"))
-    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * EDITS
-    matching = index.join(probes, "key").where(alike & (F.col("a") != F.col("b")))
-    pairs = stored(matching.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    cells = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("line")), "line")
-    texts = stored(read.mapInArrow(_texts_of(cells), "line bigint, text string").dropDuplicates(["line"]), "line-texts")
-    compared = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    links = stored(compared.select("a", "b", "text_a", "text_b").mapInArrow(_verified, "a bigint, b bigint"), "line-links")
-    linked = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count(F.lit(1)).alias("n_links"))
+    classes = _classes(read, lines).withColumnRenamed("node", "line")
+    sizes = classes.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("n_lines"))
     # Joins of stored tables can split a line or class that much of the corpus repeats; joins of aggregates can't.
-    classes = stored(linked.join(components(links).withColumnRenamed("node", "line"), "line", "left"), "line-classes")
+    members = classes.unionAll(classes.select(F.col("root").alias("line"), "root").distinct())
+    members = stored(members.join(sizes, "root").select("line", "root", "n_lines"), "line-classes")
     occurrences = stored(
         lines.select("doc_id", "line_no", "line")
-        .join(classes, "line", "left")
-        .select("doc_id", "line_no", F.coalesce("root", "line").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
+        .join(members, "line", "left")
+        .select("doc_id", "line_no", F.coalesce("root", "line").alias("class_id"), F.coalesce("n_lines", F.lit(1)).alias("n_lines")),
         "line-occurrences",
     )
     place = F.struct("doc_id", "line_no")
@@ -210,7 +263,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         "doc_id",
         "line_no",
         "class_id",
-        "n_links",
+        "n_lines",
         F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.line_no").alias("first_line_no"),
         (place != F.col("first")).alias("repeated"),
@@ -223,6 +276,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     A text of nothing but repeated lines becomes empty.
     """
     gone = repeated_lines(documents).where("repeated").groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.filter(F.split("text", "\n"), lambda _, number: ~F.array_contains("_gone", number))
+    lines = F.split("text", "\n")
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda number: F.get(lines, number))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return documents.join(gone, "doc_id", "left").withColumn("text", text).select(documents.columns)

@@ -130,5 +130,4 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: s
 
 def with_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents with the token ids of their texts."""
-    encoded = chunk_reuse.encode_decode(docs, _tokenizer()).select("doc_id", "ids").dropDuplicates(["doc_id"])
-    return docs.drop("ids").join(encoded, "doc_id", "left")
+    return chunk_reuse.with_ids(docs, _tokenizer())

@@ -98,25 +98,29 @@ def fit(texts: list[bytes], labels: list[int], shift: float = 0.0, seed: int = 5
     occurrence = np.bincount(grams, np.bincount(word, minlength=len(block.words))[gram_word], BUCKETS)
     clean = np.bincount(grams, np.bincount(word, y[text] == 0, len(block.words))[gram_word], BUCKETS)
     least = max(LEAST_TEXTS, SMALLEST_SHARE * y.sum())
-    telling = (occurrence - clean >= least) & (clean <= max(least, LARGEST_SHARE * (y == 0).sum()))
+    # Only these n-grams get an embedding; all others are zero.
+    telling = np.flatnonzero((occurrence - clean >= least) & (clean <= max(least, LARGEST_SHARE * (y == 0).sum())))
     passages = _Passages(block)
     random = np.random.default_rng(seed)
-    embeddings = random.normal(0, 0.05, (BUCKETS, DIMENSIONS)) * telling[:, None]
+    embeddings = random.normal(0, 0.05, (BUCKETS, DIMENSIONS))[telling]
     softmax = random.normal(0, 0.3, (DIMENSIONS, 2))
     steps = Adam([embeddings, softmax, offset], 0.05)
+    odds = np.zeros(BUCKETS, np.float32)
     for _ in range(STEPS):
         direction = softmax[:, 1] - softmax[:, 0]
-        words = word_means((embeddings @ direction)[grams], starts)
+        odds[telling] = embeddings @ direction
+        words = word_means(odds[grams], starts)
         logits, weights = passages.pooled(words[block.codes])
         error = (sigmoid(logits + offset) - y) / len(y)
         passage = error[passages.text] * weights / passages.sizes
         edges = np.bincount(passages.starts, passage, len(block.codes) + 1) - np.bincount(passages.ends, passage, len(block.codes) + 1)
         word = np.bincount(block.codes, np.cumsum(edges)[:-1], len(block.words)) * gram_share
-        pull = np.bincount(grams, word[gram_word], BUCKETS) * telling
+        pull = np.bincount(grams, word[gram_word], BUCKETS)[telling]
         toward = pull @ embeddings
         steps.update([np.outer(pull, direction), np.stack([-toward, toward], axis=1), np.array([error.sum()])])
         embeddings *= 1 - DECAY
-    return ToxicityModel((embeddings @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(offset[0]) + shift)
+    odds[telling] = embeddings @ (softmax[:, 1] - softmax[:, 0])
+    return ToxicityModel(odds, float(offset[0]) + shift)
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
