@@ -172,6 +172,16 @@ def _shared_segments(cells: np.ndarray):
     return run
 
 
+def _with_keys(cells: np.ndarray):
+    """A task function: the rows whose key may be in the bitmap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_occur(cells, batch.column("key").to_numpy())))
+
+    return run
+
+
 def _texts_of(cells: np.ndarray):
     """A task function: the distinct lines of each block whose key may be in the bitmap."""
 
@@ -212,6 +222,7 @@ def _classes(read: DataFrame, lines: DataFrame) -> DataFrame:
     holder = F.when(F.col("own"), F.col("line"))
     shared = keys.groupBy("key").agg(F.min(holder).alias("a"), F.min_by("letters", holder).alias("letters_a"), F.min("line").alias("least"), F.max("line").alias("most"))
     shared = stored(shared.where("least <> most and a is not null").drop("least", "most"), "shared-segments")
+    keys = stored(keys.mapInArrow(_with_keys(key_bitmap(shared, "key")), keys.schema), "line-segments")
     others = keys.select("key", F.col("line").alias("b"), F.col("letters").alias("letters_b"))
     links = _links(read, others.join(shared, "key").where(alike & (F.col("a") != F.col("b"))).select("a", "b"))
     classes = stored(components(links), "line-classes")

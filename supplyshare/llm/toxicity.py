@@ -33,6 +33,8 @@ FOCUS = 1.0
 STEPS = 40
 DECAY = 0.02
 TRAINING_ROWS = 5000
+# Texts scored at once; their passages take some 15 times as much memory.
+BLOCK_BYTES = 4 << 20
 # N-grams in a smaller share of the toxic training texts keep a zero embedding: they could only be memorised.
 SMALLEST_SHARE = 0.03
 LEAST_TEXTS = 5
@@ -47,10 +49,14 @@ class _Passages:
         half = PASSAGE_WORDS // 2
         counts = np.maximum(1, -(-(block.counts - half) // half))
         self.first = np.cumsum(counts) - counts
-        self.text = np.repeat(np.arange(len(counts)), counts)
-        self.starts = np.repeat(block.starts, counts) + half * (np.arange(len(self.text)) - self.first[self.text])
-        self.ends = np.minimum(self.starts + PASSAGE_WORDS, block.ends[self.text])
-        self.sizes = np.maximum(1, self.ends - self.starts)
+        # There is about one passage for each word, so small types matter here.
+        self.text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        self.starts = np.arange(len(self.text), dtype=np.int32)
+        self.starts -= self.first.astype(np.int32)[self.text]
+        self.starts *= half
+        self.starts += block.starts.astype(np.int32)[self.text]
+        self.ends = np.minimum(self.starts + np.int32(PASSAGE_WORDS), block.ends.astype(np.int32)[self.text])
+        self.sizes = np.maximum(1, self.ends - self.starts).astype(np.uint8)
 
     def pooled(self, word_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A logit per text, and the weight of each passage in it."""
@@ -113,8 +119,9 @@ def fit(texts: list[bytes], labels: list[int], shift: float = 0.0, seed: int = 5
         logits, weights = passages.pooled(words[block.codes])
         error = (sigmoid(logits + offset) - y) / len(y)
         passage = error[passages.text] * weights / passages.sizes
-        edges = np.bincount(passages.starts, passage, len(block.codes) + 1) - np.bincount(passages.ends, passage, len(block.codes) + 1)
-        word = np.bincount(block.codes, np.cumsum(edges)[:-1], len(block.words)) * gram_share
+        edges = np.bincount(passages.starts, passage, len(block.codes) + 1)
+        edges -= np.bincount(passages.ends, passage, len(block.codes) + 1)
+        word = np.bincount(block.codes, np.cumsum(edges, out=edges)[:-1], len(block.words)) * gram_share
         pull = np.bincount(grams, word[gram_word], BUCKETS)[telling]
         toward = pull @ embeddings
         steps.update([np.outer(pull, direction), np.stack([-toward, toward], axis=1), np.array([error.sum()])])
@@ -140,7 +147,7 @@ def toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score")
     kept = documents.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches, block_bytes=BLOCK_BYTES):
             yield batch.append_column(column, pa.array(model.score(texts), pa.float64()))
 
     return kept.mapInArrow(run, StructType([*kept.schema, StructField(column, DoubleType())]))
