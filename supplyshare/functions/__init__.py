@@ -1,61 +1 @@
 """Scalar Column functions: tax-id keys, dates and report formatting."""
-
-from supplyshare.functions.dates import (
-    TRAILING_DAYS,
-    compact_date,
-    compact_day,
-    display_date,
-    publication_day,
-    publication_month,
-    window_bounds,
-)
-from supplyshare.functions.formats import (
-    clamp_share,
-    clean_label,
-    count_label,
-    currency_label,
-    fixed,
-    label_or_code,
-    millions,
-    percent_label,
-    ratio_or_null,
-    safe_ratio,
-    zero_if_missing,
-)
-from supplyshare.functions.keys import (
-    TAX_ID_WIDTH,
-    compose_tax_id,
-    normalize_flag,
-    only_digits,
-    pad_key,
-    supplier_tax_id,
-    tax_id_check_digits_valid,
-)
-
-__all__ = [
-    "TAX_ID_WIDTH",
-    "TRAILING_DAYS",
-    "clamp_share",
-    "clean_label",
-    "compact_date",
-    "compact_day",
-    "compose_tax_id",
-    "count_label",
-    "currency_label",
-    "display_date",
-    "fixed",
-    "label_or_code",
-    "millions",
-    "normalize_flag",
-    "only_digits",
-    "pad_key",
-    "percent_label",
-    "publication_day",
-    "publication_month",
-    "ratio_or_null",
-    "safe_ratio",
-    "supplier_tax_id",
-    "tax_id_check_digits_valid",
-    "window_bounds",
-    "zero_if_missing",
-]

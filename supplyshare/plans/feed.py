@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyshare.functions.dates import compact_date
 from supplyshare.session import scratch_path
 from supplyshare.sources import feed
 from supplyshare.sources.paged_feed import FeedOptions, Transport, days_between, land_feed, read_days
@@ -53,7 +54,7 @@ def collect_new_days(spark: SparkSession, pages: DataFrame, until: dt.date, tran
     """
     complete = feed.day_completeness(pages).where("complete").groupBy("request_day").agg(F.min("collector").alias("collector"))
     # One row for each calendar day.
-    done = {f"{r['request_day']:%Y%m%d}" for r in complete.select("request_day").collect()}
+    done = {r["day"] for r in complete.select(compact_date("request_day").alias("day")).collect()}
     first = pages.agg(F.min("data_inicial")).first()[0]
     wanted = days_between(dt.datetime.strptime(first, "%Y%m%d").date(), until) if first else []
     kept = feed.collect_contracts(pages).join(complete, ["collector", "request_day"], "left_semi").drop("collector")

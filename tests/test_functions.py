@@ -5,22 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from supplyshare.functions import (
-    clamp_share,
-    clean_label,
-    compose_tax_id,
-    count_label,
-    currency_label,
-    label_or_code,
-    normalize_flag,
-    pad_key,
-    percent_label,
-    publication_day,
-    safe_ratio,
-    supplier_tax_id,
-    tax_id_check_digits_valid,
-    window_bounds,
-)
+from supplyshare.functions.dates import compact_date, publication_day, window_bounds
+from supplyshare.functions.formats import clamp_share, clean_label, count_label, currency_label, label_or_code, percent_label, safe_ratio
+from supplyshare.functions.keys import compose_tax_id, normalize_flag, pad_key, supplier_tax_id, tax_id_check_digits_valid
 
 
 def one(spark, expr, schema, rows):
@@ -167,3 +154,8 @@ def test_publication_day_fails_without_ansi_mode(spark):
             df.collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_compact_date(spark):
+    row = spark.sql("select date '2026-03-09' as d, cast(null as date) as n").select(compact_date("d"), compact_date("n")).first()
+    assert tuple(row) == ("20260309", None)
