@@ -33,6 +33,10 @@ FOCUS = 1.0
 STEPS = 40
 DECAY = 0.02
 TRAINING_ROWS = 5000
+# Words whose gradients are computed at once in training.
+PART_WORDS = 200_000
+# Distinct words whose n-grams are hashed at once.
+PART_GRAM_WORDS = 20_000
 # Texts scored at once; their passages take some 15 times as much memory.
 BLOCK_BYTES = 4 << 20
 # N-grams in a smaller share of the toxic training texts keep a zero embedding: they could only be memorised.
@@ -42,10 +46,45 @@ LEAST_TEXTS = 5
 LARGEST_SHARE = 0.05
 
 
+def _grams(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of all words in a row, and where each word's start; some words at a time, as hashing takes much memory."""
+    found, starts, size = [], [], 0
+    for first in range(0, len(words), PART_GRAM_WORDS):
+        part, at = ngram_buckets(words[first : first + PART_GRAM_WORDS], ORDERS, buckets)
+        found.append(part)
+        starts.append(at + size)
+        size += len(part)
+    return np.concatenate(found), np.concatenate(starts)
+
+
+@dataclass
+class _Texts:
+    """Some texts of a block: their word codes, and where each text starts and ends in them."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @property
+    def counts(self) -> np.ndarray:
+        return self.ends - self.starts
+
+
+def _parts(block: WordBlock) -> Iterator[tuple[slice, _Texts]]:
+    """The texts of a block in parts of about ``PART_WORDS`` words."""
+    first = 0
+    while first < len(block.ends):
+        start = block.starts[first]
+        last = max(first + 1, int(np.searchsorted(block.ends, start + PART_WORDS, "right")))
+        texts = slice(first, last)
+        yield texts, _Texts(block.codes[start : block.ends[last - 1]], block.starts[texts] - start, block.ends[texts] - start)
+        first = last
+
+
 class _Passages:
     """Overlapping passages of the texts of a block; a text without words has one empty passage."""
 
-    def __init__(self, block: WordBlock):
+    def __init__(self, block: WordBlock | _Texts):
         half = PASSAGE_WORDS // 2
         counts = np.maximum(1, -(-(block.counts - half) // half))
         self.first = np.cumsum(counts) - counts
@@ -81,7 +120,7 @@ class ToxicityModel:
         block = WordBlock(texts, plain_words)
         if not block.words:
             return np.full(len(texts), sigmoid(np.array(self.offset)))
-        grams, starts = ngram_buckets(block.words, ORDERS, len(self.odds))
+        grams, starts = _grams(block.words, len(self.odds))
         words = word_means(self.odds[grams], starts)
         return sigmoid(_Passages(block).pooled(words[block.codes])[0] + self.offset)
 
@@ -97,16 +136,19 @@ def fit(texts: list[bytes], labels: list[int], shift: float = 0.0, seed: int = 5
     block = WordBlock(texts, plain_words)
     if not block.words:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(offset[0]) + shift)
-    grams, starts = ngram_buckets(block.words, ORDERS, BUCKETS)
+    grams, starts = _grams(block.words, BUCKETS)
     gram_share = 1 / np.diff(np.append(starts, len(grams)))
     gram_word = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(grams))))
-    text, word = np.divmod(np.unique(block.text_numbers() * len(block.words) + block.codes), len(block.words))
-    occurrence = np.bincount(grams, np.bincount(word, minlength=len(block.words))[gram_word], BUCKETS)
-    clean = np.bincount(grams, np.bincount(word, y[text] == 0, len(block.words))[gram_word], BUCKETS)
+    parts = [(texts, part, _Passages(part)) for texts, part in _parts(block)]
+    # The texts, and the clean texts, that each word occurs in.
+    found = np.zeros((2, len(block.words)))
+    for texts, part, _ in parts:
+        text, word = np.divmod(np.unique(np.repeat(np.arange(len(part.counts)), part.counts) * len(block.words) + part.codes), len(block.words))
+        found += np.bincount(word, minlength=len(block.words)), np.bincount(word, y[texts][text] == 0, len(block.words))
+    occurrence, clean = (np.bincount(grams, texts[gram_word], BUCKETS) for texts in found)
     least = max(LEAST_TEXTS, SMALLEST_SHARE * y.sum())
     # Only these n-grams get an embedding; all others are zero.
     telling = np.flatnonzero((occurrence - clean >= least) & (clean <= max(least, LARGEST_SHARE * (y == 0).sum())))
-    passages = _Passages(block)
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.05, (BUCKETS, DIMENSIONS))[telling]
     softmax = random.normal(0, 0.3, (DIMENSIONS, 2))
@@ -116,15 +158,19 @@ def fit(texts: list[bytes], labels: list[int], shift: float = 0.0, seed: int = 5
         direction = softmax[:, 1] - softmax[:, 0]
         odds[telling] = embeddings @ direction
         words = word_means(odds[grams], starts)
-        logits, weights = passages.pooled(words[block.codes])
-        error = (sigmoid(logits + offset) - y) / len(y)
-        passage = error[passages.text] * weights / passages.sizes
-        edges = np.bincount(passages.starts, passage, len(block.codes) + 1)
-        edges -= np.bincount(passages.ends, passage, len(block.codes) + 1)
-        word = np.bincount(block.codes, np.cumsum(edges, out=edges)[:-1], len(block.words)) * gram_share
+        word, wrong = np.zeros(len(block.words)), 0.0
+        for texts, part, passages in parts:
+            logits, weights = passages.pooled(words[part.codes])
+            error = (sigmoid(logits + offset) - y[texts]) / len(y)
+            passage = error[passages.text] * weights / passages.sizes
+            edges = np.bincount(passages.starts, passage, len(part.codes) + 1)
+            edges -= np.bincount(passages.ends, passage, len(part.codes) + 1)
+            word += np.bincount(part.codes, np.cumsum(edges, out=edges)[:-1], len(block.words))
+            wrong += error.sum()
+        word *= gram_share
         pull = np.bincount(grams, word[gram_word], BUCKETS)[telling]
         toward = pull @ embeddings
-        steps.update([np.outer(pull, direction), np.stack([-toward, toward], axis=1), np.array([error.sum()])])
+        steps.update([np.outer(pull, direction), np.stack([-toward, toward], axis=1), np.array([wrong])])
         embeddings *= 1 - DECAY
     odds[telling] = embeddings @ (softmax[:, 1] - softmax[:, 0])
     return ToxicityModel(odds, float(offset[0]) + shift)
