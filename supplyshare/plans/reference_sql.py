@@ -729,3 +729,44 @@ SELECT run_day, coalesce(contracts_then, 0) AS contracts_then, coalesce(contract
        CASE WHEN value_then <> 0 THEN CAST(svt AS DOUBLE) / CAST(value_then AS DOUBLE) ELSE 0 END AS share_value_then,
        CASE WHEN value_now <> 0 THEN CAST(svn AS DOUBLE) / CAST(value_now AS DOUBLE) ELSE 0 END AS share_value_now
 FROM runs LEFT JOIN sums USING (run_day)"""
+
+RELATED_SUPPLIERS = "WITH RECURSIVE " + _ELIGIBLE + """,
+contacts AS (
+    SELECT DISTINCT lpad(base_id, 8, '0') AS firm, 'phone' AS kind, regexp_replace(phone, '[^0-9]', '', 'g') AS contact FROM establishments
+    UNION SELECT DISTINCT lpad(base_id, 8, '0'), 'email', lower(trim(email)) FROM establishments
+),
+links AS (
+    SELECT DISTINCT x.firm AS a, y.firm AS b
+    FROM contacts x JOIN contacts y ON x.kind = y.kind AND x.contact = y.contact AND x.firm <> y.firm WHERE x.contact <> ''
+),
+reach AS (SELECT a AS firm, a AS other FROM links UNION SELECT firm, b FROM reach JOIN links ON other = a),
+members AS (SELECT firm, min(other) AS group_id, count(*) AS group_firms FROM reach GROUP BY firm),
+sold AS (
+    SELECT firm, group_id, group_firms, buyer_id, valorGlobal
+    FROM eligible JOIN members ON left(supplier_tax_id, 8) = firm
+),
+common AS (SELECT group_id, buyer_id FROM sold WHERE buyer_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT firm) > 1)
+SELECT firm AS firm_id, s.group_id, group_firms, count(*) AS n_contracts,
+       CAST(sum(coalesce(valorGlobal, 0)) AS DECIMAL(28,4)) AS total_value, count(DISTINCT c.buyer_id) AS common_buyers
+FROM sold s LEFT JOIN common c ON s.group_id = c.group_id AND s.buyer_id = c.buyer_id
+GROUP BY ALL"""
+
+DIRECT_COMPETITORS = _with(_REGISTRY, _ELIGIBLE) + """,
+offers AS (SELECT DISTINCT tax_id, activity_code FROM registry WHERE activity_code IS NOT NULL),
+totals AS (SELECT supplier_tax_id AS id, count(*) AS n, CAST(sum(coalesce(valorGlobal, 0)) AS DECIMAL(28,4)) AS v FROM eligible GROUP BY 1),
+sold AS (
+    SELECT DISTINCT supplier_tax_id AS id, buyer_id FROM eligible
+    WHERE buyer_id IS NOT NULL AND supplier_tax_id IN (SELECT tax_id FROM offers WHERE tax_id IS NOT NULL)
+),
+shared AS (
+    SELECT x.id, y.id AS other, count(*) AS shared_buyers
+    FROM sold x JOIN sold y USING (buyer_id) WHERE left(x.id, 8) <> left(y.id, 8) GROUP BY ALL
+),
+rivals AS (SELECT DISTINCT x.tax_id AS id, y.tax_id AS other FROM offers x JOIN offers y USING (activity_code)),
+ranked AS (
+    SELECT s.*, n, v, row_number() OVER (PARTITION BY s.id ORDER BY shared_buyers DESC, v DESC, other) AS position
+    FROM shared s JOIN rivals USING (id, other) JOIN totals t ON t.id = other
+)
+SELECT id AS supplier_tax_id, CAST(position AS INTEGER) AS position, other AS competitor_id, shared_buyers,
+       n AS competitor_contracts, v AS competitor_value, CAST(v AS DOUBLE) / n AS value_per_contract
+FROM ranked WHERE position <= 10"""

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyshare.session import run_id
+from supplyshare.session import run_id, scratch_path
 
 COMPLETE_LOG = "_complete"
 
@@ -60,6 +60,17 @@ def stored_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     return spark.read.format("text" if fmt == "json" else fmt).load(path).count()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the session's shared work area and read it back.
+
+    Later steps then neither repeat the work behind ``df`` nor depend on the
+    executors that did it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append ``df`` to the dataset at ``path``, which need not exist yet."""
     df.write.mode("append").format(fmt).save(path)

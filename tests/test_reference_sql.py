@@ -7,7 +7,7 @@ clean-ish sample.  Ordered outputs are also checked for order.
 import pytest
 
 import oracle
-from supplyshare.plans import analytics, refresh, releases, reports, segment
+from supplyshare.plans import analytics, refresh, releases, reports, segment, suppliers
 from supplyshare.plans import reference_sql as sql
 
 QUERIES = {
@@ -49,6 +49,8 @@ QUERIES = {
     "segment_contract_terms": (segment.segment_contract_terms, sql.SEGMENT_CONTRACT_TERMS, False),
     "contracts_moving_value_share": (segment.contracts_moving_value_share, sql.CONTRACTS_MOVING_VALUE_SHARE, True),
     "restate_published_months": (segment.restate_published_months, sql.RESTATE_PUBLISHED_MONTHS, False),
+    "related_suppliers": (suppliers.related_suppliers, sql.RELATED_SUPPLIERS, False),
+    "direct_competitors": (suppliers.direct_competitors, sql.DIRECT_COMPETITORS, False),
     "participation_by_buyer_state": (
         analytics.participation_by_buyer_state, sql.PARTICIPATION_BY_BUYER_STATE, False),
     "participation_by_sphere": (analytics.participation_by_sphere, sql.PARTICIPATION_BY_SPHERE, False),
