@@ -35,6 +35,17 @@ def registry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that one table holds more often than the other, and how many ``more`` the second has (negative: fewer).
+
+    Columns of type double are left out: they follow from the others, and their last digits may vary.
+    """
+    columns = [c for c, kind in after.dtypes if kind != "double"]
+    one = F.lit(1).cast("bigint")
+    both = after.select(*columns, one.alias("more")).unionAll(before.select(*columns, -one))
+    return both.groupBy(*columns).agg(F.sum("more").alias("more")).where("more <> 0")
+
+
 def release_impact(eligible: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Suppliers whose number of matched contracts differs between two releases.
 
