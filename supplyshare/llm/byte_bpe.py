@@ -6,8 +6,11 @@ import json
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -17,7 +20,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A word with the ASCII white space before it.  White space after a word always starts a new token, so
 # segments can be encoded one by one, unless white space beyond ASCII may have to stay with its neighbours.
 _SEGMENT = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-_OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
+_OTHER_SPACES = "\x85\xa0  -     　"
+_OTHER_SPACE = re.compile(f"[{_OTHER_SPACES}]")
+# A text without these has a segment at each space and line feed.
+_UNEVEN_SPACE = f"[ \n][ \n]|[\t\v\f\r{_OTHER_SPACES}]"
+# This byte is in no UTF-8 text.
+_CUT = b"\xff"
 # Letters, then ASCII punctuation but for the apostrophe, which may begin a contraction: each is never cut before merging.
 _LETTERS_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([!-&(-/:-@\[-`{-~]*)")
 # Segments are remembered up to about so many characters.
@@ -52,6 +60,25 @@ def segments(text: str) -> list[str]:
     return [text] if _OTHER_SPACE.search(text) else _SEGMENT.findall(text)
 
 
+def coded_segments(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The segments of a column of texts: the distinct ones, a code for each occurrence, and how many come before each text.
+
+    A null text has none.  The last number is that of all segments.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    marked = texts.cast(pa.large_binary())
+    for space in (b" ", b"\n"):
+        marked = pc.replace_substring(marked, space, _CUT + space)
+    uneven = pc.match_substring_regex(texts, _UNEVEN_SPACE)
+    if pc.any(uneven).as_py():
+        others = [_CUT.join(map(str.encode, segments(t))) for t in texts.filter(uneven).to_pylist()]
+        marked = pc.replace_with_mask(marked, uneven, pa.array(others, pa.large_binary()))
+    pieces = pc.split_pattern(marked, _CUT)
+    coded = pieces.flatten().dictionary_encode()
+    ends = np.cumsum(pc.list_value_length(pieces).to_numpy())
+    return coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), np.append(0, ends)
+
+
 class SegmentEncoder:
     """Encodes distinct segments with the tokenizers library, and remembers recent ones."""
 
@@ -66,7 +93,8 @@ class SegmentEncoder:
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces one after another, and how many each piece has."""
         if self.known_letters > REMEMBERED:
-            self.known, self.known_letters = {}, 0
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+            self.known_letters = sum(map(len, self.known))
         self._learn([p for p in pieces if p not in self.known])
         found = [self.known[p] for p in pieces]
         counts = np.fromiter(map(len, found), np.int64, len(found)) // 4

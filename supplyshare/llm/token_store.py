@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from supplyshare.llm.byte_bpe import expand, segment_encoder, segments
-from supplyshare.llm.words import WordBlock, text_blocks
+from supplyshare.llm.byte_bpe import coded_segments, expand, segment_encoder
+from supplyshare.llm.words import text_blocks
 
 BLOCK_IDS = 65_536
 CHUNK_IDS = 1_000_000
@@ -58,13 +58,13 @@ def _encoder(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, number = segment_encoder(tokenizer), TaskContext.get().partitionId(), 0
         docs, parts, size = [], [], 0
-        for batch, texts in text_blocks(batches, block_bytes=8 << 20):
+        for batch, _ in text_blocks(batches, block_bytes=8 << 20):
             kind = batch.schema.field("doc_id").type
             schema = pa.schema({"shard": pa.int32(), "chunk": pa.int32(), "doc_ids": pa.list_(kind), "sizes": pa.list_(pa.int64()), "n_ids": pa.int64(), "planes": pa.list_(pa.binary())})
-            block = WordBlock((t.decode() for t in texts), segments)
-            ids, ends = expand(block.codes, *encoder.encode(block.words))
-            ends = np.append(0, ends)
-            for doc, start, end in zip(batch.column("doc_id").to_pylist(), ends[block.starts], ends[block.ends], strict=True):
+            words, codes, bounds = coded_segments(batch.column("text"))
+            ids, ends = expand(codes, *encoder.encode(words))
+            bounds = np.append(0, ends)[bounds]
+            for doc, start, end in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
                 docs.append(doc)
                 parts.append(np.append(ids[start:end], np.int32(end_id)))
                 size += len(parts[-1])
