@@ -20,10 +20,14 @@ from supplyshare.llm.fitting import Adam
 
 WINDOW, SCORED = 16, 8
 DIMENSIONS = 16
-CLASSES = 128
+CLASSES = 32
 STEPS, BATCH = 500, 512
+# Step size of the first training, and of the further one on the corpus.
+FIRST_RATE, FURTHER_RATE = 0.01, 0.002
 
 _HIDDEN = np.float32(-1e9)
+# Exponentials of greater numbers may not fit.
+_HIGHEST = np.float32(60)
 
 
 def frequency_classes(counts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +78,15 @@ class AttentionModel:
     def arrays(self) -> list[np.ndarray]:
         return [self.embed, self.query, self.key, self.value, self.distance, self.layer, self.bias]
 
+    def vector(self) -> np.ndarray:
+        """All weights in a row."""
+        return np.concatenate([a.reshape(-1) for a in self.arrays()])
+
+    def with_vector(self, vector: np.ndarray) -> AttentionModel:
+        """A model of the same shape with these weights."""
+        cuts = np.cumsum([a.size for a in self.arrays()])[:-1]
+        return AttentionModel(*[part.reshape(a.shape).astype(np.float32) for part, a in zip(np.split(vector, cuts), self.arrays(), strict=True)])
+
     def _bias_table(self) -> np.ndarray:
         """Attention bias by distance, with later inputs hidden, for each scored place and window place."""
         gap = np.arange(WINDOW - SCORED, WINDOW)[:, None] - np.arange(WINDOW)
@@ -92,20 +105,39 @@ class AttentionModel:
         """Natural log-probability of the class that follows each input, summed per text."""
         windows = _Windows(starts, ends)
         totals = np.zeros(len(starts))
-        for start in range(0, len(windows), 4096):
-            part = slice(start, start + 4096)
+        queries, keys, values, distances = self.embed @ self.query, self.embed @ self.key, self.embed @ self.value, self._bias_table()
+        ones = np.ones(CLASSES, np.float32)
+        # So few windows at once fit into the processor's cache.
+        for start in range(0, len(windows), 1024):
+            part = slice(start, start + 1024)
             at, inside, scored = windows.positions(part)
-            x = self.embed[inputs[at]]
-            last = x[:, WINDOW - SCORED :]
-            hidden = last + self._attend(last @ self.query, x @ self.key, inside) @ (x @ self.value)
-            logits = hidden.reshape(-1, DIMENSIONS) @ self.layer + self.bias
+            tokens = inputs[at]
+            last = tokens[:, WINDOW - SCORED :]
+            weights = queries[last] @ keys[tokens].transpose(0, 2, 1)
+            weights += distances
+            if not inside.all():
+                weights += np.where(inside, np.float32(0), _HIDDEN)[:, None, :]
+            np.exp(np.clip(weights, None, _HIGHEST, out=weights), out=weights)
+            hidden = weights @ values[tokens]
+            # Places beyond the end of a text see nothing, and are not scored.
+            hidden /= np.maximum(weights.sum(axis=2, keepdims=True), np.float32(1e-30))
+            hidden += self.embed[last]
+            logits = hidden.reshape(-1, DIMENSIONS) @ self.layer
+            logits += self.bias
+            np.clip(logits, -_HIGHEST, _HIGHEST, out=logits)
             target = logits[np.arange(len(logits)), classes[at[:, WINDOW - SCORED :]].reshape(-1)]
-            highest = logits.max(axis=1)
-            logits -= highest[:, None]
-            found = (target - highest - np.log(np.exp(logits, out=logits).sum(axis=1))).reshape(-1, SCORED)
+            found = (target - np.log(np.exp(logits, out=logits) @ ones)).reshape(-1, SCORED)
             totals += np.bincount(windows.text[part], (found * scored).sum(axis=1), len(starts))
         return totals
 
+    def train(self, steps: Adam, inputs: np.ndarray, classes: np.ndarray, starts: np.ndarray, ends: np.ndarray, random: np.random.Generator) -> int:
+        """Take a step for each batch of windows, in random order and each window once; returns their number."""
+        windows = _Windows(starts, ends)
+        order = random.permutation(len(windows))
+        for start in range(0, len(order), BATCH):
+            steps.update(self.gradients(inputs, classes, *windows.positions(order[start : start + BATCH])))
+        return len(order)
+
     def gradients(self, inputs: np.ndarray, classes: np.ndarray, at: np.ndarray, inside: np.ndarray, scored: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean loss over the scored places of some windows."""
         x = self.embed[inputs[at]]
@@ -149,7 +181,7 @@ def fit(inputs: np.ndarray, classes: np.ndarray, starts: np.ndarray, ends: np.nd
     d = DIMENSIONS
     model = AttentionModel(start(subwords, d, scale=0.1), start(d, d), start(d, d), start(d, d), np.zeros(WINDOW, np.float32), start(d, CLASSES), np.zeros(CLASSES, np.float32))
     windows = _Windows(starts, ends)
-    steps = Adam(model.arrays(), 0.01)
+    steps = Adam(model.arrays(), FIRST_RATE)
     for _ in range(STEPS if len(windows) else 0):
         steps.update(model.gradients(inputs, classes, *windows.positions(random.integers(len(windows), size=BATCH))))
     return model
