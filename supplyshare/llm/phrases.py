@@ -1,8 +1,9 @@
 """Frequent phrases and collocations of each language, mined by Rabin-Karp fingerprints.
 
-Prefix polynomials over the word hashes of a block of texts give the
-fingerprint of every run of words with two lookups.  The work takes one pass for
-each length but the first:
+Texts are split into words once, and stored as word numbers with the hashes of
+the distinct words of each block of texts.  Prefix polynomials over these hashes
+give the fingerprint of every run of words with two lookups.  The stored blocks
+are then read once for each length but the first:
 
 * Fingerprints of single words and word pairs are counted, then those of longer
   phrases.  A phrase can only be frequent if the shorter ones in it are, so the
@@ -11,6 +12,9 @@ each length but the first:
 * The last pass counts the longest phrases, and again all that are frequent,
   with a place where each occurs.  Only there are phrases read from the texts.
 
+Tasks merge equal fingerprints before they are shuffled, and shuffle them as
+arrays, each for one part of the range of fingerprints.
+
 Two phrases with one fingerprint would be counted together.  Each fingerprint
 therefore carries the smallest and the largest value of a second, independent
 hash of its occurrences; if they differ, the phrases behind it are counted
@@ -20,14 +24,15 @@ again by their words.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyshare.llm.words import WordBlock, mixed, stable_hashes, text_blocks
+from supplyshare.llm.words import WordBlock, mixed, text_blocks, word_hashes
 from supplyshare.sources.storage import stored
 
 LONGEST = 4
@@ -36,6 +41,11 @@ UNKNOWN_LANGUAGE = "und"
 # Texts of one step of a task; the arrays for a block take some 30 times its size.
 BLOCK_BYTES = 2 << 20
 
+# Equal fingerprints are merged whenever a task has gathered so many.
+GATHERED = 1 << 21
+# Fingerprints are added up in so many parts of their range.
+PARTS = 4096
+
 # The bitmap has 16 bits for each key, up to 128 MB.  A fuller one rules out less; results stay the same.
 BITS_PER_KEY = 16
 MOST_BITS = 2**30
@@ -52,17 +62,31 @@ def piece_words(text: bytes) -> list[bytes]:
     return [*text.translate(_TO_PIECES).replace(_END, b" \xff ").split(), _END]
 
 
+def _numbers(block: WordBlock) -> dict[str, np.ndarray]:
+    """A block of texts without its words: their numbers, and two hashes of each distinct one."""
+    return {
+        "codes": block.codes,
+        "counts": block.counts,
+        "ends": np.array([w == _END for w in block.words], bool),
+        "hashes": word_hashes(block.words),
+        "seconds": mixed(np.fromiter(map(zlib.crc32, block.words), np.int64, len(block.words))),
+    }
+
+
 class Fingerprints:
     """Fingerprints of all runs of words in a block of texts; ``seeds`` keep the languages apart."""
 
-    def __init__(self, texts: list[bytes], seeds: np.ndarray, bits: int):
-        self.block = block = WordBlock(texts, piece_words)
-        ends = block.codes == (block.words.index(_END) if block.words else -1)
-        self.ends = np.append(0, np.cumsum(ends))
-        self.seeds = np.repeat(seeds.view(np.uint64), block.counts)
+    def __init__(self, numbers: dict[str, np.ndarray], seeds: np.ndarray, bits: int):
+        self.numbers, counts = numbers, numbers["counts"]
+        self.ends = np.append(0, np.cumsum(numbers["ends"][numbers["codes"]]))
+        self.starts_of_texts = np.cumsum(counts) - counts
+        self.seeds = np.repeat(seeds.view(np.uint64), counts)
         self.mask = np.uint64(2**bits - 1)
-        second = np.fromiter(map(zlib.crc32, block.words), np.int64, len(block.words))
-        self.prefixes = [self._prefixes(h, base) for h, base in zip((stable_hashes(block), mixed(second)[block.codes]), _BASES, strict=True)]
+        self.prefixes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def text_numbers(self) -> np.ndarray:
+        """For each word occurrence, the position of its text in the block."""
+        return np.repeat(np.arange(len(self.numbers["counts"])), self.numbers["counts"])
 
     @staticmethod
     def _prefixes(hashes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,34 +101,131 @@ class Fingerprints:
 
     def hashes(self, length: int, places: np.ndarray, which: int = 0) -> np.ndarray:
         """Fingerprints (``which=0``) or second hashes of the phrases that start at ``places``."""
+        if which not in self.prefixes:
+            self.prefixes[which] = self._prefixes(self.numbers[("hashes", "seconds")[which]][self.numbers["codes"]], _BASES[which])
         prefix, inverse = self.prefixes[which]
         found = mixed((prefix[places + length] - prefix[places]) * inverse[places] + self.seeds[places] + np.uint64(length))
         return (found if which else found & self.mask).view(np.int64)
 
-    def phrase(self, place: int, length: int) -> str:
-        return b" ".join([self.block.words[c] for c in self.block.codes[place : place + length]]).decode()
+
+def _phrase(block: WordBlock, place: int, length: int) -> str:
+    return b" ".join([block.words[c] for c in block.codes[place : place + length]]).decode()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[pa.RecordBatch, Fingerprints]]:
+def _blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[pa.RecordBatch, WordBlock, Fingerprints]]:
     for batch, texts in text_blocks(batches, block_bytes=BLOCK_BYTES):
-        yield batch, Fingerprints(texts, batch.column("seed").to_numpy(), bits)
+        block = WordBlock(texts, piece_words)
+        yield batch, block, Fingerprints(_numbers(block), batch.column("seed").to_numpy(), bits)
 
 
-def _short_counts(bits: int):
-    """A task function: counts of the words and word pairs of each block, and all words of each language as length 0."""
+_CODED = {"codes": np.int32, "counts": np.int64, "ends": bool, "hashes": np.uint64, "seconds": np.uint64, "seeds": np.int64, "text_keys": np.int64}
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each block of texts, with the arrays that fingerprints are made from."""
+    for batch, texts in text_blocks(batches, block_bytes=BLOCK_BYTES):
+        arrays = _numbers(WordBlock(texts, piece_words)) | {"seeds": batch.column("seed").to_numpy(), "text_keys": batch.column("text_key").to_numpy()}
+        yield pa.RecordBatch.from_arrays([pa.array([arrays[name].tobytes()], pa.binary()) for name in _CODED], names=list(_CODED))
+
+
+def _coded_blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[np.ndarray, Fingerprints]]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            arrays = {name: np.frombuffer(batch.column(name)[row].as_buffer(), kind) for name, kind in _CODED.items()}
+            yield arrays["text_keys"], Fingerprints(arrays, arrays["seeds"], bits)
+
+
+# What stands beside each fingerprint, and how the values of equal ones are merged; any text and its place will do.
+_MERGES = {"n": np.add.reduceat, "low": np.minimum.reduceat, "high": np.maximum.reduceat, "text_key": np.take, "place": np.take}
+
+
+def _merged(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Fingerprints in order, each once, with their merged values."""
+    if not len(columns[0]):
+        return columns
+    order = np.argsort(columns[0])
+    keys = columns[0][order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return [keys[first], *(merge(values[order], first) for merge, values in zip(_MERGES.values(), columns[1:], strict=False))]
+
+
+def _shuffled(found: Iterable[tuple[int, list[np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    """The fingerprints of each length (and their values) with equal ones merged, in a row for each part of their range."""
+    waiting, size = defaultdict(list), 0
+    for length, columns in found:
+        waiting[length].append(columns)
+        size += len(columns[0])
+        if size >= GATHERED:
+            waiting = defaultdict(list, {k: [_joined_columns(v)] for k, v in waiting.items()})
+            size = sum(len(v[0][0]) for v in waiting.values())
+            if size >= GATHERED // 2:
+                yield from _in_parts(waiting)
+                waiting, size = defaultdict(list), 0
+    yield from _in_parts(waiting)
+
+
+def _joined_columns(several: list[list[np.ndarray]]) -> list[np.ndarray]:
+    return several[0] if len(several) == 1 else _merged([np.concatenate(c) for c in zip(*several, strict=True)])
+
+
+def _in_parts(waiting: dict[int, list[list[np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    lowest = np.arange(-PARTS // 2, PARTS // 2) * (2**64 // PARTS)
+    for length, several in waiting.items():
+        columns = _joined_columns(several)
+        bounds = np.append(np.searchsorted(columns[0], lowest), len(columns[0]))
+        offsets = pa.py_buffer((bounds * 8).astype(np.int32))
+        arrays = [pa.Array.from_buffers(pa.binary(), PARTS, [None, offsets, pa.py_buffer(np.ascontiguousarray(c))]) for c in columns]
+        fixed = [pa.array(np.arange(PARTS, dtype=np.int32)), pa.array(np.full(PARTS, length, np.int8))]
+        names = ["part", "length", "print", *list(_MERGES)[: len(columns) - 1]]
+        yield pa.RecordBatch.from_arrays([*fixed, *arrays], names=names).filter(pa.array(np.diff(bounds) > 0))
+
+
+def _frequent(least: int):
+    """A task function: the fingerprints that occur often enough, and all of length 0, from rows in order of their part."""
+
+    def totals(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        lengths, names = rows.column("length").to_numpy(), rows.column_names[2:]
+        for length in np.unique(lengths):
+            same = rows.filter(pa.array(lengths == length))
+            columns = _merged([np.frombuffer(b"".join(same.column(name).to_pylist()), np.int64) for name in names])
+            often = np.flatnonzero((columns[1] >= least) | (length == 0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(often), length)), *(pa.array(c[often]) for c in columns)], names=["length", *names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, prints in _blocks(batches, bits):
-            seeds, counts = np.unique(prints.seeds[prints.starts(1)].view(np.int64), return_counts=True)
-            found = [(0, seeds, counts)]
-            for length in (1, 2):
-                found.append((length, *np.unique(prints.hashes(length, np.flatnonzero(prints.starts(length))), return_counts=True)))
-            for length, keys, counts in found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), length, np.int8)), pa.array(keys), pa.array(counts)], names=["length", "print", "n"])
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            # The last part may go on in the next batch.
+            parts = rows.column("part").to_numpy()
+            last = int(np.searchsorted(parts, parts[-1])) if len(parts) else 0
+            yield from totals(rows.slice(0, last))
+            rest = rows.slice(last)
+        if rest:
+            yield from totals(rest)
 
     return run
 
 
+def _frequent_prints(coded: DataFrame, task, least: int, values: list[str]) -> DataFrame:
+    """Fingerprints that ``task`` finds ``least`` times or more in all blocks together, with their merged values."""
+    shuffled = coded.mapInArrow(task, ", ".join(["part int", "length tinyint", "print binary", *(f"{name} binary" for name in values)]))
+    in_order = shuffled.repartition("part").sortWithinPartitions("part")
+    return in_order.mapInArrow(_frequent(least), ", ".join(["length tinyint", "print long", *(f"{name} long" for name in values)]))
+
+
+def _short_counts(bits: int):
+    """A task function: counts of words and word pairs, and all words of each language as length 0."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+        for _, prints in _coded_blocks(batches, bits):
+            yield 0, [*np.unique(prints.seeds[prints.starts(1)].view(np.int64), return_counts=True)]
+            for length in (1, 2):
+                yield length, [*np.unique(prints.hashes(length, np.flatnonzero(prints.starts(length))), return_counts=True)]
+
+    return lambda batches: _shuffled(found(batches))
+
+
 def _bitmap(prints: DataFrame) -> np.ndarray:
     """The fingerprints of a table as bits of a bitmap that is sized by their number."""
     bits = min(MOST_BITS, 2 ** max(15, (prints.count() * BITS_PER_KEY).bit_length()))
@@ -140,53 +261,38 @@ def _candidate_places(prints: Fingerprints, cells: np.ndarray, counted: int, lon
 def _long_counts(cells: np.ndarray, bits: int, length: int):
     """A task function: counts of the phrases of one length whose shorter ones may all be frequent."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, prints in _blocks(batches, bits):
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+        for _, prints in _coded_blocks(batches, bits):
             *_, (_, places) = _candidate_places(prints, cells, length - 1, length)
-            keys, counts = np.unique(prints.hashes(length, places), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), length, np.int8)), pa.array(keys), pa.array(counts)], names=["length", "print", "n"])
+            yield length, [*np.unique(prints.hashes(length, places), return_counts=True)]
 
-    return run
+    return lambda batches: _shuffled(found(batches))
 
 
 def _counts_with_places(cells: np.ndarray, bits: int, longest: int):
-    """A task function: counts, second hashes and one place for each fingerprint of a block."""
+    """A task function: counts, second hashes and one place for each fingerprint."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, prints in _blocks(batches, bits):
-            keys, owner, starts = batch.column("text_key").to_numpy(), prints.block.text_numbers(), prints.block.starts
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+        for keys, prints in _coded_blocks(batches, bits):
+            owner = prints.text_numbers()
             for length, places in _candidate_places(prints, cells, longest - 1, longest):
-                found = prints.hashes(length, places)
-                order = np.argsort(found, kind="stable")
-                found, places = found[order], places[order]
-                first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
-                second = prints.hashes(length, places, 1)
-                at = places[first]
-                columns = [
-                    np.full(len(first), length, np.int8),
-                    found[first],
-                    np.diff(np.append(first, len(found))),
-                    np.minimum.reduceat(second, first) if len(first) else second,
-                    np.maximum.reduceat(second, first) if len(first) else second,
-                    keys[owner[at]],
-                    at - starts[owner[at]],
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["length", "print", "n", "low", "high", "text_key", "place"])
+                second, text = prints.hashes(length, places, 1), owner[places]
+                yield length, _merged([prints.hashes(length, places), np.ones(len(places), np.int64), second, second, keys[text], places - prints.starts_of_texts[text]])
 
-    return run
+    return lambda batches: _shuffled(found(batches))
 
 
 def _read_phrases(bits: int):
     """A task function: the words at each place that a text is listed with, if they have the expected fingerprint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, prints in _blocks(batches, bits):
+        for batch, block, prints in _blocks(batches, bits):
             rows = []
-            for lang, start, spots in zip(batch.column("lang").to_pylist(), prints.block.starts.tolist(), batch.column("spots").to_pylist(), strict=True):
+            for lang, start, spots in zip(batch.column("lang").to_pylist(), block.starts.tolist(), batch.column("spots").to_pylist(), strict=True):
                 for spot in spots:
                     at = np.array([start + spot["place"]])
                     if at[0] + spot["length"] < len(prints.ends) and prints.hashes(spot["length"], at)[0] == spot["print"]:
-                        phrase = prints.phrase(at[0], spot["length"])
+                        phrase = _phrase(block, at[0], spot["length"])
                         rows.append({"lang": lang, "length": spot["length"], "phrase": phrase, "n": spot["n"], "print": spot["print"], "clash": spot["clash"]})
             yield pa.RecordBatch.from_pylist(rows, _PHRASES)
 
@@ -200,14 +306,14 @@ def _spelled_out(cells: np.ndarray, bits: int, longest: int):
     """A task function: the phrases of a block behind the fingerprints in the bitmap, counted by their words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, prints in _blocks(batches, bits):
-            langs, owner, counts = batch.column("lang").to_pylist(), prints.block.text_numbers(), {}
+        for batch, block, prints in _blocks(batches, bits):
+            langs, owner, counts = batch.column("lang").to_pylist(), block.text_numbers(), {}
             for length in range(1, longest + 1):
                 places = np.flatnonzero(prints.starts(length))
                 found = prints.hashes(length, places)
                 likely = _may_hold(cells, found)
                 for at, key in zip(places[likely].tolist(), found[likely].tolist(), strict=True):
-                    name = (langs[owner[at]], length, prints.phrase(at, length), key)
+                    name = (langs[owner[at]], length, _phrase(block, at, length), key)
                     counts[name] = counts.get(name, 0) + 1
             rows = [{"lang": a, "length": b, "phrase": c, "n": n, "print": d, "clash": True} for (a, b, c, d), n in counts.items()]
             yield pa.RecordBatch.from_pylist(rows, _PHRASES)
@@ -231,28 +337,15 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
     texts = documents.where("text is not null").select(lang.alias("lang"), "text").select(
         "lang", "text", F.xxhash64("lang").alias("seed"), F.xxhash64("text", "lang").alias("text_key")
     )
-    counts = "length tinyint, print long, n long"
+    coded = stored(texts.select("seed", "text_key", "text").mapInArrow(_coded, ", ".join(f"{name} binary" for name in _CODED)), "coded-texts")
     known, task = None, _short_counts(print_bits)
     for length in range(2, max(longest, 3)):
-        found = texts.select("seed", "text").mapInArrow(task, counts).groupBy("length", "print").agg(F.sum("n").alias("n"))
-        found = stored(found.where((F.col("n") >= least) | (F.col("length") == 0)), "phrase-counts")
+        found = stored(_frequent_prints(coded, task, least, ["n"]), "phrase-counts")
         known = known.unionAll(found) if known else found
         cells = _bitmap(known.where("length > 0"))
         task = _long_counts(cells, print_bits, length + 1)
 
-    counted = texts.select("seed", "text_key", "text").mapInArrow(
-        _counts_with_places(cells, print_bits, longest), "length tinyint, print long, n long, low long, high long, text_key long, place long"
-    )
-    counted = (
-        counted.groupBy("length", "print")
-        .agg(
-            F.sum("n").alias("n"),
-            (F.min("low") != F.max("high")).alias("clash"),
-            F.min_by("place", "text_key").alias("place"),
-            F.min("text_key").alias("text_key"),
-        )
-        .where(F.col("n") >= least)
-    )
+    counted = _frequent_prints(coded, _counts_with_places(cells, print_bits, longest), least, list(_MERGES)).withColumn("clash", F.col("low") != F.col("high"))
     spots = stored(counted.groupBy("text_key").agg(F.collect_list(F.struct("length", "print", "n", "clash", "place")).alias("spots")), "phrase-places")
     # A table of its own, so that Spark knows how small the keys are and need not shuffle all texts.
     keys = stored(spots.select("text_key"), "phrase-texts")

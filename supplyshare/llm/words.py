@@ -101,14 +101,19 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def stable_hashes(block: WordBlock) -> np.ndarray:
     """A 64-bit hash of each word occurrence that is the same in every block."""
-    if not block.words:
+    return word_hashes(block.words)[block.codes]
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word that depends on nothing else."""
+    if not words:
         return np.empty(0, np.uint64)
-    sizes = np.fromiter(map(len, block.words), np.int64, len(block.words))
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
     width = 8
-    padded = np.frombuffer(b"".join([w + bytes(-len(w) % width) for w in block.words]), np.uint64)
+    padded = np.frombuffer(b"".join([w + bytes(-len(w) % width) for w in words]), np.uint64)
     pieces = -(-sizes // width)
     starts = np.cumsum(pieces) - pieces
     place = np.arange(len(padded)) - np.repeat(starts, pieces)
     spread = run_hashes(padded, 1) * run_hashes(place.astype(np.uint64) * np.uint64(2) + np.uint64(1), 1)
     totals = np.add.reduceat(spread, starts) + sizes.astype(np.uint64)
-    return run_hashes(totals, 1)[block.codes]
+    return run_hashes(totals, 1)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from supplyshare.llm import phrases
@@ -67,3 +68,13 @@ def test_clashing_fingerprints_are_told_apart(spark, bits):
 def test_nothing_to_find(spark):
     assert phrases.collocations(table(spark, [None, "", "one two"])).count() == 0
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_equal_fingerprints_are_merged_before_the_shuffle(monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 10)
+    texts = pa.RecordBatch.from_pydict({"text": ["one two three"] * 50, "seed": [1] * 50, "text_key": [2] * 50})
+    coded = list(phrases._coded(iter([texts])))
+    assert len(coded) == 50
+    rows = [row for batch in phrases._short_counts(64)(iter(coded)) for row in batch.to_pylist()]
+    found = sorted((row["length"], int.from_bytes(row["n"], "little")) for row in rows)
+    assert found == [(0, 150), (1, 50), (1, 50), (1, 50), (2, 50), (2, 50)]
