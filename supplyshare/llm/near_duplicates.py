@@ -37,6 +37,8 @@ CELLS = 2**18
 COMMON = 8
 # Members of a group that are compared with each other at once: about so many, or so many bytes of text, on each side.
 BLOCK_TEXTS, BLOCK_BYTES = 100, 2**21
+# Texts of one step of a task; the arrays for their shingles take some 20 times their size.
+STEP_BYTES = 4 << 20
 
 _ELEMENT_BITS = 44
 _TABLE = 2**16
@@ -77,7 +79,7 @@ def shingle_weights(documents: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS + 1, np.int64)
-        for _, texts in text_blocks(batches):
+        for _, texts in text_blocks(batches, block_bytes=STEP_BYTES):
             total[:CELLS] += np.bincount((elements(texts)[1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
             total[CELLS] += len(texts)
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
@@ -126,7 +128,7 @@ def _draws(shingles: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.n
 
 def _signatures(cells: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches, block_bytes=STEP_BYTES):
             owner, shingles, often = elements(texts)
             bands: list = [[] for _ in texts]
             if len(owner):

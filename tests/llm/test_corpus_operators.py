@@ -136,6 +136,20 @@ def test_near_duplicates_within_a_template(spark):
     assert [found[k] for k in range(160)] == [k - k % 2 for k in range(160)]
 
 
+def test_shingles_are_made_of_a_few_megabytes_at_a_time(monkeypatch):
+    sizes = []
+
+    def elements(texts):
+        sizes.append(sum(map(len, texts)))
+        return (np.empty(0, np.int64),) * 3
+
+    monkeypatch.setattr(near_duplicates, "elements", elements)
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(12)), "text": ["a" * 2**20] * 12, "same": ["a"] * 12})
+    found = list(near_duplicates._signatures(np.ones(near_duplicates.CELLS, np.float32))(iter([texts])))
+    assert sum(batch.num_rows for batch in found) == 12
+    assert sum(sizes) == 12 * 2**20 and max(sizes) <= 4 * 2**20
+
+
 def test_contamination(spark, empty):
     item = sentence(8, 15)
     items = spark.createDataFrame([(1, item), (2, "Just three words"), (3, None), (4, "")], "item_id int, text string")
