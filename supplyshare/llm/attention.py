@@ -22,6 +22,8 @@ WINDOW, SCORED = 16, 8
 DIMENSIONS = 16
 CLASSES = 32
 STEPS, BATCH = 500, 512
+# Windows for each step of the further training: every step updates all weights, so few large ones take less time.
+FURTHER_BATCH = 2048
 # Step size of the first training, and of the further one on the corpus.
 FIRST_RATE, FURTHER_RATE = 0.01, 0.002
 
@@ -134,8 +136,8 @@ class AttentionModel:
         """Take a step for each batch of windows, in random order and each window once; returns their number."""
         windows = _Windows(starts, ends)
         order = random.permutation(len(windows))
-        for start in range(0, len(order), BATCH):
-            steps.update(self.gradients(inputs, classes, *windows.positions(order[start : start + BATCH])))
+        for start in range(0, len(order), FURTHER_BATCH):
+            steps.update(self.gradients(inputs, classes, *windows.positions(order[start : start + FURTHER_BATCH])))
         return len(order)
 
     def gradients(self, inputs: np.ndarray, classes: np.ndarray, at: np.ndarray, inside: np.ndarray, scored: np.ndarray) -> list[np.ndarray]:

@@ -2,8 +2,8 @@
 
 Both learn from the training documents only.  Counts of words, subwords and
 pairs of subwords cover all of them.  The attention model starts from a fit to
-a few documents and then goes on with a fixed share of all documents, in
-parallel: each task trains a copy on its own documents, and the copies are averaged.
+a few documents and then goes on with all of them, each once, in parallel: each
+task trains a copy on its own documents, and the copies are averaged.
 
 The attention model gives the class of the next subword.  Which subword of the
 class it is depends on the one before: counts of pairs are mixed with the
@@ -34,9 +34,9 @@ from supplyshare.sources.storage import stored
 
 # Words that are at least one token in so many have their counts sent to every task: so many words at most.
 FREQUENT = 2**20
-# The attention model's first fit takes so many documents; then one in TRAINING_SHARE of all follows, in ROUNDS parts.
+# The attention model's first fit takes so many documents; then all follow, in ROUNDS parts.
 FIRST_DOCUMENTS = 500
-TRAINING_SHARE, ROUNDS = 8, 2
+ROUNDS = 2
 # At most so many copies of the model are trained at once.
 COPIES = 4096
 _PART = 1 << 16
@@ -192,9 +192,9 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def further_trained(model: attention.AttentionModel, documents: DataFrame, classes: np.ndarray, tokenizer: str) -> attention.AttentionModel:
-    """The model after training on a fixed share of the documents; copies are averaged after each round."""
+    """The model after training on every document once; copies are averaged after each round."""
     schema = "part int, seen long, sums binary"
-    place = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(TRAINING_SHARE * ROUNDS))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(ROUNDS))
     for number in range(ROUNDS):
         texts = documents.where(place == number).select("text").coalesce(COPIES)
         copies = texts.mapInArrow(_trained(model, classes, tokenizer), schema)

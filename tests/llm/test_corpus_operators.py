@@ -254,6 +254,19 @@ def test_word_frequency_baseline(spark):
         assert row.score < 0 and row.train_tokens == total
 
 
+def test_attention_trains_on_every_document(spark):
+    # Each text is a letter of its own, so only training on that text changes the letter's weights.
+    letters = [chr(k) for k in range(ord("a"), ord("z") + 1)]
+    codes, ends = lm_scores._subwords(lm_scores.WordBlock([x.encode() for x in letters], lm_scores._words), TOKENIZER)
+    subwords = lm_scores.codec(TOKENIZER).n_vocab
+    classes = (np.arange(subwords) % attention.CLASSES).astype(np.int32)
+    model = attention.fit(codes[:0], codes[:0], ends[:0], ends[:0], subwords)
+    after = lm_scores.further_trained(model, table(spark, letters), classes, TOKENIZER)
+    own = np.append(0, ends[:-1])
+    assert len(set(codes[own])) == len(letters)
+    assert (np.abs(after.embed - model.embed)[codes[own]].max(axis=1) > 1e-5).all()
+
+
 def test_windowed_scores_equal_a_plain_loop():
     random_ = np.random.default_rng(1)
     draw = lambda *shape: random_.normal(0, 0.5, shape).astype(np.float32)
