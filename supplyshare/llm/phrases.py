@@ -39,7 +39,7 @@ LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
 
 # Texts of one step of a task; the arrays for a block take some 30 times its size.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # Equal fingerprints are merged whenever a task has gathered so many.
 GATHERED = 1 << 21
@@ -69,7 +69,7 @@ def _numbers(block: WordBlock) -> dict[str, np.ndarray]:
         "counts": block.counts,
         "ends": np.array([w == _END for w in block.words], bool),
         "hashes": word_hashes(block.words),
-        "seconds": mixed(np.fromiter(map(zlib.crc32, block.words), np.int64, len(block.words))),
+        "seconds": np.fromiter(map(zlib.crc32, block.words), np.uint32, len(block.words)),
     }
 
 
@@ -102,7 +102,8 @@ class Fingerprints:
     def hashes(self, length: int, places: np.ndarray, which: int = 0) -> np.ndarray:
         """Fingerprints (``which=0``) or second hashes of the phrases that start at ``places``."""
         if which not in self.prefixes:
-            self.prefixes[which] = self._prefixes(self.numbers[("hashes", "seconds")[which]][self.numbers["codes"]], _BASES[which])
+            hashes = mixed(self.numbers["seconds"]) if which else self.numbers["hashes"]
+            self.prefixes[which] = self._prefixes(hashes[self.numbers["codes"]], _BASES[which])
         prefix, inverse = self.prefixes[which]
         found = mixed((prefix[places + length] - prefix[places]) * inverse[places] + self.seeds[places] + np.uint64(length))
         return (found if which else found & self.mask).view(np.int64)
@@ -118,20 +119,34 @@ def _blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[pa.R
         yield batch, block, Fingerprints(_numbers(block), batch.column("seed").to_numpy(), bits)
 
 
-_CODED = {"codes": np.int32, "counts": np.int64, "ends": bool, "hashes": np.uint64, "seconds": np.uint64, "seeds": np.int64, "text_keys": np.int64}
+_CODED = {"codes": np.int32, "counts": np.int64, "ends": bool, "hashes": np.uint64, "seconds": np.uint32, "seeds": np.int64, "text_keys": np.int64}
 
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each block of texts, with the arrays that fingerprints are made from."""
+    """A row for each block of texts, with the arrays that fingerprints are made from.
+
+    They are compressed, as Spark hands all rows of a file to a task at once.
+    """
     for batch, texts in text_blocks(batches, block_bytes=BLOCK_BYTES):
         arrays = _numbers(WordBlock(texts, piece_words)) | {"seeds": batch.column("seed").to_numpy(), "text_keys": batch.column("text_key").to_numpy()}
-        yield pa.RecordBatch.from_arrays([pa.array([arrays[name].tobytes()], pa.binary()) for name in _CODED], names=list(_CODED))
+        yield pa.RecordBatch.from_arrays([pa.array([_packed(arrays[name])], pa.binary()) for name in _CODED], names=list(_CODED))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    with pa.CompressedOutputStream(out := pa.BufferOutputStream(), "zstd") as stream:
+        stream.write(np.ascontiguousarray(values))
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.Buffer, kind: type) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(packed), "zstd") as stream:
+        return np.frombuffer(stream.read(), kind)
 
 
 def _coded_blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[np.ndarray, Fingerprints]]:
     for batch in batches:
         for row in range(batch.num_rows):
-            arrays = {name: np.frombuffer(batch.column(name)[row].as_buffer(), kind) for name, kind in _CODED.items()}
+            arrays = {name: _unpacked(batch.column(name)[row].as_buffer(), kind) for name, kind in _CODED.items()}
             yield arrays["text_keys"], Fingerprints(arrays, arrays["seeds"], bits)
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -78,3 +79,13 @@ def test_equal_fingerprints_are_merged_before_the_shuffle(monkeypatch):
     rows = [row for batch in phrases._short_counts(64)(iter(coded)) for row in batch.to_pylist()]
     found = sorted((row["length"], int.from_bytes(row["n"], "little")) for row in rows)
     assert found == [(0, 150), (1, 50), (1, 50), (1, 50), (2, 50), (2, 50)]
+
+
+def test_stored_word_numbers_are_compressed():
+    texts = pa.RecordBatch.from_pydict({"text": ["some words and some more words, " * 40_000, "", None], "seed": [1, 2, 3], "text_key": [4, 5, 6]})
+    stored = list(phrases._coded(iter([texts])))
+    assert sum(batch.nbytes for batch in stored) < 240_000
+    (_, coded), *_ = phrases._coded_blocks(iter(stored), 64)
+    (_, _, plain), *_ = phrases._blocks(iter([texts]), 64)
+    places = np.flatnonzero(coded.starts(2))
+    assert len(places) and all(np.array_equal(coded.hashes(2, places, which), plain.hashes(2, places, which)) for which in (0, 1))
