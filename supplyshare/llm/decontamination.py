@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyshare.llm.bitmaps import key_bitmap, may_occur
+from supplyshare.llm.bitmaps import key_bitmap, may_occur, without_ids
 from supplyshare.llm.words import WordBlock, plain_words, run_hashes, stable_hashes, text_blocks
 from supplyshare.sources.storage import stored
 
@@ -162,4 +162,4 @@ def decontaminate(documents: DataFrame, items: DataFrame) -> DataFrame:
     Rows with a null ``doc_id`` are kept.
     """
     hit = contamination(documents, items).where("n_hit > 0").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti")
+    return without_ids(documents, hit)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyshare.llm.bitmaps import key_bitmap, may_occur
+from supplyshare.llm.bitmaps import key_bitmap, may_occur, without_ids
 from supplyshare.llm.words import WordBlock, mixed, plain_words, run_hashes, stable_hashes, text_blocks
 from supplyshare.operators.components import components
 from supplyshare.sources.storage import stored
@@ -313,4 +313,4 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without the near duplicates of a smaller id, with all their columns."""
     later = near_duplicates(documents).where("doc_id <> class_id").select("doc_id")
-    return documents.join(later, "doc_id", "left_anti")
+    return without_ids(documents, later)

@@ -7,10 +7,12 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from supplyshare.llm import (
     attention,
+    bitmaps,
     byte_bpe,
     chunk_reuse,
     decontamination,
@@ -90,6 +92,16 @@ def test_line_classes_equal_brute_force(spark):
     assert all(size == len(ids) for (_, size), ids in found.items())
 
 
+def test_leaving_out_ids_joins_only_those_texts(spark, empty):
+    documents = table(spark, [f"text {k}" for k in range(2000)]).unionAll(table(spark, [None]).withColumn("doc_id", F.lit(None).cast("long")))
+    gone = documents.where("doc_id % 100 = 7").select("doc_id")
+    kept = bitmaps.without_ids(documents, gone)
+    assert kept.columns == documents.columns
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [k for k in range(2000) if k % 100 != 7]
+    assert kept.where("doc_id is null").count() == 1
+    assert bitmaps.without_ids(documents, empty).count() == 2001 and bitmaps.without_ids(empty, gone).count() == 0
+
+
 def test_repeated_lines(spark, empty):
     line = sentence(3, 12)
     texts = [f"{sentence(4)}\n{line}", f"{line[:20]}Z{line[21:]}\n{sentence(5)}", line, *ODD]
