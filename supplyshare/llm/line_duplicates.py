@@ -9,7 +9,11 @@ match them.  Pairs are verified with a banded bit-parallel edit distance.
 Many lines may share a segment and be nearly the same.  So that not every two of
 them are compared, all lines that share a segment are first compared with one of
 them.  Links make classes, and only lines that are still in different classes
-are then compared with each other, if they have nearly the same letters.
+are then compared further.  If few lines share the segment, every two with nearly
+the same letters are compared.  If many do, as with lines of one template, each
+is written with one or two characters left out or blanked, wherever other lines
+agree with it around those places.  Lines within two edits have such a form in
+common, and lines with a common form are compared with the shortest of them.
 
 Short lines are nearly alike by chance, so lines under ``LEAST_CHARACTERS``
 are only grouped by their exact text.  Blank lines are left out.
@@ -25,16 +29,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyshare.llm.bitmaps import key_bitmap, may_occur
+from supplyshare.llm.line_forms import LineForms
 from supplyshare.llm.words import text_blocks
 from supplyshare.operators.components import components
 from supplyshare.sources.storage import stored
 
 EDITS = 2
 LEAST_CHARACTERS = 40
+# Lines that share a segment are compared pair by pair if they are no more than this.
+FEW_LINES = 32
 
 _hash = xxhash.xxh3_64_intdigest
 
@@ -195,6 +202,33 @@ def _texts_of(cells: np.ndarray):
     return run
 
 
+def _surrounding_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            found = [LineForms(text).choices() for text in part.column("text").to_pylist()]
+            roots = np.repeat(part.column("root").to_numpy(), [len(keys) for keys, _, _ in found])
+            columns = [roots, *(np.concatenate(column) for column in zip(*found, strict=True))]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["root", "key", "first", "last"])
+
+
+def _form_keys(cells: np.ndarray):
+    """A task function: the forms of each line, where its surroundings may be in the bitmap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                texts = part.column("text").to_pylist()
+                keys = [LineForms(text).forms(lambda keys: may_occur(cells, keys)) for text in texts]
+                counts = [len(k) for k in keys]
+                lines = np.repeat(part.column("line").to_numpy(), counts)
+                lengths = np.repeat(np.array([len(t) for t in texts], np.int32), counts)
+                yield pa.RecordBatch.from_arrays([pa.array(lines), pa.array(lengths), pa.array(np.concatenate(keys))], names=["line", "length", "key"])
+
+    return run
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = [within(a, b) for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True)]
@@ -212,6 +246,25 @@ def _links(read: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(compared.select("a", "b", "text_a", "text_b").mapInArrow(_verified, "a bigint, b bigint"), "line-links")
 
 
+def _pairs_by_form(read: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs ``a`` and ``b`` that link all of the ``lines`` within two edits of each other, directly or through others.
+
+    The pairs grow with the number of lines, however many have a form in common:
+    with the shortest of them, each is within two edits if it is with any.
+    """
+    texts = read.mapInArrow(_texts_of(key_bitmap(lines, "line")), "line bigint, text string").dropDuplicates(["line"])
+    # Few lines make many forms, so they are spread over tasks by number, not by size.
+    tasks = int(read.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = stored(texts.join(lines, "line").repartition(tasks), "template-lines")
+    around = texts.mapInArrow(_surrounding_keys, "root bigint, key bigint, first bigint, last bigint")
+    # Two lines differ in both parts that hold an edit; where all lines have the same part, none are missed.
+    several = [F.min(name) != F.max(name) for name in ("root", "first", "last")]
+    around = around.groupBy("key").agg((several[0] & several[1] & several[2]).alias("differ")).where("differ")
+    forms = texts.mapInArrow(_form_keys(key_bitmap(around, "key")), "line bigint, length int, key bigint")
+    shortest = F.min(F.struct("length", "line")).over(Window.partitionBy("key"))["line"]
+    return forms.select(shortest.alias("a"), F.col("line").alias("b")).where("a <> b").distinct()
+
+
 def _classes(read: DataFrame, lines: DataFrame) -> DataFrame:
     """The class (``root``) of each ``line`` that is linked to others."""
     distinct = lines.groupBy("line").agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("letters", "own", "probes")))
@@ -228,14 +281,18 @@ def _classes(read: DataFrame, lines: DataFrame) -> DataFrame:
     classes = stored(components(links), "line-classes")
 
     now = stored(keys.join(shared.select("key"), "key", "left_semi").join(classes.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line")), "line-segments")
-    several = now.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
-    open_keys = stored(now.join(several, "key", "left_semi"), "line-segments")
+    groups = now.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("n"))
+    groups = stored(groups.where("least <> most").select("key", (F.col("n") <= FEW_LINES).alias("few")), "open-segments")
+    open_keys = stored(now.join(groups, "key"), "line-segments")
     left, right = (
-        open_keys.where(side).select("key", F.col("line").alias(name), F.col("letters").alias(f"letters_{name}"), F.col("root").alias(f"root_{name}"))
+        open_keys.where("few").where(side).select("key", F.col("line").alias(name), F.col("letters").alias(f"letters_{name}"), F.col("root").alias(f"root_{name}"))
         for name, side in (("a", "own"), ("b", "true"))
     )
-    apart = left.join(right, "key").where(alike & (F.col("root_a") != F.col("root_b")))
-    more = _links(read, apart.select("a", "b"))
+    apart = left.join(right, "key").where(alike & (F.col("root_a") != F.col("root_b"))).select("a", "b")
+    many = stored(open_keys.where("not few").select("line", "root").distinct(), "template-lines")
+    if not many.isEmpty():
+        apart = apart.unionAll(_pairs_by_form(read, many))
+    more = _links(read, apart)
     return components(links.unionAll(more))
 
 

@@ -92,6 +92,29 @@ def test_line_classes_equal_brute_force(spark):
     assert all(size == len(ids) for (_, size), ids in found.items())
 
 
+def test_lines_of_one_template(spark, monkeypatch):
+    pick, (start, end) = random.Random(5), (sentence(k, 9) for k in (11, 12))
+    words = {"".join(pick.sample("abcdefghij", 10)) for _ in range(300)}
+    for word in sorted(words)[:60]:
+        word = list(word)
+        for _ in range(2):
+            word[pick.randrange(10)] = pick.choice(["", "a", "jé"])
+        words.add("".join(word))
+    lines = [f"{start} {word} {end}" for word in sorted(words)]
+    root = list(range(len(lines)))
+    for a, b in [(a, b) for a in root[:] for b in range(a) if line_duplicates.within(lines[a], lines[b])]:
+        root = [root[b] if r == root[a] else r for r in root]
+    classes = {frozenset(k for k, r in enumerate(root) if r == c) for c in root}
+    compared, links = [], line_duplicates._links
+    monkeypatch.setattr(line_duplicates, "_links", lambda read, pairs: compared.append(pairs.distinct().count()) or links(read, pairs))
+    found = {}
+    for r in line_duplicates.repeated_lines(table(spark, lines)).collect():
+        found.setdefault(r.class_id, set()).add(r.doc_id)
+    assert {frozenset(ids) for ids in found.values()} == {c for c in classes if len(c) > 1}
+    # There are some 60,000 pairs of lines.
+    assert len(found) > 20 and sum(compared) < 10 * len(lines)
+
+
 def test_leaving_out_ids_joins_only_those_texts(spark, empty):
     documents = table(spark, [f"text {k}" for k in range(2000)]).unionAll(table(spark, [None]).withColumn("doc_id", F.lit(None).cast("long")))
     gone = documents.where("doc_id % 100 = 7").select("doc_id")
